@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackflow.config import Config
 from trackflow.functions.time import DAY
 from trackflow.operators import alerts
-from trackflow.operators.gauges import GAUGE, aligned_windows
+from trackflow.operators.gauges import aligned_windows
 from trackflow.operators.runs import durations
 from trackflow.plans import JobResult, finished
 from trackflow.sources.datasets import publish_counted, read_dataset
@@ -18,6 +18,7 @@ from trackflow.sources.schemas import TABLES
 from trackflow.sources.tables import load_table, table_path
 from trackflow.sources.workspace import materialize, materialize_with, run_folder
 
+REPLICA_SERIES = ("model_name", "replica_name", "metric")
 RETRAINING_REQUESTS = "model_name string, utc_day date, reasons array<string>, requested_at timestamp"
 
 
@@ -47,8 +48,9 @@ def run_resource_alerts(
 ) -> JobResult:
     """Write an alert for each time one of a replica's metrics stayed above the limit for the given duration."""
     limits = [alerts.Limit(metric, limit) for metric in metrics]
-    readings = alerts.readings(_points(spark, points_path), GAUGE, limits)
-    table, count = publish_counted(alerts.sustained_breaches(readings, GAUGE, limits, duration_seconds), output_path)
+    readings = alerts.readings(_points(spark, points_path), REPLICA_SERIES, limits)
+    breaches = alerts.sustained_breaches(readings, REPLICA_SERIES, limits, duration_seconds)
+    table, count = publish_counted(breaches, output_path)
     return finished("resource alerts", table, alerts=count)
 
 
