@@ -43,29 +43,23 @@ def string_value(value: Column) -> Column:
 
 
 def members(text: ColumnOrName) -> Column:
-    """The non-null top-level members of a JSON object, as an array of (feature, kind, value).
+    """The non-null top-level members of a JSON object as a map of variants; null if the text is no such object.
 
-    ``value`` is the decoded text of a string or the digits of a number. Of members with the same name the last
-    counts. The result is null if the text is not a well-formed object.
+    Of members with the same name the last counts.
     """
 
-    def describe(parsed: Column) -> Column:
-        names, values = F.reverse(F.map_keys(parsed)), F.reverse(F.map_values(parsed))
-        described = F.zip_with(
-            names,
-            values,
-            lambda name, value: F.struct(
-                name.alias("feature"), value_kind(value).alias("kind"), value.try_cast("string").alias("value")
-            ),
-        )
-        return F.filter(
-            described,
-            lambda member, at: member["kind"].isNotNull() & (F.array_position(names, member["feature"]) == at + 1),
+    def cleaned(parsed: Column) -> Column:
+        names = F.map_keys(parsed)
+        last_of_name = F.filter(
+            F.reverse(F.map_entries(parsed)), lambda item, at: F.array_position(F.reverse(names), item["key"]) == at + 1
         )
+        has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+        unique = F.when(has_repeats, F.map_from_entries(last_of_name)).otherwise(parsed)
+        return F.map_filter(unique, lambda _, value: ~F.is_variant_null(value))
 
     # Passing the map through a one-element array binds it to a variable, so that the text is parsed once.
     parsed = F.array(parse_json(text, "map<string, variant>"))
-    return F.when(is_json_object(text), F.transform(parsed, describe)[0])
+    return F.when(is_json_object(text), F.transform(parsed, cleaned)[0])
 
 
 def nested_objects(text: ColumnOrName, outer: str, inner: str, element: str) -> Column:

@@ -96,6 +96,12 @@ class SparseRows:
         np.add.at(cells, self.rows * width + self.columns, self.values)
         return cells.reshape(len(self), width)
 
+    def merged(self, width: int) -> "SparseRows":
+        """The same rows with cells in the same place added up."""
+        places, positions = np.unique(self.rows * width + self.columns, return_inverse=True)
+        rows, columns = np.divmod(places, width)
+        return SparseRows.of(np.bincount(rows, minlength=len(self)), columns, np.bincount(positions, self.values))
+
     def compact(self) -> tuple[np.ndarray, np.ndarray]:
         """The columns that are in use, and the dense matrix of just those."""
         used, positions = np.unique(self.columns, return_inverse=True)

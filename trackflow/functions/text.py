@@ -9,10 +9,10 @@ LIST_SEPARATOR = ", "
 EMPTY_LIST_TEXT = "Unknown"
 
 # A piece between commas, from its first to its last character that is not Unicode white space.
-_ENTRY = r"(?U)[^,\s](?:[^,]*[^,\s])?"
+_ENTRY = r"(?U)[^,\s][^,]*(?<!\s)"
 _ENTRY_CHARACTER = r"(?U)[^,\s]"
-# Two or more Unicode letters, numbers or underscores.
-_TOKEN = r"[\p{L}\p{N}_]{2,}"
+# Two or more Unicode letters, numbers or underscores. Naming a-z first spares most characters the Unicode tables.
+_TOKEN = r"[a-z\p{L}\p{N}_]{2,}"
 _DIGEST_BYTES = 32
 
 

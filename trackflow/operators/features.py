@@ -11,7 +11,7 @@ from trackflow.functions import ColumnOrName
 from trackflow.functions.numeric import count_at_most, cut, log_count, or_zero, parse_number, ratio
 from trackflow.functions.text import entries, split_entries
 from trackflow.functions.vectors import array_literal
-from trackflow.operators.cleaning import fill_median
+from trackflow.operators.cleaning import median_filler
 from trackflow.operators.distributions import quantile_edges
 from trackflow.operators.entries import most_common
 from trackflow.operators.lookup import Lookup
@@ -60,7 +60,8 @@ def add_products(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame
 
 def basic_features(raw: DataFrame, bins: int = PLAYCOUNT_BINS) -> DataFrame:
     """:func:`derived_features` of raw rows after filling playcounts, plus the exact quantile ``binned_playcount``."""
-    filled = fill_median(count_features(raw), "playcount")
+    counted = count_features(raw)
+    filled = counted.transform(median_filler(counted, "playcount"))
     edges = quantile_edges(filled, "playcount", bins)
     return derived_features(filled).withColumn("binned_playcount", count_at_most(edges, "playcount"))
 

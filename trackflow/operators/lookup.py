@@ -32,13 +32,17 @@ class Lookup:
         self.table, self.totals = materialize_with(table, stored_bytes=F.sum(_row_bytes(table)), **totals)
         self.size = self.totals.pop("stored_bytes") or 0
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Add the table's other columns to ``rows`` by a left or inner join. A null key matches nothing."""
+    def attach(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
+        """Add the table's other columns to ``rows`` by a left or inner join. A null key matches nothing.
+
+        A large table needs several passes over the rows; ``costly`` rows are stored for that, not recomputed.
+        """
         limit = size_limit(rows.sparkSession, BROADCAST_BYTES)
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if rows.isStreaming:
             return rows.join(self.table, self.keys, how)
+        rows = materialize(rows) if costly else rows
         is_hot = self._is_hot(rows, limit)
         stays = reduce(or_, (F.isnull(key) for key in self.keys), is_hot)
         in_place = rows.where(stays).join(F.broadcast(self.table.where(is_hot)), self.keys, how)

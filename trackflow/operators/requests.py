@@ -4,14 +4,14 @@ A request is valid if it is a well-formed JSON object. Its features are its non-
 names are not known in advance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.functions.json_text import NUMBER, STRING, members
+from trackflow.functions.json_text import NUMBER, STRING, members, string_value, value_kind
 from trackflow.functions.numeric import finite_or_null, is_finite, or_zero, sum_if
 from trackflow.functions.time import utc_day
 from trackflow.operators.lookup import Lookup
@@ -23,8 +23,8 @@ SCHEMA_VERSION = "1.0.0"
 MODEL_FEATURE = ["model_name", "feature"]
 # The anomalies that mean the schema itself has changed.
 SCHEMA_CHANGES = ("missing_feature", "new_feature", "wrong_type")
-# The finding for a listed feature that a request is free to leave out.
-OPTIONAL_ABSENT = "optional_absent"
+# The ways in which a single request can break its schema.
+VIOLATIONS = ("new_feature", "wrong_type", "out_of_domain", "low_presence")
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -38,17 +38,18 @@ def current_day(cutoff: datetime) -> Column:
 
 
 def served_scores(requests: DataFrame, span: Column) -> DataFrame:
-    """Value counts of the finite scores that distinct requests were answered with: (model_name, span, number, n)."""
+    """The finite scores that distinct requests were answered with, as (model_name, span, number, n) with n = 1."""
     narrow = requests.select("request_id", "model_name", span.alias("span"), "response.similar_tracks.score")
     scores = distinct_requests(narrow).select("model_name", "span", F.explode("score").alias("number"))
-    return scores.where(is_finite("number")).groupBy(*scores.columns).agg(F.count("*").alias("n"))
+    return scores.where(is_finite("number")).withColumn("n", F.lit(1))
 
 
 def _exploded_members(requests: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per member, and one with a null ``at`` for a request without any, with whether it is ``valid``."""
     parsed = requests.select(*keep, members("request").alias("members"))
     valid = F.isnotnull("members").alias("valid")
-    return parsed.select(*keep, valid, F.posexplode_outer("members").alias("at", "member")).select("*", "member.*")
+    exploded = parsed.select(*keep, valid, F.posexplode_outer("members").alias("at", "feature", "value"))
+    return exploded.withColumn("kind", value_kind(F.col("value")))
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,10 @@ class RequestProfile:
         """Parse distinct requests once and count their values per group."""
         kind, value = F.col("kind"), F.col("value")
         number = F.when(kind == NUMBER, finite_or_null(value.try_cast("double"))).alias("number")
+        text = F.when(kind == STRING, value.try_cast("string")).alias("text")
         counts = (
             _exploded_members(requests, by)
-            .groupBy(*by, "valid", "feature", "kind", number, F.when(kind == STRING, value).alias("text"))
+            .groupBy(*by, "valid", "feature", "kind", number, text)
             .agg(F.count("*").alias("n"), F.count_if(or_zero("at") == 0).alias("requests_begun"))
         )
         return cls(materialize(counts), list(by))
@@ -142,61 +144,59 @@ def _outside(allowed: Column, text: Column) -> Column:
 def with_findings(requests: DataFrame, schemas: DataFrame) -> DataFrame:
     """Check each request against its model's schema, without a shuffle. Also works on a stream.
 
-    Adds ``valid``, ``has_schema`` and ``findings``, an array of (feature, anomaly) that is null unless both hold.
-    A listed feature that the request lacks is 'low_presence' if it is required, else :data:`OPTIONAL_ABSENT`.
+    Adds ``valid``, ``has_schema`` and, for each of the :data:`VIOLATIONS`, the array of features that commit it;
+    ``absent_optional`` lists those that are lacking but not required. The arrays are null unless both flags hold.
     """
-    rule = F.struct("feature", "feature_type", "required", "allowed_values")
-    per_model = schemas.groupBy("model_name").agg(F.collect_list(rule).alias("rules"))
-    checked = Lookup(per_model, ["model_name"]).attach(requests).withColumn("members", members("request"))
+    rule = F.struct("feature", "feature_type", "allowed_values")
+    per_model = schemas.groupBy("model_name").agg(
+        F.collect_list(rule).alias("rules"),
+        F.collect_list(F.when(F.isnotnull("allowed_values"), rule)).alias("domain_rules"),
+        F.collect_list(F.when(F.col("required"), F.col("feature"))).alias("required"),
+        F.collect_list(F.when(~F.col("required"), F.col("feature"))).alias("optional"),
+    )
+    held = F.map_keys("members")
 
-    def finding(subject: Column, anomaly: Column) -> Column:
-        return F.struct(subject["feature"].alias("feature"), anomaly.alias("anomaly"))
+    def breaking(rules: str, is_broken: Callable[[Column, Column], Column]) -> Column:
+        broken = F.filter(rules, lambda rule: is_broken(rule, F.try_element_at("members", rule["feature"])))
+        return F.when(F.isnotnull("members"), broken["feature"])
 
-    def faults(member: Column, expected: Column) -> Column:
-        unfit = F.when(expected.isNull(), "new_feature").when(expected["feature_type"] != member["kind"], "wrong_type")
-        outside = (member["kind"] == STRING) & _outside(expected["allowed_values"], member["value"])
-        return F.array(finding(member, unfit), finding(member, F.when(outside, "out_of_domain")))
+    findings = {
+        "valid": F.isnotnull("members"),
+        "has_schema": F.isnotnull("rules"),
+        "new_feature": F.array_except(held, "rules.feature"),
+        "wrong_type": breaking("rules", lambda rule, value: value_kind(value) != rule["feature_type"]),
+        "out_of_domain": breaking("domain_rules", lambda rule, v: _outside(rule["allowed_values"], string_value(v))),
+        "low_presence": F.array_except("required", held),
+        "absent_optional": F.array_except("optional", held),
+    }
+    parsed = Lookup(per_model, ["model_name"]).attach(requests).withColumn("members", members("request"))
+    return parsed.select(*requests.columns, *(finding.alias(name) for name, finding in findings.items()))
 
-    def absence(expected: Column) -> Column:
-        anomaly = F.when(expected["required"], "low_presence").otherwise(OPTIONAL_ABSENT)
-        return finding(expected, F.when(~F.array_contains("members.feature", expected["feature"]), anomaly))
 
-    def rule_for(member: Column) -> Column:
-        return F.get("rules", F.array_position("rules.feature", member["feature"]).cast("int") - 1)
-
-    candidates = F.concat(
-        F.flatten(F.zip_with("members", F.transform("members", rule_for), faults)), F.transform("rules", absence)
-    )
-    return checked.select(
-        *requests.columns,
-        F.isnotnull("members").alias("valid"),
-        F.isnotnull("rules").alias("has_schema"),
-        F.filter(candidates, lambda item: item["anomaly"].isNotNull()).alias("findings"),
-    )
+def violates_schema() -> Column:
+    """Whether :func:`with_findings` found any violation in a request; null if it could not be checked."""
+    return F.array_size(F.concat(*VIOLATIONS)) > 0
 
 
 def dated_anomalies(requests: DataFrame, schemas: DataFrame) -> DataFrame:
     """Each anomaly with the number and share of valid requests it affects and the time of the first."""
-    findings = with_findings(requests.select("model_name", "request", "ts"), schemas).select(
-        "model_name",
-        "ts",
-        F.isnotnull("findings").alias("checked"),
-        F.posexplode_outer("findings").alias("at", "found"),
+    # Every checked request also gives one finding named 'checked', so the same pass counts them.
+    checked = F.when(F.col("valid") & F.col("has_schema"), F.array(F.lit(""))).alias("checked")
+    findings = (
+        with_findings(requests.select("model_name", "request", "ts"), schemas)
+        .unpivot(["model_name", "ts"], [*VIOLATIONS, "absent_optional", checked], "anomaly", "features")
+        .withColumn("feature", F.explode("features"))
     )
     counts = materialize(
-        findings.groupBy("model_name", "found.feature", "found.anomaly").agg(
-            F.count("*").alias("requests"),
-            F.min("ts").alias("first_ts"),
-            F.count_if(F.col("checked") & (or_zero("at") == 0)).alias("requests_begun"),
-        )
+        findings.groupBy(*MODEL_FEATURE, "anomaly").agg(F.count("*").alias("requests"), F.min("ts").alias("first_ts"))
     )
-    totals = counts.groupBy("model_name").agg(F.sum("requests_begun").alias("valid_requests"))
     anomaly, affected, valid = map(F.col, ("anomaly", "requests", "valid_requests"))
-    held_by_none = anomaly.isin("low_presence", OPTIONAL_ABSENT) & (affected == valid)
+    totals = counts.where(anomaly == "checked").select("model_name", affected.alias("valid_requests"))
+    held_by_none = anomaly.isin("low_presence", "absent_optional") & (affected == valid)
     return (
         counts.join(totals, "model_name")
         .withColumn("anomaly", F.when(held_by_none, "missing_feature").otherwise(anomaly))
-        .where(anomaly != OPTIONAL_ABSENT)
+        .where(~anomaly.isin("checked", "absent_optional"))
         .select(*MODEL_FEATURE, anomaly, affected, (affected / valid).alias("request_share"), "first_ts")
     )
 

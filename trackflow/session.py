@@ -1,7 +1,8 @@
 """Spark session set-up and the settings that the library reads from a session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -48,3 +49,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """A function that queues an action and its arguments to run beside the caller. All are done when the block ends."""
+    futures = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda action, *args: futures.append(pool.submit(inheritable_thread_target(spark)(action), *args))
+    for future in futures:
+        future.result()

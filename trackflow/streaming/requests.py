@@ -1,6 +1,6 @@
 """Logging, validation and latency figures from the stream of served requests."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import finite_or_null
@@ -8,7 +8,7 @@ from trackflow.functions.sampling import is_drawn
 from trackflow.functions.time import HOUR
 from trackflow.operators.alerts import LATENCY_LIMIT_MS, latency_alerts
 from trackflow.operators.gauges import latency_histogram, minute_latencies, per_window
-from trackflow.operators.requests import SCHEMA_VERSION, with_findings
+from trackflow.operators.requests import SCHEMA_VERSION, VIOLATIONS, violates_schema, with_findings
 from trackflow.plans import JobResult, finished
 from trackflow.plans.monitoring import read_schemas
 from trackflow.sources.datasets import WRITE_OPTIONS
@@ -21,7 +21,6 @@ from trackflow.streaming.revisions import RevisedTable
 from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, run_stream, start, wait_for
 
 SAMPLING_RATE = 0.1
-VIOLATIONS = ("new_feature", "wrong_type", "low_presence", "out_of_domain")
 
 _HOUR = "model_name string, hour_start timestamp, requests bigint"
 HOURLY_VALIDATION = f"{_HOUR}, malformed bigint, violating bigint, mean_latency_ms double"
@@ -34,11 +33,6 @@ def first_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.select("request_id", "model_name", "ts", *columns).dropDuplicates(["request_id", "ts"])
 
 
-def violates_schema() -> Column:
-    """Whether a request has findings that break its schema; null if it could not be checked."""
-    return F.arrays_overlap("findings.anomaly", F.lit(list(VIOLATIONS)))
-
-
 def run_request_sampling(
     spark: SparkSession,
     requests_path: str,
@@ -76,7 +70,7 @@ def run_request_validation(
         malformed=F.count_if(~F.col("valid")),
         violating=F.when(F.bool_or("has_schema"), F.count_if(violates_schema())),
         mean_latency_ms=F.avg(finite_or_null("latency_ms")),
-        **{name: F.count_if(F.array_contains("findings.anomaly", name)) for name in VIOLATIONS},
+        **{name: F.count_if(F.array_size(name) > 0) for name in VIOLATIONS},
     )
 
     def store(changed: DataFrame, batch: int) -> None:
