@@ -21,6 +21,8 @@ from trackflow.sources.workspace import materialize
 
 SCHEMA_VERSION = "1.0.0"
 MODEL_FEATURE = ["model_name", "feature"]
+# The inferred type of a feature whose values differ in type; it admits any value.
+MIXED = "MIXED"
 # The anomalies that mean the schema itself has changed.
 SCHEMA_CHANGES = ("missing_feature", "new_feature", "wrong_type")
 # The ways in which a single request can break its schema.
@@ -89,7 +91,7 @@ class RequestProfile:
         feature = [*self.by, "feature"]
         kinds = self.values.groupBy(*feature, "kind").agg(F.sum("n").alias("n"))
         features = kinds.groupBy(*feature).agg(
-            F.when(F.count("*") == 1, F.min("kind")).otherwise("MIXED").alias("feature_type"), F.sum("n").alias("held")
+            F.when(F.count("*") == 1, F.min("kind")).otherwise(MIXED).alias("feature_type"), F.sum("n").alias("held")
         )
         described = features.join(value_domains(self.values, feature), feature, "left").join(self.totals, self.by)
         return described.select(
@@ -122,7 +124,7 @@ class RequestProfile:
             .agg(
                 F.sum("n").alias("held"),
                 sum_if(F.isnull("feature_type"), "n").alias("new_feature"),
-                sum_if(F.col("kind") != F.col("feature_type"), "n").alias("wrong_type"),
+                sum_if(_mistyped(F.col("feature_type"), F.col("kind")), "n").alias("wrong_type"),
                 sum_if(_outside(F.col("allowed_values"), F.col("text")), "n").alias("out_of_domain"),
             )
         )
@@ -136,6 +138,10 @@ class RequestProfile:
         return found.where(F.col("requests") > 0)
 
 
+def _mistyped(feature_type: Column, kind: Column) -> Column:
+    return (feature_type != kind) & (feature_type != MIXED)
+
+
 def _outside(allowed: Column, text: Column) -> Column:
     """True if a text is not in a non-null domain, even one that lists a null."""
     return F.array_position(allowed, text) == 0
@@ -164,7 +170,7 @@ def with_findings(requests: DataFrame, schemas: DataFrame) -> DataFrame:
         "valid": F.isnotnull("members"),
         "has_schema": F.isnotnull("rules"),
         "new_feature": F.array_except(held, "rules.feature"),
-        "wrong_type": breaking("rules", lambda rule, value: value_kind(value) != rule["feature_type"]),
+        "wrong_type": breaking("rules", lambda rule, value: _mistyped(rule["feature_type"], value_kind(value))),
         "out_of_domain": breaking("domain_rules", lambda rule, v: _outside(rule["allowed_values"], string_value(v))),
         "low_presence": F.array_except("required", held),
         "absent_optional": F.array_except("optional", held),
