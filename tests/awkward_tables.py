@@ -8,10 +8,10 @@ from pathlib import Path
 from tests.helpers import Rows, add_rows, at
 
 NAMES = ["Alba", "alba", " Alba ", "Brise, Reprise", 'Say "hi"\\', "line\r\nbreak", "NA", "Unknown", "", "Ёлка 🎵", None]
-NAMES += ["été song song", "～ wave", "x_1 y"]
+NAMES += ["e\u0301te\u0301 song song", "～ wave", "x_1 y"]
 ARTISTS = ["Big Band"] * 5 + ["big band", "Solo", "Duo, The", "", "アイ", None]
 TAGS = ["rock", "hard rock", "Rock", "r++(", "a.b", "axb", "keepers", "Keeper", "AutoListBot", "～", "🎵", "Unknown"]
-SEPARATORS = [", ", ", ", ",", " ,\t", " ,　", ",,", ", ,"]
+SEPARATORS = [", ", ", ", ",", " ,\t", "\u00a0,\u3000", ",,", ", ,"]
 PLAYCOUNTS = ["10", "10", "10", " 25 ", "12.0", "1.2e+03", "+7", ".5", "5.", "0", "-3", "90000", "4e18"]
 PLAYCOUNTS += [None, "", "1,234", "12k", "NaN", "inf", " -Infinity", "1e999", "1d", "0x10", "7\n"]
 MODELS = ["busy"] * 4 + ["plain", "no schema", "", "модель/1"]
@@ -49,7 +49,7 @@ def _with_copies(draw: random.Random, rows: Rows) -> Rows:
 
 def _list_text(draw: random.Random, pool: list[str]) -> str | None:
     if draw.random() < 0.3:
-        return draw.choice([None, "", ",", "  , "])
+        return draw.choice([None, "", ",", " \u2003, "])
     items = draw.choices(pool, k=draw.randint(1, 5)) + [f"extra {n}" for n in range(draw.choice([0] * 9 + [9, 55]))]
     return "".join(item + draw.choice(SEPARATORS) for item in items[:-1]) + items[-1]
 

@@ -10,7 +10,7 @@ from tests.helpers import add_rows, assert_same_rows, at, duckdb_rows, frame, ro
 from trackflow.operators.cleaning import clean_catalogue, drop_columns, drop_prefixed
 from trackflow.operators.entries import label_matrix, one_hot_columns
 from trackflow.operators.features import TagFlags, track_features
-from trackflow.operators.profiling import column_types
+from trackflow.operators.profiling import column_overview
 from trackflow.operators.scaling import Scaler, TabularEncoder
 from trackflow.operators.tfidf import TEXT_RULES, Vocabulary
 from trackflow.plans import cleaning, cleaning_sql, features, ingestion, profiling, training_data, validation
@@ -106,6 +106,13 @@ def test_cleaning_goes_from_csv_to_csv_and_replaces_an_earlier_run(spark, awkwar
     assert figures == {"num_samples": len(expected), "num_columns": 8}
 
 
+def test_a_csv_without_ids_is_numbered_in_file_order(spark, tmp_path):
+    lines = ["name,artist,album,playcount,tags,similar_tracks", 'Z,Ann,,1,"b, a",Y', 'Z,Ann,,1,"a,b",Y', "A,Bo,,2,c,Y"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    cleaned = cleaning.run_cleaning(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/cleaned.csv").table
+    assert tuples_of(cleaned, "track_id", "name", "tags") == [(1, "Z", "a, b"), (3, "A", "c")]
+
+
 def test_features_of_three_tracks(spark):
     one, two, three = (math.log1p(row[3]) for row in THREE_TRACKS)
     table = rows_of(track_features(frame(spark, THREE_TRACKS, CLEAN_CATALOGUE)).where("track_id = 3"))[0]
@@ -117,6 +124,12 @@ def test_features_of_three_tracks(spark):
     assert table["tag_popularity_score"] == pytest.approx(2 / 5)
 
 
+def test_tag_popularity_can_come_from_first_tags_alone(spark):
+    table = track_features(frame(spark, THREE_TRACKS, CLEAN_CATALOGUE), first_tag_only=True)
+    popularity = [value for _, value in tuples_of(table, "track_id", "avg_tag_popularity")]
+    assert popularity == pytest.approx([5.161115, 5.303305, 5.161115])
+
+
 def test_an_empty_catalogue_gives_an_empty_feature_table(spark, tmp_path):
     write_dataset(frame(spark, [], CLEAN_CATALOGUE), f"{tmp_path}/cleaned.csv")
     table, figures = features.run_feature_engineering(spark, f"{tmp_path}/cleaned.csv", f"{tmp_path}/features.parquet")
@@ -147,11 +160,11 @@ def test_lists_are_encoded_wide_or_as_labels(spark):
 
 
 def test_columns_are_dropped_and_described(spark):
-    rows = frame(spark, [(1, None, 0.5), (2, "x", 0.1)], "id int, `a.b` string, name_tfidf_0 double")
-    described = column_types(drop_prefixed(rows, "name_tfidf_"))
-    assert tuples_of(described) == [(1, "id", "int", 2, 0), (2, "a.b", "string", 1, 1)]
+    rows = frame(spark, [(2e18, None, 0.5), (-math.inf, "x", 0.1)], "x double, `a.b` string, name_tfidf_0 double")
+    described = column_overview(drop_prefixed(rows, "name_tfidf_"))
+    assert tuples_of(described) == [(1, "x", "double", 2, 0, 1, 1), (2, "a.b", "string", 1, 1, 0, 0)]
     with pytest.raises(ValueError, match="album"):
-        drop_columns(rows, ["id", "album"])
+        drop_columns(rows, ["x", "album"])
 
 
 def test_constants_gaps_and_unseen_categories_encode_to_zero(spark):
@@ -193,9 +206,9 @@ def test_validation_reads_csv_keeps_its_schema_and_files_statistics_by_date(spar
     assert_same_rows(rows_of(first), duckdb_rows(awkward_dir, VALIDATE_SERVING_DATA))
 
     (tmp_path / "other.csv").write_text("name,playcount\nNew title,not a number\n")
-    validation.run_validation(spark, *[f"{tmp_path}/other.csv"] * 2, str(tmp_path), "m", date="20250302")
+    second = validation.run_validation(spark, *[f"{tmp_path}/other.csv"] * 2, str(tmp_path), "m", date="20250302")
     assert schema_store(spark, str(tmp_path)).load(model_name="m", schema_version="1.0.0").count() == 6
-    anomalies = open_dataset(spark, f"{tmp_path}/anomalies/m/20250302.json").where("data_type = 'train'")
+    anomalies = open_dataset(spark, second.figures["anomalies_path"]).where("data_type = 'train'")
     assert dict(tuples_of(anomalies, "feature", "anomaly")) == {
         "name": "out_of_domain",
         "playcount": "not_numeric",

@@ -29,10 +29,10 @@ def test_options_take_the_types_of_their_parameters():
 
 
 def test_a_job_prints_its_figures(awkward_dir, tmp_path, capsys):
-    paths = ["--points-path", table_path(awkward_dir, "metric_points"), "--output-path", f"{tmp_path}/alerts.csv"]
-    cli.main(["run-resource-alerts", *paths, "--metrics", "none", "--save-result", f"{tmp_path}/copy.json"])
-    assert json.loads(capsys.readouterr().out) == {"alerts": 0}
-    assert (tmp_path / "alerts.csv/_SUCCESS").exists() and (tmp_path / "copy.json/_SUCCESS").exists()
+    paths = ["--input-path", table_path(awkward_dir, "raw_tracks"), "--output-path", f"{tmp_path}/terms.csv"]
+    cli.main(["run-vocabulary-fit", *paths, "--columns", "artist", "--save-result", f"{tmp_path}/copy.json"])
+    assert json.loads(capsys.readouterr().out) == {"artist": 6}
+    assert (tmp_path / "terms.csv/_SUCCESS").exists() and (tmp_path / "copy.json/_SUCCESS").exists()
 
 
 def test_a_stream_takes_its_pacing(awkward_dir, tmp_path):

@@ -22,9 +22,9 @@ def test_entries_are_trimmed_distinct_and_in_order(spark):
         ("", []),
         (None, []),
         ("123", ["123"]),
-        (" , ,　", []),
-        ("\tb ,a,,b, A ,hard  rock\n", ["b", "a", "A", "hard  rock"]),
-        ("​zero width", ["​zero width"]),
+        (" ,\u00a0,\u3000", []),
+        ("\tb\u00a0,a,,b,\u2003A ,hard  rock\n", ["b", "a", "A", "hard  rock"]),
+        ("\u200bzero width", ["\u200bzero width"]),
     ]
     check(spark, text.entries("x"), "string", cases)
     check(spark, text.has_entries("x"), "string", [(given, bool(items)) for given, items in cases])
@@ -37,7 +37,7 @@ def test_very_long_texts_are_read_whole(spark):
 
 
 def test_tokens_keep_accents_and_end_at_combining_marks(spark):
-    cases = [("Été a B2 x_y, ЁЛКА-アイ", ["été", "b2", "x_y", "ёлка", "アイ"]), ("cafés", ["cafe"]), (None, [])]
+    cases = [("Été a B2 x_y, ЁЛКА-アイ", ["été", "b2", "x_y", "ёлка", "アイ"]), ("cafe\u0301s", ["cafe"]), (None, [])]
     check(spark, text.tokens("x"), "string", cases)
 
 

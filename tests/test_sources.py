@@ -41,6 +41,17 @@ def test_unreadable_inputs_are_refused_clearly(spark, tmp_path):
         read_dataset(spark, f"{tmp_path}/rows.npz", "id bigint")
 
 
+def test_only_an_earlier_output_is_ever_replaced_and_only_on_request(spark, tmp_path):
+    (tmp_path / "precious.csv").write_text("id\n1\n")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        write_dataset(spark.range(2), f"{tmp_path}/precious.csv", "replace")
+    write_dataset(spark.range(2), f"{tmp_path}/out.csv")
+    with pytest.raises(FileExistsError, match="already exists"):
+        write_dataset(spark.range(3), f"{tmp_path}/out.csv")
+    write_dataset(spark.range(1), f"{tmp_path}/out.csv", "replace")
+    assert tuples_of(read_dataset(spark, f"{tmp_path}/out.csv", "id bigint")) == [(0,)]
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return KeyedTable(spark, f"{tmp_path}/table", "key string, value int", ["key"])

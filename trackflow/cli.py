@@ -86,12 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand = subcommands.add_parser(name, help=summary, description=description)
         subcommand.set_defaults(function=function)
         _add_options(subcommand, function)
-        subcommand.add_argument("--save-result", metavar="PATH", help="also write the result to a .csv, .json or .parquet")
+        subcommand.add_argument("--save-result", metavar="PATH", help="write the result to a .csv, .json or .parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command; print a job's figures, or the first rows of a query's result."""
+    """Run a command; show the first rows of its result unless that is saved, and a job's figures."""
     arguments = vars(build_parser().parse_args(argv))
     function, master, result_path = (arguments.pop(name) for name in ("function", "master", "save_result"))
     if "options" in inspect.signature(function).parameters:
@@ -107,7 +107,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             write_dataset(table, result_path)
         else:
             table.show(SHOWN_ROWS)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"trackflow: {error}") from error
     if isinstance(result, JobResult):
         print(json.dumps(result.figures, indent=2, ensure_ascii=False))

@@ -21,6 +21,9 @@ LATENCY_LIMIT_MS = 1000
 RESOURCE_LIMIT = 0.8
 RESOURCE_METRICS = ("cpu_utilization", "memory_utilization", "gpu_utilization")
 
+# The columns that follow the series' own in the result of sustained_breaches().
+SUSTAINED_BREACH = "started_at timestamp, fired_at timestamp, ended_at timestamp, readings bigint, peak double"
+
 
 @dataclass(frozen=True)
 class Limit:

@@ -1,0 +1,24 @@
+"""Removal of rows that were delivered more than once."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One of the rows that are equal in ``keys``.
+
+    A batch plan drops copies before it shuffles, but a streaming plan sends them all to the task that holds their
+    key. So a stream is first thinned where it is read, and a flood of one row cannot swamp that task.
+    """
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return (rows.mapInArrow(thin, rows.schema) if rows.isStreaming else rows).dropDuplicates(keys)

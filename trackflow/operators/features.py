@@ -116,18 +116,22 @@ class CatalogueStatistics:
     titles: Lookup
 
     @classmethod
-    def fit(cls, tracks: DataFrame) -> "CatalogueStatistics":
-        """Learn from rows that also have ``track_id``, ``name`` and a non-null ``log_playcount``."""
+    def fit(cls, tracks: DataFrame, first_tag_only: bool = False) -> "CatalogueStatistics":
+        """Learn from rows that also have ``track_id``, ``name`` and a non-null ``log_playcount``.
+
+        With ``first_tag_only`` a track's playcount counts towards its first tag alone.
+        """
+        credited = F.when((F.col("at") == 0) | F.lit(not first_tag_only), F.col("log_playcount"))
         artists = tracks.groupBy("artist").agg(
             F.sum("log_playcount").alias("artist_sum"),
             F.count("*").alias("artist_rows"),
             F.count("name").alias("artist_track_count"),
         )
         tags = (
-            tracks.select(F.explode_outer("tag_list").alias("entry"), "log_playcount")
+            tracks.select(F.posexplode_outer("tag_list").alias("at", "entry"), "log_playcount")
             .where(F.isnotnull("entry"))
             .groupBy("entry")
-            .agg(F.avg("log_playcount").alias("level"), F.count("*").alias("tracks"))
+            .agg(F.avg(credited).alias("level"), F.count("*").alias("tracks"))
         )
         titles = tracks.groupBy(F.col("name").alias("entry")).agg(F.max_by("log_playcount", "track_id").alias("level"))
         overall_mean = F.try_divide(F.sum("artist_sum"), F.sum("artist_rows"))
@@ -200,14 +204,14 @@ def own_features(cleaned: DataFrame) -> DataFrame:
     return derived_features(listed.withColumns(lengths))
 
 
-def track_features(cleaned: DataFrame) -> DataFrame:
+def track_features(cleaned: DataFrame, first_tag_only: bool = False) -> DataFrame:
     """The feature table of a cleaned catalogue.
 
     Tracks with a negative or unknown playcount take no part. Tracks without a name or artist count towards the
     statistics but get no row.
     """
     tracks = own_features(cleaned.where(F.col("playcount") >= 0))
-    statistics = CatalogueStatistics.fit(tracks)
+    statistics = CatalogueStatistics.fit(tracks, first_tag_only)
     flags = TagFlags.of(statistics.top_tags(FLAGGED_TAGS))
     features = statistics.apply(tracks.dropna(subset=["name", "artist"]), "track_id").withColumns(
         {

@@ -9,7 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-_FAN_IN = 16
+_FAN_IN = 8
 _PARTIALS = "partial binary"
 
 
@@ -25,7 +25,7 @@ def fold(
 ) -> Any:
     """Merge all the summaries that ``summarize`` yields for the partitions of stored rows; None if there are none.
 
-    Summaries are merged on the executors in a tree, so that at most sixteen are collected however many partitions
+    Summaries are merged on the executors in a tree, so that at most eight are collected however many partitions
     there are. They must consist of built-in and NumPy values whose size does not grow with the rows.
     """
 

@@ -1,5 +1,6 @@
 """Summaries that show what a catalogue holds and what is wrong with it."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
@@ -7,16 +8,17 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from trackflow.functions import quoted
 from trackflow.functions.numeric import INFINITY_TEXT, or_zero, parse_number, sum_if
 from trackflow.functions.text import entries, has_entries, identity_key, pieces, trim_piece
 from trackflow.functions.vectors import array_literal
-from trackflow.operators.distributions import QUARTILES, column_quantiles, fences, quantiles
+from trackflow.operators.distributions import QUARTILES, column_quantiles, count_columns, describe, fences, quantiles
 from trackflow.operators.entries import entry_counts, most_common
 from trackflow.operators.lookup import Lookup
 from trackflow.operators.ordering import top_per_group
-from trackflow.sources.workspace import materialize_with
+from trackflow.sources.workspace import materialize, materialize_with
 
 LARGEST_PLAUSIBLE_NUMBER = 1e18
 
@@ -31,19 +33,24 @@ def _per_key(partial: DataFrame, key: str, all_keys: Column, *aggregates: Column
     return partial.unionByName(keys, allowMissingColumns=True).groupBy(key).agg(*aggregates)
 
 
-def column_types(rows: DataFrame) -> DataFrame:
-    """Each column's position, type and numbers of filled and null cells, from one pass without a shuffle of rows."""
-    described = (
-        F.struct(
+def column_overview(rows: DataFrame) -> DataFrame:
+    """Each column's position and type, and how many of its cells are filled, null, infinite or implausibly large."""
+
+    def overview(position: int, field: StructField) -> Column:
+        cell = quoted(field.name)
+        magnitude = F.abs(cell.cast("double")) if isinstance(field.dataType, NumericType) else F.lit(0.0)
+        return F.struct(
             F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count(quoted(name)).alias("non_null_count"),
-            F.count_if(quoted(name).isNull()).alias("null_count"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.count(cell).alias("non_null_count"),
+            F.count_if(cell.isNull()).alias("null_count"),
+            F.count_if(magnitude >= math.inf).alias("not_finite"),
+            F.count_if((magnitude > LARGEST_PLAUSIBLE_NUMBER) & (magnitude < math.inf)).alias("too_large"),
         )
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+
+    overviews = (overview(position, field) for position, field in enumerate(rows.schema, start=1))
+    return rows.agg(F.array(*overviews).alias("columns")).select(F.inline("columns"))
 
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -145,6 +152,13 @@ def top_tag_means(tracks: DataFrame, n: int) -> DataFrame:
     )
 
 
+def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and exact quartiles of each numeric column, even an empty one."""
+    described = describe(materialize(count_columns(rows, columns)), ["feature"], QUARTILES, sample=True)
+    figures = (F.max(name).alias(name) for name in ("mean_value", "std_value", "min_value", *QUARTILES, "max_value"))
+    return _per_key(described, "feature", array_literal(columns, "string"), or_zero(F.max("n")).alias("n"), *figures)
+
+
 def outliers(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose number lies outside the interquartile fences, with the ``side`` and both fences."""
     quartiles = column_quantiles(rows, column, [QUARTILES["q1"], QUARTILES["q3"]])

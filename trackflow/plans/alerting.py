@@ -11,7 +11,7 @@ from trackflow.operators import alerts
 from trackflow.operators.gauges import aligned_windows
 from trackflow.operators.runs import durations
 from trackflow.plans import JobResult, finished
-from trackflow.sources.datasets import publish_counted, read_dataset
+from trackflow.sources.datasets import read_dataset
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.metric_table import append_points
 from trackflow.sources.schemas import TABLES
@@ -19,6 +19,9 @@ from trackflow.sources.tables import load_table, table_path
 from trackflow.sources.workspace import materialize, materialize_with, run_folder
 
 REPLICA_SERIES = ("model_name", "replica_name", "metric")
+
+ACCURACY_ALERTS = "model_name string, alert string, started_at timestamp, ended_at timestamp, value double"
+RESOURCE_ALERTS = f"model_name string, replica_name string, metric string, {alerts.SUSTAINED_BREACH}"
 RETRAINING_REQUESTS = "model_name string, utc_day date, reasons array<string>, requested_at timestamp"
 
 
@@ -29,29 +32,30 @@ def _points(spark: SparkSession, path: str) -> DataFrame:
 def run_accuracy_alerts(
     spark: SparkSession,
     points_path: str,
-    output_path: str,
+    table_folder: str,
     floor: float = alerts.ACCURACY_FLOOR,
     drop_limit: float = alerts.ACCURACY_DROP_LIMIT,
 ) -> JobResult:
-    """Write an alert for each time a model's accuracy stayed below the floor or fell too far within a day."""
-    table, count = publish_counted(alerts.accuracy_breaches(_points(spark, points_path), floor, drop_limit), output_path)
-    return finished("accuracy alerts", table, alerts=count)
+    """Store an alert for each time a model's accuracy stayed below the floor or fell too far within a day."""
+    table = KeyedTable(spark, table_folder, ACCURACY_ALERTS, ["model_name", "alert", "started_at"])
+    table.replace(alerts.accuracy_breaches(_points(spark, points_path), floor, drop_limit))
+    return finished("accuracy alerts", table.read())
 
 
 def run_resource_alerts(
     spark: SparkSession,
     points_path: str,
-    output_path: str,
+    table_folder: str,
     metrics: Sequence[str] = alerts.RESOURCE_METRICS,
     limit: float = alerts.RESOURCE_LIMIT,
     duration_seconds: int = alerts.SUSTAINED_SECONDS,
 ) -> JobResult:
-    """Write an alert for each time one of a replica's metrics stayed above the limit for the given duration."""
+    """Store an alert for each time one of a replica's metrics stayed above the limit for the given duration."""
     limits = [alerts.Limit(metric, limit) for metric in metrics]
     readings = alerts.readings(_points(spark, points_path), REPLICA_SERIES, limits)
-    breaches = alerts.sustained_breaches(readings, REPLICA_SERIES, limits, duration_seconds)
-    table, count = publish_counted(breaches, output_path)
-    return finished("resource alerts", table, alerts=count)
+    table = KeyedTable(spark, table_folder, RESOURCE_ALERTS, [*REPLICA_SERIES, "started_at"])
+    table.replace(alerts.sustained_breaches(readings, REPLICA_SERIES, limits, duration_seconds))
+    return finished("resource alerts", table.read())
 
 
 def run_retraining_decision(
@@ -81,14 +85,12 @@ def run_step_timing(spark: SparkSession, events_path: str, metrics_path: str) ->
 
 def accuracy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each model's accuracy stayed below the floor, or fell from one day to the next."""
-    output_path = f"{run_folder(spark, 'alerts')}/accuracy_alerts.parquet"
-    return run_accuracy_alerts(spark, table_path(data_dir, "metric_points"), output_path).table
+    return run_accuracy_alerts(spark, table_path(data_dir, "metric_points"), run_folder(spark, "alerts")).table
 
 
 def resource_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a replica's CPU, memory or GPU use stayed above 80% for five minutes."""
-    output_path = f"{run_folder(spark, 'alerts')}/resource_alerts.parquet"
-    return run_resource_alerts(spark, table_path(data_dir, "metric_points"), output_path).table
+    return run_resource_alerts(spark, table_path(data_dir, "metric_points"), run_folder(spark, "alerts")).table
 
 
 def decide_retraining(spark: SparkSession, data_dir: str) -> DataFrame:

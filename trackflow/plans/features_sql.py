@@ -1,7 +1,7 @@
 """The results of :mod:`trackflow.plans.features` in DuckDB SQL."""
 
 from trackflow.plans.cleaning_sql import CLEANED
-from trackflow.plans.common_sql import TRACKS, parsed_tracks, pieces
+from trackflow.plans.common_sql import CORRELATIONS, TRACKS, parsed_tracks, pieces
 
 
 def _category(count: str, low: int, medium: int) -> str:
@@ -46,6 +46,15 @@ SELECT track_id, name, artist, tags, similar_tracks, log_plays AS log_playcount,
 FROM training JOIN artists USING (artist) JOIN tag_means USING (track_id) JOIN title_means USING (track_id)
 WHERE name IS NOT NULL"""
 
+FEATURE_TABLE_CORRELATIONS = f"""
+WITH numbers AS (
+    SELECT COLUMNS(* EXCLUDE (name, artist, tags, similar_tracks, tag_count_category, similar_tracks_category))::DOUBLE,
+           artist_avg_playcount * avg_tag_popularity AS artist_avg_playcount_x_avg_tag_popularity,
+           artist_avg_playcount * num_tags AS artist_avg_playcount_x_num_tags
+    FROM ({ENGINEER_FEATURES})),
+all_values AS (SELECT * FROM numbers UNPIVOT (x FOR feature IN (COLUMNS(* EXCLUDE track_id))))
+{CORRELATIONS}"""
+
 FEATURE_CATEGORY_COUNTS = f"""
 WITH {_LISTED}
 SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value)::INT AS place, value,

@@ -7,14 +7,7 @@ from trackflow.functions.numeric import parse_number
 from trackflow.functions.text import has_entries
 from trackflow.operators import profiling
 from trackflow.operators.co_occurrence import top_pairs
-from trackflow.operators.distributions import (
-    HISTOGRAM_BINS,
-    QUARTILES,
-    count_columns,
-    count_numbers,
-    describe,
-    histogram,
-)
+from trackflow.operators.distributions import HISTOGRAM_BINS, count_columns, count_numbers, histogram
 from trackflow.operators.entries import frequency_ranking
 from trackflow.operators.features import count_features, derived_features
 from trackflow.operators.ordering import top_per_group
@@ -125,9 +118,7 @@ def vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of playcounts and list lengths."""
-    counts = materialize(count_columns(_track_features(spark, data_dir), DESCRIBED_FEATURES))
-    described = describe(counts, ["feature"], QUARTILES, sample=True)
-    return described.select("feature", "n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+    return profiling.describe_columns(_track_features(spark, data_dir), DESCRIBED_FEATURES)
 
 
 def feature_histograms(spark: SparkSession, data_dir: str, bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`trackflow.plans.profiling` in DuckDB SQL."""
 
-from trackflow.plans.common_sql import TRACKS, parsed_tracks, ten_bins, trimmed
+from trackflow.plans.common_sql import CORRELATIONS, TRACKS, parsed_tracks, ten_bins, trimmed
 
 _CELLS = """
 cells AS (
@@ -128,8 +128,4 @@ SELECT flag, flag_value, count(*) AS tracks, min(plays) FILTER (inside) AS low_w
        max(plays) FILTER (inside) AS high_whisker, count(*) FILTER (NOT inside) AS outliers
 FROM fenced GROUP BY ALL"""
 
-FEATURE_CORRELATIONS = f"""
-WITH {_FEATURE_VALUES}
-SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.x + b.x) AS n,
-       CASE WHEN isfinite(corr(a.x, b.x)) THEN corr(a.x, b.x) END AS correlation
-FROM all_values AS a JOIN all_values AS b USING (track_id) WHERE a.feature < b.feature GROUP BY a.feature, b.feature"""
+FEATURE_CORRELATIONS = f"WITH {_FEATURE_VALUES} {CORRELATIONS}"

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from trackflow.operators import traffic
 from trackflow.operators.traffic import CANARY_PERCENT
 from trackflow.plans import JobResult, finished
-from trackflow.sources.datasets import publish, publish_counted, read_dataset
+from trackflow.sources.datasets import publish, read_dataset
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.request_log import read_requests
 from trackflow.sources.schemas import TABLES, TRAFFIC_SPLIT
 from trackflow.sources.tables import load_table, table_path
-from trackflow.sources.workspace import materialize, run_folder
+from trackflow.sources.workspace import materialize_with, run_folder
 
 SPLITS = f"model_name string, traffic_split {TRAFFIC_SPLIT}, previous_split {TRAFFIC_SPLIT}"
+ROLLBACK_ALERTS = (
+    "release_id bigint, model_name string, model_version string, released_at timestamp, declared_pct bigint,"
+    " release_pct bigint, split_broken boolean, rolled_back boolean"
+)
 
 
 def split_table(spark: SparkSession, output_folder: str) -> KeyedTable:
@@ -37,12 +41,15 @@ def run_canary_rollout(
     return finished("canary rollout", routes)
 
 
-def run_rollback_check(spark: SparkSession, releases_path: str, requests_path: str, alerts_path: str) -> JobResult:
-    """Check every declared traffic split, and write an alert for each that is broken or a rollback."""
+def run_rollback_check(spark: SparkSession, releases_path: str, requests_path: str, table_folder: str) -> JobResult:
+    """Check every declared traffic split, and store an alert for each that is broken or a rollback, once."""
     releases = read_dataset(spark, releases_path, TABLES["model_releases"])
-    checked = materialize(traffic.check_splits(releases, read_requests(spark, requests_path)))
-    _, alerts = publish_counted(checked.where(F.col("split_broken") | F.col("rolled_back")), alerts_path)
-    return finished("rollback check", checked, alerts=alerts)
+    is_bad = F.col("split_broken") | F.col("rolled_back")
+    checked, counts = materialize_with(
+        traffic.check_splits(releases, read_requests(spark, requests_path)), alerts=F.count_if(is_bad)
+    )
+    KeyedTable(spark, table_folder, ROLLBACK_ALERTS, ["release_id"]).insert_new(checked.where(is_bad))
+    return finished("rollback check", checked, **counts)
 
 
 def _inputs(data_dir: str) -> tuple[str, str]:
@@ -56,7 +63,7 @@ def roll_out_canary(spark: SparkSession, data_dir: str, percent: int = CANARY_PE
 
 def detect_rollbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each declared traffic split, the requests served under it, and whether it is broken or a rollback."""
-    return run_rollback_check(spark, *_inputs(data_dir), f"{run_folder(spark, 'alerts')}/rollback_alerts.parquet").table
+    return run_rollback_check(spark, *_inputs(data_dir), run_folder(spark, "alerts")).table
 
 
 def traffic_shares(spark: SparkSession, data_dir: str) -> DataFrame:

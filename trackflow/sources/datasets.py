@@ -1,7 +1,7 @@
 """Data sets as CSV, JSON lines or Parquet. The suffix of a file or folder names its format."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from typing import Any, Literal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,16 +21,20 @@ WRITE_OPTIONS = {
     "json": {"ignoreNullFields": "false", **_TIMESTAMPS},
     "parquet": {},
 }
+_STRICT = {"mode": "FAILFAST", "timeZone": "UTC"}
 READ_OPTIONS = {
     # Unless it is given some other null marker, Spark reads a quoted empty field as null too.
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\0null\0", "enforceSchema": "false", "mode": "FAILFAST",
-            "timeZone": "UTC"},
-    "json": {"mode": "FAILFAST", "timeZone": "UTC"},
+    "csv": {**_CSV, **_STRICT, "multiLine": "true", "nullValue": "\0null\0", "enforceSchema": "false"},
+    "json": _STRICT,
     "parquet": {},
 }
 
-_LEAST_BYTES_TO_SPREAD = 512 << 10
-_BYTES_PER_TASK = 128 << 20
+Mode = Literal["create", "replace", "append"]
+_SAVE_MODES = {"create": "errorifexists", "replace": "overwrite", "append": "append"}
+
+_LEAST_SPEEDUP = 4
+_FEWEST_BYTES_PER_TASK = 128 << 10
+_MOST_BYTES_PER_TASK = 128 << 20
 
 
 def format_of(path: str) -> str:
@@ -82,40 +86,46 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(declared)), declared)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of a few modest files out over all cores before costly per-row work.
+def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
+    """Share a scan of a few modest files out over the cores before costly per-row work.
 
     A CSV file or a Parquet row group is read by one task however long parsing its rows takes. Large inputs have
     enough tasks of their own and are left alone. Rows are placed by their first column, which should be an id.
     """
     spark = rows.sparkSession
-    if is_worth_spreading(spark, rows.inputFiles()):
-        return rows.repartition(spark.sparkContext.defaultParallelism, quoted(rows.columns[0]))
-    return rows
-
-
-def is_worth_spreading(spark: SparkSession, files: Sequence[str]) -> bool:
-    """Whether some files are fewer than the cores, and neither tiny nor large enough for Spark to split."""
     cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return False
-    return _LEAST_BYTES_TO_SPREAD <= sum(stored_bytes(spark, file) for file in files) < cores * _BYTES_PER_TASK
+    files = rows.inputFiles() if files is None else files
+    if len(files) * _LEAST_SPEEDUP > cores:
+        return rows
+    size = sum(stored_bytes(spark, file) for file in files)
+    tasks = min(cores, size // _FEWEST_BYTES_PER_TASK)
+    if tasks < _LEAST_SPEEDUP or size >= cores * _MOST_BYTES_PER_TASK:
+        return rows
+    return rows.repartition(tasks, quoted(rows.columns[0]))
 
 
-def write_dataset(rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    """Write rows as a folder of files, by default replacing an earlier run's."""
-    file_format = format_of(path)
-    rows.write.save(path, file_format, mode, list(partition_by) or None, **WRITE_OPTIONS[file_format])
+def write_dataset(rows: DataFrame, path: str, mode: Mode = "create", partition_by: Sequence[str] = ()) -> None:
+    """Write rows as a folder of files.
+
+    By default the path must be new. 'replace' takes the place of an earlier run's output, and of nothing else.
+    """
+    spark, file_format = rows.sparkSession, format_of(path)
+    if mode != "append" and exists(spark, path):
+        if mode == "create":
+            raise FileExistsError(f"{path} already exists")
+        if not exists(spark, f"{path}/{{_SUCCESS,_temporary}}") and stored_bytes(spark, path):
+            raise FileExistsError(f"{path} exists and is not the output of an earlier run")
+    rows.write.save(path, file_format, _SAVE_MODES[mode], list(partition_by) or None, **WRITE_OPTIONS[file_format])
 
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
+def publish(rows: DataFrame, path: str, mode: Mode = "create") -> DataFrame:
     """Write rows and return them as read from the files, so that later steps do not compute them again."""
-    write_dataset(rows, path)
+    write_dataset(rows, path, mode)
     return open_dataset(rows.sparkSession, path, rows.schema)
 
 
-def publish_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+def publish_counted(rows: DataFrame, path: str, mode: Mode = "create") -> tuple[DataFrame, int]:
     """Like :func:`publish`, and count the rows while they are written."""
     observation = Observation()
-    written = publish(rows.observe(observation, F.count("*").alias("rows")), path)
+    written = publish(rows.observe(observation, F.count("*").alias("rows")), path, mode)
     return written, observation.get["rows"]

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,6 @@ def folders_holding(spark: SparkSession, parent: str, marker: str = "_SUCCESS")
     return [path.rsplit("/", 2)[1] for path in matching_paths(spark, f"{parent}/*/{marker}")]
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether Spark finished writing a folder."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def stored_bytes(spark: SparkSession, pattern: str) -> int:
     """The total size of the files at or under a path or glob."""
     filesystem, location = _locate(spark, pattern)
@@ -40,6 +36,11 @@ def stored_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in statuses)
 
 
+def timestamped(path: str) -> str:
+    """A path with the current time appended, for outputs of which every run keeps its own."""
+    return f"{path}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

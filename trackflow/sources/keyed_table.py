@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -71,9 +72,14 @@ class KeyedTable:
         """Add the rows whose key the table does not hold yet and leave all others as they are."""
         self.upsert(rows if self.is_new() else rows.join(self.read(), list(self.keys), "left_anti"))
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, all at once."""
+        last = self.last_version()
+        self._write(rows.withColumn("_removed", F.lit(False)), "snapshot", 0 if last is None else last + 1)
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         stored = conform(rows.withColumn("_version", F.lit(version)), f"{self.schema}, {_BOOKKEEPING}")
-        stored.write.parquet(f"{self.path}/{kind}-{version:012d}", mode="overwrite")
+        stored.write.parquet(f"{self.path}/{kind}-{version:012d}-{uuid.uuid4().hex}")
 
     def _fold_changes(self, version: int) -> None:
         snapshot, *changes = self._live_folders()
@@ -93,4 +99,4 @@ class KeyedTable:
 
 
 def _version_of(folder_name: str) -> int:
-    return int(folder_name.rpartition("-")[2])
+    return int(folder_name.split("-")[1])

@@ -63,6 +63,7 @@ TRACK_FEATURES = (
 )
 
 # The columns of a raw catalogue that cleaning and training need; the album is not among them.
-TRACK_INPUTS = "track_id bigint, name string, artist string, playcount string, tags string, similar_tracks string"
+TRACK_CONTENT = "name string, artist string, playcount string, tags string, similar_tracks string"
+TRACK_INPUTS = f"track_id bigint, {TRACK_CONTENT}"
 
 ITEM_POPULARITY = "item string, mentions bigint, popularity double"

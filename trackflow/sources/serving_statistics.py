@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.sources.artifacts import ArtifactStore
+from trackflow.sources.keyed_table import KeyedTable
 
-_SCHEMA = "model_name string, timestamp timestamp, statistics string, anomalies string, run string"
+_SCHEMA = "model_name string, timestamp timestamp, statistics string, anomalies string"
 
 
-def append_statistics(rows: DataFrame, path: str, run: str) -> None:
-    """Add one run's (model_name, statistics, anomalies) rows, stamped now. A repeated run replaces its own rows."""
-    store = ArtifactStore(rows.sparkSession, path, _SCHEMA, ["run"])
-    store.save(rows.withColumn("timestamp", F.current_timestamp()), run=run)
+def _table(spark: SparkSession, folder: str) -> KeyedTable:
+    return KeyedTable(spark, f"{folder}/serving_statistics", _SCHEMA, ["model_name", "timestamp", "statistics"])
 
 
-def read_statistics(spark: SparkSession, path: str) -> DataFrame:
+def append_statistics(rows: DataFrame, folder: str, batch: int | None = None) -> None:
+    """Add (model_name, statistics, anomalies) rows, stamped now; a stream's ``batch`` is added only once."""
+    _table(rows.sparkSession, folder).upsert(rows.withColumn("timestamp", F.current_timestamp()), batch)
+
+
+def read_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all runs; none before the first."""
-    return ArtifactStore(spark, path, _SCHEMA, ["run"]).load().drop("run")
+    return _table(spark, folder).read()
 
 
-def newest_statistics(spark: SparkSession, path: str) -> DataFrame:
+def newest_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's newest row; none before the first run."""
     newest = F.max(F.struct("timestamp", "statistics", "anomalies")).alias("newest")
-    return read_statistics(spark, path).groupBy("model_name").agg(newest).select("model_name", "newest.*")
+    return read_statistics(spark, folder).groupBy("model_name").agg(newest).select("model_name", "newest.*")

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from posixpath import normpath
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +15,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``; only a local session may leave that unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured and not (current and normpath(urlsplit(configured).path) in current):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="trackflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackflow-"))
     return context.getCheckpointDir()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trackflow.operators.alerts import (
     DRIFT_LIMITS,
     LONGEST_GAP_SECONDS,
+    SUSTAINED_BREACH,
     SUSTAINED_SECONDS,
     readings,
     sustained_breaches,
@@ -22,10 +23,7 @@ SERIES = ["model_name", "metric"]
 
 WINDOWS = "model_name string, metric string, window_start timestamp, points bigint, mean_value double, delta double"
 GAUGES = "model_name string, metric string, replica_name string, ts timestamp, value double"
-DRIFT_ALERTS = (
-    "model_name string, metric string, started_at timestamp, fired_at timestamp, ended_at timestamp,"
-    " readings bigint, peak double"
-)
+DRIFT_ALERTS = f"model_name string, metric string, {SUSTAINED_BREACH}"
 
 
 def run_window_stream(

@@ -7,6 +7,7 @@ from trackflow.functions.numeric import finite_or_null
 from trackflow.functions.sampling import is_drawn
 from trackflow.functions.time import HOUR
 from trackflow.operators.alerts import LATENCY_LIMIT_MS, latency_alerts
+from trackflow.operators.copies import drop_copies
 from trackflow.operators.gauges import latency_histogram, minute_latencies, per_window
 from trackflow.operators.requests import SCHEMA_VERSION, VIOLATIONS, violates_schema, with_findings
 from trackflow.plans import JobResult, finished
@@ -30,7 +31,7 @@ LATENCY_ALERTS = "model_name string, started_at timestamp, ended_at timestamp, r
 
 def first_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
     """Some columns of each streamed request, once. The time is in the key so that a watermark can retire it."""
-    return requests.select("request_id", "model_name", "ts", *columns).dropDuplicates(["request_id", "ts"])
+    return drop_copies(requests.select("request_id", "model_name", "ts", *columns), ["request_id", "ts"])
 
 
 def run_request_sampling(
@@ -76,8 +77,10 @@ def run_request_validation(
     def store(changed: DataFrame, batch: int) -> None:
         changed = materialize(changed)
         figures = F.struct("hour_start", "requests", "malformed", "violating", "mean_latency_ms")
-        documents = {"statistics": F.to_json(figures, {"timeZone": "UTC"}), "anomalies": F.to_json(F.struct(*VIOLATIONS))}
-        append_statistics(changed.withColumns(documents), f"{output_folder}/serving_statistics.parquet", f"batch-{batch}")
+        documented = changed.withColumns(
+            {"statistics": F.to_json(figures, {"timeZone": "UTC"}), "anomalies": F.to_json(F.struct(*VIOLATIONS))}
+        )
+        append_statistics(documented, output_folder, batch)
         table.upsert(changed, batch)
 
     run_stream(hours, store, output_folder, options)

@@ -5,11 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trackflow.functions.time import DAY, plus_seconds, slot_number
 from trackflow.operators.lookup import Lookup
+from trackflow.sources.datasets import write_dataset
+from trackflow.sources.filesystem import matching_paths
 from trackflow.sources.keyed_table import KeyedTable
-from trackflow.sources.workspace import materialize
+from trackflow.sources.workspace import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -19,7 +22,10 @@ class RevisedTable:
     A late row can start, split or join alerts that were already stored, so no bounded state can describe a series.
     Instead the rows are kept in a history that is filed by day. Each batch recomputes the series it touches from
     ``reach`` seconds before its earliest ``ts``, or from where a stored result ``begins`` if that result's
-    influence only ``ends`` after that. The cost of a batch follows how late its rows are, not the age of the stream.
+    influence only ``ends`` after that. The history that a batch reads thus depends on how late its rows are, not on
+    the age of the stream. So do the stored results it reads, if none lasts more than ``longest`` seconds.
+
+    A batch that is run again adds its rows to the history again, so repeated rows must not matter to ``compute``.
     """
 
     results: KeyedTable
@@ -29,34 +35,36 @@ class RevisedTable:
     begins: str
     ends: Column
     reach: int = 0
+    longest: int | None = None
 
     def absorb(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
         """Take in a batch, and return the recomputed results and the stored ones they replace."""
-        history = self._extend_history(rows, batch)
+        rows, count = materialize_counted(rows)
+        filed = rows.withColumn("day", slot_number("ts", DAY)).hint("rebalance", "day")
+        write_dataset(filed, self.history_path, "append", partition_by=["day"])
         replaced = None
-        if not self.results.is_new(before=batch):
-            stored = self.results.read(before=batch)
-            restarts = self._restarts(history.where(F.col("batch") == batch), stored)
-            recent = history.where(F.col("day") >= F.lit(restarts.totals["first_day"]))
-            history = restarts.attach(recent, "inner").where(F.col("ts") >= F.col("restart"))
-            replaced = restarts.attach(stored, "inner").where(F.col(self.begins) >= F.col("restart"))
-        recomputed = materialize(self.compute(history.select(*rows.columns)))
+        if count and not self.results.is_new(before=batch):
+            restarts, replaced = self._reopen(rows, self.results.read(before=batch))
+            recent = restarts.attach(self._history(rows.schema, restarts.totals["first_day"]), "inner")
+            rows = recent.where(F.col("ts") >= F.col("restart")).select(*rows.columns)
+        recomputed = materialize(self.compute(rows))
         self.results.upsert(recomputed, batch, replacing=replaced)
         return recomputed, replaced
 
-    def _extend_history(self, rows: DataFrame, batch: int) -> DataFrame:
-        """File the batch, replacing an earlier attempt at it, and return the whole history."""
-        filed = rows.withColumns({"day": slot_number("ts", DAY), "batch": F.lit(batch).cast("long")})
-        writer = filed.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.history_path, mode="overwrite", partitionBy=["day", "batch"])
-        columns = ", ".join(f"{name} {data_type}" for name, data_type in filed.dtypes)
-        return self.results.spark.read.schema(columns).parquet(self.history_path)
-
-    def _restarts(self, arrived: DataFrame, stored: DataFrame) -> Lookup:
-        """The instant from which each touched series must be recomputed."""
+    def _reopen(self, arrived: DataFrame, stored: DataFrame) -> tuple[Lookup, DataFrame]:
+        """The ``restart`` from which each touched series must be recomputed, and its stored results from then on."""
+        restart = F.col("restart")
         earliest = arrived.groupBy(*self.series).agg(plus_seconds(F.min("ts"), -self.reach).alias("restart"))
-        touched = Lookup(earliest, self.series)
-        reopened = touched.attach(stored, "inner").where(self.ends >= F.col("restart"))
-        restarts = touched.table.union(reopened.select(*self.series, self.begins))
-        per_series = restarts.groupBy(*self.series).agg(F.min("restart").alias("restart"))
-        return Lookup(per_series, self.series, first_day=F.min(slot_number("restart", DAY)))
+        touched = Lookup(earliest, self.series, first_second=F.min(F.unix_seconds(restart)))
+        if self.longest is not None:
+            horizon = F.timestamp_seconds(F.lit(touched.totals["first_second"] - self.longest))
+            stored = stored.where(F.col(self.begins) >= horizon)
+        reopened = touched.attach(stored, "inner").where(self.ends >= restart).select(*self.series, self.begins)
+        per_series = touched.table.union(reopened).groupBy(*self.series).agg(F.min(restart).alias("restart"))
+        restarts = Lookup(per_series, self.series, first_day=F.min(slot_number(restart, DAY)))
+        return restarts, restarts.attach(stored, "inner").where(F.col(self.begins) >= restart)
+
+    def _history(self, schema: StructType, first_day: int) -> DataFrame:
+        spark = self.results.spark
+        days = matching_paths(spark, f"{self.history_path}/day=*")
+        return spark.read.schema(schema).parquet(*(day for day in days if int(day.rpartition("=")[2]) >= first_day))

@@ -12,7 +12,7 @@ from trackflow.sources.workspace import run_folder
 from trackflow.streaming.revisions import RevisedTable
 from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, run_stream
 
-TRIGGER_KEY = ["model_name", "event_id"]
+TRIGGER_KEY = ["model_name", "event_id", "ts"]
 BUILD_REQUESTS = "event_id bigint, model_name string, ts timestamp"
 DECISIONS = f"{BUILD_REQUESTS}, accepted boolean, blocked_by bigint"
 
@@ -26,6 +26,7 @@ def cooldown_decisions(spark: SparkSession, folder: str, seconds: int) -> Revise
         compute=lambda triggers: apply_cooldown(triggers.distinct(), seconds),
         begins="ts",
         ends=F.when(F.col("accepted"), plus_seconds("ts", seconds)),
+        longest=seconds,
     )
 
 
@@ -49,7 +50,7 @@ def run_trigger_stream(
         builds.upsert(decided.where("accepted"), batch, replacing=overturned and overturned.where("accepted"))
 
     events = follow(spark, events_path, "run_events", options)
-    run_stream(events.where(F.col("kind") == "trigger").select(*TRIGGER_KEY, "ts"), store, output_folder, options)
+    run_stream(events.where(F.col("kind") == "trigger").select(*TRIGGER_KEY), store, output_folder, options)
     return finished("trigger stream", decisions.results.read())
 
 
