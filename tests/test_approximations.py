@@ -12,6 +12,8 @@ from trackflow.operators.splitting import exact_split
 from trackflow.plans import cleaning, cleaning_sql, features, monitoring, releases, training_data
 from trackflow.streaming.requests import stream_sampled_request_log
 
+NUMERIC_TRACKS = "track_id bigint, playcount double, tags string, similar_tracks string"
+
 
 @pytest.fixture
 def data_dir():
@@ -37,7 +39,7 @@ def test_nearest_donors_equal_those_of_a_dense_standardized_matrix(spark):
     held = random.random((400, 9)) < np.linspace(0.03, 0.7, 9)
     values = [None if random.random() < 0.2 else float(n) for n in range(400)]
     rows = [(n, values[n], ",".join(["everywhere", *map(str, np.flatnonzero(held[n]))]), None) for n in range(400)]
-    tracks = frame(spark, rows, "track_id bigint, playcount double, tags string, similar_tracks string")
+    tracks = frame(spark, rows, NUMERIC_TRACKS)
     scaled, donors = held / held.std(axis=0), np.flatnonzero([value is not None for value in values])
     found = rows_of(nearest_donors(tracks, "playcount"))
     assert len(found) == 400 - len(donors)
@@ -47,7 +49,7 @@ def test_nearest_donors_equal_those_of_a_dense_standardized_matrix(spark):
 
 
 def test_without_donors_nothing_is_imputed(spark):
-    tracks = frame(spark, [(1, None, "a"), (2,)], "track_id bigint, playcount double, tags string, similar_tracks string")
+    tracks = frame(spark, [(1, None, "a"), (2,)], NUMERIC_TRACKS)
     assert tuples_of(nearest_donors(tracks, "playcount")) == [(1, [], None, None), (2, [], None, None)]
 
 

@@ -77,8 +77,8 @@ def test_a_refresh_keeps_other_columns_and_can_be_repeated(spark, tmp_path):
 
 
 def test_empty_lists_are_filled_from_the_artist_or_the_catalogue(spark):
-    artists_and_tags = [("Ann", "f, e, d, c"), ("Ann", "f, e, b, a"), ("Ann", ","), ("Bo", ""), ("Bo", None), (None, "")]
-    raw = [(n, f"t{n}", artist, str(n) if n else "n/a", tags) for n, (artist, tags) in enumerate(artists_and_tags)]
+    tagged = [("Ann", "f, e, d, c"), ("Ann", "f, e, b, a"), ("Ann", ","), ("Bo", ""), ("Bo", None), (None, "")]
+    raw = [(n, f"t{n}", artist, str(n) if n else "n/a", tags) for n, (artist, tags) in enumerate(tagged)]
     cleaned = clean_catalogue(frame(spark, raw, TRACK_INPUTS))
     assert tuples_of(cleaned, "track_id", "playcount", "tags") == [
         (0, 3.0, "c, d, e, f"),
@@ -222,7 +222,8 @@ def test_validation_reads_csv_keeps_its_schema_and_files_statistics_by_date(spar
 def test_anomalies_count_the_rows_they_affect(spark, tmp_path):
     add_rows(tmp_path, "raw_tracks", [(n, "A", "Ann", None, "1") for n in range(3)])
     add_rows(tmp_path, "serving_tracks", [(1, "A", None, "x"), (2, "B", None, "2.5")])
-    assert tuples_of(validation.catalogue_anomalies(spark, str(tmp_path)), "data_type", "feature", "anomaly", "rows") == [
+    anomalies = validation.catalogue_anomalies(spark, str(tmp_path))
+    assert tuples_of(anomalies, "data_type", "feature", "anomaly", "rows") == [
         ("serving", "album", "missing_column", None),
         ("serving", "artist", "low_presence", 2),
         ("serving", "listeners", "new_column", 2),

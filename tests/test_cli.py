@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 import pytest
 
+from tests.helpers import table_rows, tokens_of
 from trackflow import cli
 from trackflow.sources.tables import table_path
 
@@ -31,7 +32,8 @@ def test_options_take_the_types_of_their_parameters():
 def test_a_job_prints_its_figures(awkward_dir, tmp_path, capsys):
     paths = ["--input-path", table_path(awkward_dir, "raw_tracks"), "--output-path", f"{tmp_path}/terms.csv"]
     cli.main(["run-vocabulary-fit", *paths, "--columns", "artist", "--save-result", f"{tmp_path}/copy.json"])
-    assert json.loads(capsys.readouterr().out) == {"artist": 6}
+    terms = {term for track in table_rows(awkward_dir, "raw_tracks") for term in tokens_of(track["artist"])}
+    assert json.loads(capsys.readouterr().out) == {"artist": len(terms)}
     assert (tmp_path / "terms.csv/_SUCCESS").exists() and (tmp_path / "copy.json/_SUCCESS").exists()
 
 

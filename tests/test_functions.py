@@ -87,7 +87,8 @@ def test_only_one_whole_standard_object_is_well_formed(spark):
 def test_members_are_typed_and_the_last_of_a_name_counts(spark):
     kinds = F.transform_values(json_text.members("x"), lambda _, value: json_text.value_kind(value))
     cases = [
-        ('{"a":1,"b":"2","c":null,"d":[],"e":1.5e3}', [("a", "NUMBER"), ("b", "STRING"), ("d", "OTHER"), ("e", "NUMBER")]),
+        ('{"a":1,"b":"2","c":null}', [("a", "NUMBER"), ("b", "STRING")]),
+        ('{"d":[],"e":1.5e3}', [("d", "OTHER"), ("e", "NUMBER")]),
         ('{"a":1,"a":"x"}', [("a", "STRING")]),
         ('{"a":1,"a":null}', []),
         ("[1]", None),

@@ -58,7 +58,9 @@ def test_running_sums_carry_over_blocks_and_null_groups(spark, either_size):
     groups = {"hot": range(1, 200), None: range(5, 40), "single": [7]}
     rows = frame(spark, [(group, n) for group, values in groups.items() for n in values], "group string, n bigint")
     expected = {
-        (group, n, so_far, sum(values)) for group, values in groups.items() for n, so_far in zip(values, accumulate(values))
+        (group, n, so_far, sum(values))
+        for group, values in groups.items()
+        for n, so_far in zip(values, accumulate(values))
     }
     assert set(tuples_of(running_sums(rows, ["group"], ["n"], ["n"]))) == expected
 

@@ -15,7 +15,8 @@ from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.request_log import append_to_log, read_requests
 from trackflow.sources.workspace import materialize, run_folder, shared_folder
 
-TEXTS = [None, "", " ", " a ", "a,b", 'q"x', '""', "back\\", 'b\\"s', "l\nb", "c\r\nd", "e\rf", "NA", "null", "\\N", "#x", "é🎵"]
+TEXTS = [None, "", " ", " a ", "a,b", 'q"x', '""', "back\\", 'b\\"s', "l\nb", "c\r\nd", "e\rf"]
+TEXTS += ["NA", "null", "\\N", "#x", "é🎵"]
 
 
 @pytest.mark.parametrize("suffix", ["csv", "json", "parquet"])

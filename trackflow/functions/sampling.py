@@ -25,5 +25,6 @@ def subset_of(
 ) -> Column:
     """'test', 'validation' or 'train'; a track keeps its subset when the catalogue grows."""
     key = shuffle_key(identifier, seed)
-    test_end, validation_end = (f"{int(share * 0xFFFFFFFF):08x}" for share in (test_share, test_share + validation_share))
+    held_out = test_share, test_share + validation_share
+    test_end, validation_end = (f"{int(share * 0xFFFFFFFF):08x}" for share in held_out)
     return F.when(key < test_end, TEST).when(key < validation_end, VALIDATION).otherwise(TRAIN)

@@ -152,7 +152,8 @@ def _outline(vectors: np.ndarray, batch: pa.RecordBatch, axes: np.ndarray, pilot
 def _merge_outlines(left: dict[str, np.ndarray], right: dict[str, np.ndarray], pilots: int) -> dict[str, np.ndarray]:
     contenders = (np.concatenate([left[name], right[name]]) for name in ("pilots", "pilot_ids", "pilot_cells"))
     merges = {"lows": np.minimum, "highs": np.maximum, "first_ids": np.minimum, "sizes": np.add}
-    return {name: merge(left[name], right[name]) for name, merge in merges.items()} | _choose_pilots(*contenders, pilots)
+    extents = {name: merge(left[name], right[name]) for name, merge in merges.items()}
+    return extents | _choose_pilots(*contenders, pilots)
 
 
 def _choose_pilots(extended: np.ndarray, ids: np.ndarray, cells: np.ndarray, per_cell: int) -> dict[str, np.ndarray]:

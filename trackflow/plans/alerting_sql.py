@@ -5,7 +5,9 @@ from trackflow.plans.common_sql import POINTS, aligned_windows, sustained_breach
 ACCURACY_ALERTS = f"""
 WITH {POINTS},
 accuracy AS (SELECT * FROM points WHERE metric = 'accuracy'),
-windows AS (SELECT model_name, time_bucket(INTERVAL 5 MINUTE, ts) AS start, round(avg(value), 9) AS mean FROM accuracy GROUP BY ALL),
+windows AS (
+    SELECT model_name, time_bucket(INTERVAL 5 MINUTE, ts) AS start, round(avg(value), 9) AS mean
+    FROM accuracy GROUP BY ALL),
 low AS (
     SELECT *, epoch(start) / 300 - row_number() OVER (PARTITION BY model_name ORDER BY start) AS run
     FROM windows WHERE mean < 0.85),
@@ -16,7 +18,8 @@ FROM low GROUP BY model_name, run
 UNION ALL
 SELECT today.model_name, 'daily_drop', today.utc_day::TIMESTAMP, (today.utc_day + 1)::TIMESTAMP,
        round(yesterday.mean - today.mean, 9) AS fall
-FROM days AS today JOIN days AS yesterday ON yesterday.model_name = today.model_name AND yesterday.utc_day = today.utc_day - 1
+FROM days AS today JOIN days AS yesterday
+  ON yesterday.model_name = today.model_name AND yesterday.utc_day = today.utc_day - 1
 WHERE fall > 0.05"""
 
 RESOURCE_ALERTS = sustained_breaches(
@@ -32,7 +35,8 @@ days AS (
            last(value ORDER BY ts, value) FILTER (metric = 'prediction_drift') AS prediction_drift
     FROM points WHERE metric IN ('accuracy', 'data_drift', 'prediction_drift') GROUP BY ALL),
 yesterdays AS (SELECT model_name, utc_day + 1 AS utc_day, accuracy AS accuracy_before FROM days)
-SELECT model_name, utc_day, accuracy, round(accuracy_before - accuracy, 9) AS accuracy_drop, data_drift, prediction_drift,
+SELECT model_name, utc_day, accuracy, round(accuracy_before - accuracy, 9) AS accuracy_drop, data_drift,
+       prediction_drift,
        list_where(['accuracy_drop', 'data_drift', 'prediction_drift'],
                   [accuracy_drop > 0.05 IS TRUE, data_drift > 0.1 IS TRUE, prediction_drift > 0.1 IS TRUE]) AS reasons,
        len(reasons) > 0 AS retrain

@@ -4,7 +4,8 @@ from trackflow.plans.common_sql import TRACKS
 
 _ARTIST_RANKING = """
 artist_ranking AS (
-    SELECT artist, list_name, row_number() OVER (PARTITION BY artist, list_name ORDER BY count(*) DESC, entry)::INT AS place,
+    SELECT artist, list_name,
+           row_number() OVER (PARTITION BY artist, list_name ORDER BY count(*) DESC, entry)::INT AS place,
            entry, count(*) AS tracks
     FROM held WHERE artist IS NOT NULL GROUP BY artist, list_name, entry)"""
 
@@ -21,7 +22,8 @@ def _filled(list_name: str, own: str) -> str:
 
 CLEANED = f"""{TRACKS}, {_ARTIST_RANKING},
 with_fallback AS (
-    SELECT *, CASE WHEN artist IS NULL OR track_id = min(track_id) OVER (PARTITION BY artist) THEN 5 ELSE 3 END AS fallback_size
+    SELECT *, CASE WHEN artist IS NULL OR track_id = min(track_id) OVER (PARTITION BY artist) THEN 5
+                   ELSE 3 END AS fallback_size
     FROM tracks),
 filled AS (
     SELECT track_id, name, artist, coalesce(plays, (SELECT quantile_cont(plays, 0.5) FROM tracks)) AS playcount,
@@ -38,8 +40,12 @@ ARTIST_TOP_ENTRIES = f"WITH {TRACKS}, {_ARTIST_RANKING} SELECT * FROM artist_ran
 
 DONOR_DISTANCES = f"""{TRACKS},
 shares AS (SELECT list_name, entry, tracks / (SELECT count(*) FROM tracks) AS p FROM entry_ranking),
-weighed AS (SELECT track_id, list_name, entry, 1 / (p * (1 - p)) AS weight FROM held JOIN shares USING (list_name, entry) WHERE p < 1),
-masses AS (SELECT track_id, plays, coalesce(sum(weight), 0) AS mass FROM tracks LEFT JOIN weighed USING (track_id) GROUP BY ALL),
+weighed AS (
+    SELECT track_id, list_name, entry, 1 / (p * (1 - p)) AS weight
+    FROM held JOIN shares USING (list_name, entry) WHERE p < 1),
+masses AS (
+    SELECT track_id, plays, coalesce(sum(weight), 0) AS mass
+    FROM tracks LEFT JOIN weighed USING (track_id) GROUP BY ALL),
 in_common AS (
     SELECT a.track_id, b.track_id AS donor_id, sum(a.weight) AS overlap
     FROM weighed AS a JOIN weighed AS b USING (list_name, entry)
@@ -52,14 +58,17 @@ distances AS (
 
 KNN_IMPUTE_PLAYCOUNT = f"""
 WITH {DONOR_DISTANCES},
-nearest AS (SELECT * FROM distances QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY round(distance, 4), donor_id) <= 10)
+nearest AS (
+    SELECT * FROM distances
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY round(distance, 4), donor_id) <= 10)
 SELECT track_id, coalesce(list(donor_id ORDER BY donor_id) FILTER (donor_id IS NOT NULL), []) AS donor_ids,
        avg(plays) AS playcount
 FROM nearest GROUP BY track_id"""
 
 MULTI_HOT_TAGS = f"""
 WITH {TRACKS},
-vocabulary AS (SELECT entry, row_number() OVER (ORDER BY entry) - 1 AS position FROM entry_ranking WHERE list_name = 'tags'),
+vocabulary AS (
+    SELECT entry, row_number() OVER (ORDER BY entry) - 1 AS position FROM entry_ranking WHERE list_name = 'tags'),
 encoded AS (
     SELECT track_id, list(position ORDER BY position) AS indices FROM held JOIN vocabulary USING (entry)
     WHERE list_name = 'tags' GROUP BY track_id)

@@ -48,7 +48,8 @@ def utc(ts: str) -> str:
 
 def ten_bins(value: str, low: str, high: str) -> str:
     """Which of ten equal parts of a range holds a value."""
-    return f"CASE WHEN {high} > {low} THEN least(9, greatest(0, floor(10 * ({value} - {low}) / ({high} - {low}))))::INT ELSE 0 END"
+    position = f"floor(10 * ({value} - {low}) / ({high} - {low}))"
+    return f"CASE WHEN {high} > {low} THEN least(9, greatest(0, {position}))::INT ELSE 0 END"
 
 
 def divergence(p: str, q: str) -> str:
@@ -112,7 +113,8 @@ findings AS (
 
 POINTS = f"""
 points AS (
-    SELECT DISTINCT model_name, metric, replica_name, {utc("ts")} AS ts, value FROM metric_points WHERE isfinite(value))"""
+    SELECT DISTINCT model_name, metric, replica_name, {utc("ts")} AS ts, value
+    FROM metric_points WHERE isfinite(value))"""
 
 
 def aligned_windows(interval: str) -> str:
@@ -130,7 +132,8 @@ def sustained_breaches(series: str, breach: str) -> str:
 WITH {POINTS},
 readings AS (SELECT *, {breach} AS breach FROM (SELECT {series}, ts, max(value) AS value FROM points GROUP BY ALL)),
 marked AS (
-    SELECT *, coalesce(lag(breach) OVER in_order AND ts - lag(ts) OVER in_order <= INTERVAL 300 SECOND, false) AS goes_on
+    SELECT *, coalesce(lag(breach) OVER in_order AND ts - lag(ts) OVER in_order <= INTERVAL 300 SECOND, false)
+               AS goes_on
     FROM readings WINDOW in_order AS (PARTITION BY {series} ORDER BY ts)),
 numbered AS (SELECT *, count(*) FILTER (NOT goes_on) OVER (PARTITION BY {series} ORDER BY ts) AS run FROM marked),
 runs AS (SELECT *, min(ts) OVER (PARTITION BY {series}, run) AS started_at FROM numbered WHERE breach)

@@ -23,10 +23,13 @@ confusion AS (
     SELECT model_name, label, count(*) FILTER (predicted AND relevant) AS tp,
            count(*) FILTER (predicted AND NOT relevant) AS fp, count(*) FILTER (NOT predicted AND relevant) AS fn,
            count(*) FILTER (NOT predicted AND NOT relevant) AS tn,
-           coalesce(tp / nullif(tp + fp, 0), 0) AS label_precision, coalesce(tp / nullif(tp + fn, 0), 0) AS label_recall,
+           coalesce(tp / nullif(tp + fp, 0), 0) AS label_precision,
+           coalesce(tp / nullif(tp + fn, 0), 0) AS label_recall,
            coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS label_f1
     FROM cells GROUP BY model_name, label),
-losses AS (SELECT model_name, avg(loss) AS test_loss, avg((predicted = relevant)::INT) AS test_accuracy FROM cells GROUP BY ALL)"""
+losses AS (
+    SELECT model_name, avg(loss) AS test_loss, avg((predicted = relevant)::INT) AS test_accuracy
+    FROM cells GROUP BY ALL)"""
 
 
 def _weighted(figure: str) -> str:
@@ -37,9 +40,12 @@ EVALUATE_MODELS = f"""
 WITH {_CELLS},
 weighted AS (
     SELECT model_name, {_weighted("precision")}, {_weighted("recall")}, {_weighted("f1")} FROM confusion GROUP BY ALL),
-quality AS (SELECT model_name, coalesce(avg(average_precision), 0) AS test_map, avg(ndcg) AS test_ndcg FROM rankings GROUP BY ALL),
+quality AS (
+    SELECT model_name, coalesce(avg(average_precision), 0) AS test_map, avg(ndcg) AS test_ndcg
+    FROM rankings GROUP BY ALL),
 popularity AS (
-    SELECT model_name, label, (tp + fn) / sum(tp + fn) OVER (PARTITION BY model_name) AS p FROM confusion WHERE tp + fn > 0),
+    SELECT model_name, label, (tp + fn) / sum(tp + fn) OVER (PARTITION BY model_name) AS p
+    FROM confusion WHERE tp + fn > 0),
 lists AS (SELECT * FROM cells LEFT JOIN popularity USING (model_name, label) WHERE place <= 10),
 diversity AS (SELECT model_name, count(DISTINCT label) / count(*) AS test_diversity FROM lists GROUP BY ALL),
 novelty AS (
@@ -50,7 +56,9 @@ JOIN diversity USING (model_name) JOIN novelty USING (model_name)"""
 
 MERGE_MODEL_METRICS = f"""
 WITH {_CELLS}, {POINTS},
-saved AS (SELECT model_name, metric, last(value ORDER BY ts, value) AS value FROM points WHERE replica_name IS NULL GROUP BY ALL),
+saved AS (
+    SELECT model_name, metric, last(value ORDER BY ts, value) AS value
+    FROM points WHERE replica_name IS NULL GROUP BY ALL),
 fresh AS (SELECT * FROM losses UNPIVOT (value FOR metric IN (test_loss, test_accuracy)))
 SELECT model_name, metric, coalesce(fresh.value, saved.value) AS value,
        CASE WHEN fresh.value IS NULL THEN 'saved' WHEN saved.value IS NULL THEN 'added' ELSE 'replaced' END AS origin
@@ -73,7 +81,8 @@ FROM judged WHERE truths > 0 GROUP BY model_name"""
 SCORE_FIT = f"""
 WITH {_CELLS},
 cosines AS (
-    SELECT model_name, track_id, coalesce(sum(y * score) / nullif(sqrt(sum(y)) * sqrt(sum(score * score)), 0), 0) AS cosine
+    SELECT model_name, track_id,
+           coalesce(sum(y * score) / nullif(sqrt(sum(y)) * sqrt(sum(score * score)), 0), 0) AS cosine
     FROM cells GROUP BY ALL),
 by_track AS (SELECT model_name, count(*) AS tracks, avg(cosine) AS mean_cosine FROM cosines GROUP BY ALL)
 SELECT model_name, count(*) AS cells, tracks, mean_cosine, avg((score - y) ** 2) AS mse, avg(abs(score - y)) AS mae
@@ -81,7 +90,8 @@ FROM cells JOIN by_track USING (model_name) GROUP BY ALL"""
 
 _SERVED = """
 served AS (
-    SELECT request_id, generate_subscripts(response.similar_tracks, 1) AS place, unnest(response.similar_tracks).name AS title
+    SELECT request_id, generate_subscripts(response.similar_tracks, 1) AS place,
+           unnest(response.similar_tracks).name AS title
     FROM requests)"""
 
 SERVED_QUALITY_BY_VERSION = f"""
@@ -105,7 +115,8 @@ FROM per_request GROUP BY ALL"""
 
 SERVED_DIVERSITY_NOVELTY = f"""
 WITH {TRACKS}, {REQUESTS}, {_SERVED},
-popularity AS (SELECT entry AS title, tracks / sum(tracks) OVER () AS p FROM entry_ranking WHERE list_name = 'similar_tracks'),
+popularity AS (
+    SELECT entry AS title, tracks / sum(tracks) OVER () AS p FROM entry_ranking WHERE list_name = 'similar_tracks'),
 places AS (
     SELECT model_name, utc_day, request_id, title, -log2(coalesce(p, 0.01)) AS bits
     FROM served JOIN requests USING (request_id) LEFT JOIN popularity USING (title) WHERE title IS NOT NULL),

@@ -5,7 +5,8 @@ from trackflow.plans.common_sql import CORRELATIONS, TRACKS, parsed_tracks, piec
 
 
 def _category(count: str, low: int, medium: int) -> str:
-    return f"CASE WHEN {count} = 0 THEN 'missing' WHEN {count} <= {low} THEN 'low' WHEN {count} <= {medium} THEN 'medium' ELSE 'high' END"
+    return f"""CASE WHEN {count} = 0 THEN 'missing' WHEN {count} <= {low} THEN 'low'
+                    WHEN {count} <= {medium} THEN 'medium' ELSE 'high' END"""
 
 
 _LISTED = f"""{CLEANED},
@@ -21,14 +22,16 @@ def _learned(rows: str, row_id: str) -> str:
     return f"""
 artists AS (SELECT artist, sum(log_plays) AS total, count(*) AS n, count(name) AS named FROM training GROUP BY artist),
 tag_levels AS (
-    SELECT tag, avg(log_plays) AS level, count(*) AS n FROM (SELECT unnest(tag_list) AS tag, log_plays FROM training) GROUP BY tag),
+    SELECT tag, avg(log_plays) AS level, count(*) AS n
+    FROM (SELECT unnest(tag_list) AS tag, log_plays FROM training) GROUP BY tag),
 title_levels AS (SELECT name AS title, arg_max(log_plays, track_id) AS level FROM training GROUP BY name),
 tag_means AS (
     SELECT {row_id}, avg(level) AS tag_mean
     FROM (SELECT {row_id}, unnest(tag_list) AS tag FROM {rows}) JOIN tag_levels USING (tag) GROUP BY ALL),
 title_means AS (
     SELECT {row_id}, avg(coalesce(level, 0)) AS title_mean
-    FROM (SELECT {row_id}, unnest(similar_list) AS title FROM {rows}) LEFT JOIN title_levels USING (title) GROUP BY ALL)"""
+    FROM (SELECT {row_id}, unnest(similar_list) AS title FROM {rows}) LEFT JOIN title_levels USING (title)
+    GROUP BY ALL)"""
 
 
 ENGINEER_FEATURES = f"""
@@ -93,7 +96,8 @@ FROM tracks LEFT JOIN flags ON contains(tags, entry) GROUP BY track_id"""
 
 TAG_POPULARITY = f"""
 WITH {TRACKS}
-SELECT tag, count(*) AS tracks, avg(log_plays) AS popularity, avg(log_plays) FILTER (tag = first_tag) AS first_tag_popularity
+SELECT tag, count(*) AS tracks, avg(log_plays) AS popularity,
+       avg(log_plays) FILTER (tag = first_tag) AS first_tag_popularity
 FROM (SELECT unnest(tag_list) AS tag, {pieces("tags")}[1] AS first_tag, log_plays FROM tracks WHERE plays >= 0)
 GROUP BY tag"""
 
@@ -117,9 +121,11 @@ moments AS (
     SELECT feature_index, feature, avg(x) AS mean, CASE WHEN min(x) < max(x) THEN stddev_pop(x) ELSE 1 END AS deviation
     FROM training_values GROUP BY ALL),
 categories AS (SELECT list_sort(list(DISTINCT {_category("len(tag_list)", 10, 50)})) AS seen FROM tracks),
-serving_values AS (SELECT serving_id, unnest([0, 1]) AS feature_index, unnest([log_plays, len(tag_list)]) AS x FROM serving),
+serving_values AS (
+    SELECT serving_id, unnest([0, 1]) AS feature_index, unnest([log_plays, len(tag_list)]) AS x FROM serving),
 serving_categories AS (
-    SELECT serving_id, {_category("len(tag_list)", 10, 50)} AS own, unnest(seen) AS category, generate_subscripts(seen, 1) AS nth
+    SELECT serving_id, {_category("len(tag_list)", 10, 50)} AS own, unnest(seen) AS category,
+           generate_subscripts(seen, 1) AS nth
     FROM (SELECT *, (SELECT seen FROM categories) AS seen FROM serving))
 SELECT serving_id, feature_index, feature, coalesce((x - mean) / deviation, 0) AS value
 FROM serving_values JOIN moments USING (feature_index)

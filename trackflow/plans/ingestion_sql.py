@@ -7,7 +7,8 @@ _PROBLEM = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <
 
 _CHART = f"""
 fetches AS (
-    SELECT *, {_PROBLEM} AS problem, CASE WHEN problem IS NULL THEN ({json_object("body")}) -> '$.tracks.track' END AS list
+    SELECT *, {_PROBLEM} AS problem,
+           CASE WHEN problem IS NULL THEN ({json_object("body")}) -> '$.tracks.track' END AS list
     FROM chart_pages),
 usable_pages AS (SELECT *, list -> '$[*]' AS items FROM fetches WHERE json_type(list) = 'ARRAY'),
 all_elements AS (
@@ -43,7 +44,8 @@ stored AS (
     QUALIFY row_number() OVER (PARTITION BY name, artist ORDER BY track_id DESC) = 1),
 fresh AS (
     SELECT * FROM elements
-    QUALIFY row_number() OVER (PARTITION BY name, artist ORDER BY fetched_at DESC, fetch_id DESC, page_position DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY name, artist
+                               ORDER BY fetched_at DESC, fetch_id DESC, page_position DESC) = 1)
 SELECT name, artist, track_id, coalesce(fresh.album, stored.album) AS album,
        coalesce(fresh.playcount, stored.playcount) AS playcount,
        CASE WHEN track_id IS NULL THEN 'inserted'

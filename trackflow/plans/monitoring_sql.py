@@ -13,7 +13,8 @@ found AS (
     FROM findings JOIN checked USING (request_id) WHERE {period} GROUP BY ALL),
 anomalies AS (
     SELECT model_name, feature,
-           CASE WHEN finding IN ('low_presence', 'optional') AND requests = valid THEN 'missing_feature' ELSE finding END AS anomaly,
+           CASE WHEN finding IN ('low_presence', 'optional') AND requests = valid THEN 'missing_feature'
+                ELSE finding END AS anomaly,
            requests, requests / valid AS request_share, first_ts
     FROM found JOIN checked_totals USING (model_name) WHERE anomaly <> 'optional')"""
 
@@ -24,7 +25,8 @@ spans AS (SELECT DISTINCT model_name, {span} AS span FROM scores WHERE is_curren
 steps AS (
     SELECT model_name, span, count(*) FILTER (is_current) OVER so_far AS current_so_far,
            count(*) FILTER (NOT is_current) OVER so_far AS baseline_so_far,
-           count(*) FILTER (is_current) OVER whole AS day_scores, count(*) FILTER (NOT is_current) OVER whole AS baseline_scores
+           count(*) FILTER (is_current) OVER whole AS day_scores,
+           count(*) FILTER (NOT is_current) OVER whole AS baseline_scores
     FROM scores JOIN spans USING (model_name) WHERE NOT is_current OR {span} = span
     WINDOW whole AS (PARTITION BY model_name, span), so_far AS (PARTITION BY model_name, span ORDER BY score)),
 distances AS (
@@ -37,7 +39,8 @@ INFER_REQUEST_SCHEMAS = f"""
 WITH {REQUESTS}, {_TOTALS}
 SELECT model_name, feature, CASE WHEN count(DISTINCT kind) = 1 THEN min(kind) ELSE 'MIXED' END AS feature_type,
        count(*) / valid AS presence, count(*) = valid AS required,
-       CASE WHEN feature_type = 'STRING' AND count(DISTINCT text) <= 100 THEN list_sort(list(DISTINCT text)) END AS allowed_values
+       CASE WHEN feature_type = 'STRING' AND count(DISTINCT text) <= 100
+            THEN list_sort(list(DISTINCT text)) END AS allowed_values
 FROM members JOIN totals USING (model_name) GROUP BY model_name, feature, valid"""
 
 STORE_SERVING_STATISTICS = f"""
@@ -58,12 +61,14 @@ REQUEST_ANOMALIES = f"WITH {_anomalies('true')} SELECT * FROM anomalies"
 MONITOR_MODELS = f"""
 WITH {_anomalies("is_current")}, {_ks_distances("is_current")},
 data_drift AS (
-    SELECT model_name, count(*) FILTER (anomaly IN ('missing_feature', 'new_feature', 'wrong_type')) > 0 AS schema_drift,
+    SELECT model_name,
+           count(*) FILTER (anomaly IN ('missing_feature', 'new_feature', 'wrong_type')) > 0 AS schema_drift,
            (2 * count(DISTINCT feature))::INT AS data_drift_score
     FROM checked_totals LEFT JOIN anomalies USING (model_name) GROUP BY model_name),
 scored AS (
     SELECT model_name, schema_drift, data_drift_score,
-           CASE WHEN model_name IN (SELECT model_name FROM scores WHERE NOT is_current) THEN ks ELSE 0 END AS prediction_drift_score
+           CASE WHEN model_name IN (SELECT model_name FROM scores WHERE NOT is_current) THEN ks
+                ELSE 0 END AS prediction_drift_score
     FROM (SELECT DISTINCT model_name FROM requests) LEFT JOIN data_drift USING (model_name)
     LEFT JOIN distances USING (model_name))
 SELECT *, coalesce(data_drift_score > 0.1 OR round(prediction_drift_score, 9) > 0.1, false) AS retrain FROM scored"""
@@ -76,7 +81,8 @@ types AS (
            string_agg(DISTINCT kind, ',' ORDER BY kind) FILTER (is_current) AS current_types
     FROM members JOIN compared USING (model_name) GROUP BY ALL)
 SELECT model_name, feature,
-       CASE WHEN current_types IS NULL THEN 'missing' WHEN baseline_types IS NULL THEN 'new' ELSE 'type_changed' END AS difference,
+       CASE WHEN current_types IS NULL THEN 'missing' WHEN baseline_types IS NULL THEN 'new'
+            ELSE 'type_changed' END AS difference,
        baseline_types, current_types
 FROM types WHERE baseline_types IS DISTINCT FROM current_types"""
 
@@ -87,7 +93,8 @@ ranges AS (
     WHERE NOT is_current AND kind <> 'OTHER' GROUP BY ALL),
 days AS (SELECT DISTINCT model_name, feature, kind, utc_day AS compared_day FROM members WHERE is_current),
 counted AS (
-    SELECT model_name, compared_day, feature, kind, coalesce(text, ({ten_bins("number", "low", "high")})::VARCHAR) AS bucket,
+    SELECT model_name, compared_day, feature, kind,
+           coalesce(text, ({ten_bins("number", "low", "high")})::VARCHAR) AS bucket,
            count(*) FILTER (NOT is_current) AS a, count(*) FILTER (is_current) AS b
     FROM members JOIN ranges USING (model_name, feature, kind) JOIN days USING (model_name, feature, kind)
     WHERE NOT is_current OR utc_day = compared_day GROUP BY ALL),
@@ -111,7 +118,8 @@ PREDICTION_DRIFT_BUCKETS = f"""
 WITH {REQUESTS},
 ranges AS (SELECT model_name, is_current, min(score) AS low, max(score) AS high FROM scores GROUP BY ALL),
 placed AS (
-    SELECT *, CASE WHEN high > low THEN least(9, floor(round(10 * (score - low) / (high - low), 9))) ELSE 0 END AS bucket
+    SELECT *, CASE WHEN high > low THEN least(9, floor(round(10 * (score - low) / (high - low), 9)))
+                   ELSE 0 END AS bucket
     FROM scores JOIN ranges USING (model_name, is_current)),
 histograms AS (SELECT model_name, is_current, [{_BUCKET_COUNTS}] AS counts FROM placed GROUP BY model_name, is_current)
 SELECT model_name, a.counts AS baseline_counts, b.counts AS current_counts,
@@ -129,4 +137,5 @@ SELECT *, 'schema' AS artifact, 'missing_schema' AS metric FROM needed
 WHERE model_name NOT IN (SELECT model_name FROM stored_schemas WHERE schema_version = '1.0.0')
 UNION ALL SELECT *, 'baseline_statistics', 'missing_statistics' FROM needed
           WHERE model_name NOT IN (SELECT model_name FROM requests WHERE NOT is_current)
-UNION ALL SELECT *, 'serving_statistics', 'missing_statistics' FROM needed ANTI JOIN requests USING (model_name, utc_day)"""
+UNION ALL SELECT *, 'serving_statistics', 'missing_statistics'
+          FROM needed ANTI JOIN requests USING (model_name, utc_day)"""

@@ -66,7 +66,8 @@ FROM cells WHERE value IS NOT NULL AND column_name <> 'playcount' GROUP BY colum
 TOP_ARTISTS = f"""
 WITH {TRACKS},
 artists AS (
-    SELECT artist, count(*) AS tracks, avg(plays) AS mean_playcount FROM tracks WHERE artist IS NOT NULL GROUP BY artist),
+    SELECT artist, count(*) AS tracks, avg(plays) AS mean_playcount
+    FROM tracks WHERE artist IS NOT NULL GROUP BY artist),
 rankings AS (
     SELECT 'tracks' AS ranking, row_number() OVER (ORDER BY tracks DESC, artist)::INT AS place, *
     FROM artists QUALIFY place <= 10

@@ -8,7 +8,8 @@ periods AS (
     SELECT release_id, model_name, model_version, {utc("released_at")} AS released_at,
            lead({utc("released_at")}) OVER (PARTITION BY model_name ORDER BY released_at, release_id) AS ended_at,
            coalesce(list_sum(list_transform(traffic_split, lambda s: s.pct)), 0)::BIGINT AS declared_pct,
-           coalesce(list_sum(list_transform(traffic_split, lambda s: CASE WHEN s.model_version = model_version THEN s.pct END)), 0)::BIGINT
+           coalesce(list_sum(list_transform(traffic_split, lambda s: CASE WHEN s.model_version = model_version
+                                                                          THEN s.pct END)), 0)::BIGINT
                AS release_pct
     FROM model_releases WHERE traffic_split IS NOT NULL)
 SELECT p.*, count(request_id) AS requests, count(*) FILTER (r.model_version = p.model_version) AS release_requests,

@@ -9,13 +9,17 @@ recorded AS (
 REPLAY_EARLY_STOPPING = f"""
 WITH {_EPOCHS},
 judged AS (
-    SELECT *, isfinite(val_loss) AND val_loss < coalesce(min(val_loss) FILTER (isfinite(val_loss)) OVER earlier, 'inf') AS improves
-    FROM recorded WINDOW earlier AS (PARTITION BY trial_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+    SELECT *, isfinite(val_loss) AND val_loss < coalesce(min(val_loss) FILTER (isfinite(val_loss)) OVER earlier, 'inf')
+               AS improves
+    FROM recorded
+    WINDOW earlier AS (PARTITION BY trial_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 waiting AS (
-    SELECT *, epoch - coalesce(max(epoch) FILTER (improves) OVER (PARTITION BY trial_id ORDER BY epoch), 0) AS waited FROM judged),
+    SELECT *, epoch - coalesce(max(epoch) FILTER (improves) OVER (PARTITION BY trial_id ORDER BY epoch), 0) AS waited
+    FROM judged),
 stops AS (SELECT trial_id, min(epoch) AS stop_epoch FROM waiting WHERE waited = 10 GROUP BY ALL),
 best AS (
-    SELECT trial_id, max(epoch) AS best_epoch, min(val_loss) AS best_val_loss FROM judged LEFT JOIN stops USING (trial_id)
+    SELECT trial_id, max(epoch) AS best_epoch, min(val_loss) AS best_val_loss
+    FROM judged LEFT JOIN stops USING (trial_id)
     WHERE improves AND (stop_epoch IS NULL OR epoch <= stop_epoch) GROUP BY ALL)
 SELECT trial_id, coalesce(len(epochs), 0)::INT AS epochs_recorded, stop_epoch, best_epoch, best_val_loss,
        coalesce(len(epochs) - stop_epoch, 0)::INT AS epochs_saved

@@ -74,6 +74,7 @@ types AS (
            max(feature_type) FILTER (data_type = 'serving') AS current_type
     FROM inferred GROUP BY ALL)
 SELECT feature,
-       CASE WHEN current_type IS NULL THEN 'missing' WHEN baseline_type IS NULL THEN 'new' ELSE 'type_changed' END AS difference,
+       CASE WHEN current_type IS NULL THEN 'missing' WHEN baseline_type IS NULL THEN 'new'
+            ELSE 'type_changed' END AS difference,
        baseline_type, current_type
 FROM types WHERE baseline_type IS DISTINCT FROM current_type"""

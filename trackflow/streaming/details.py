@@ -8,7 +8,7 @@ from trackflow.plans import JobResult, finished
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import run_folder
-from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, follow_for_parsing, in_batches, start, wait_for
+from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
 TRACK_DETAILS = (
     "name string, artist string, tags array<string>, similar_tracks array<string>, responses bigint, failures bigint"
@@ -20,13 +20,12 @@ def run_detail_stream(
 ) -> JobResult:
     """Upsert each track's latest usable lists, and set unusable responses aside with the reason."""
     table = KeyedTable(spark, f"{output_folder}/track_details", TRACK_DETAILS, TRACK_KEY)
-    responses = follow_for_parsing(spark, responses_path, "detail_responses", options)
-    upserts = in_batches(latest_details(parse_detail_responses(responses)), table.upsert)
-    checked = follow(spark, responses_path, "detail_responses", options).withColumn("problem", response_problem())
-    set_aside = checked.where(F.isnotnull("problem")).writeStream.option("path", f"{output_folder}/unusable.parquet")
-    wait_for(
-        start(spark, upserts, f"{output_folder}/checkpoint", options),
-        start(spark, set_aside.format("parquet"), f"{output_folder}/checkpoint-unusable", options),
+    job = StreamJob(spark, output_folder, options)
+    details = latest_details(parse_detail_responses(job.follow(responses_path, "detail_responses", for_parsing=True)))
+    checked = job.follow(responses_path, "detail_responses").withColumn("problem", response_problem())
+    unusable = checked.where(F.isnotnull("problem")).writeStream.format("parquet")
+    job.run(
+        details=in_batches(details, table.upsert), unusable=unusable.option("path", f"{output_folder}/unusable.parquet")
     )
     return finished("detail stream", table.read())
 

@@ -17,7 +17,7 @@ from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import run_folder
 from trackflow.streaming.revisions import RevisedTable
-from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, run_stream
+from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
 SERIES = ["model_name", "metric"]
 
@@ -35,8 +35,9 @@ def run_window_stream(
 ) -> JobResult:
     """Keep a table of each model's metrics aligned to windows."""
     table = KeyedTable(spark, f"{output_folder}/windows", WINDOWS, [*SERIES, "window_start"])
-    points = follow(spark, points_path, "metric_points", options)
-    run_stream(aligned_windows(points, window_seconds), table.upsert, output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    points = job.follow(points_path, "metric_points")
+    job.run(windows=in_batches(aligned_windows(points, window_seconds), table.upsert))
     return finished("window stream", table.read())
 
 
@@ -45,8 +46,9 @@ def run_gauge_stream(
 ) -> JobResult:
     """Keep a table with the current value of every gauge."""
     table = KeyedTable(spark, f"{output_folder}/gauges", GAUGES, GAUGE)
-    points = follow(spark, points_path, "metric_points", options)
-    run_stream(latest_values(points), table.upsert, output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    points = job.follow(points_path, "metric_points")
+    job.run(gauges=in_batches(latest_values(points), table.upsert))
     return finished("gauge stream", table.read())
 
 
@@ -68,8 +70,9 @@ def run_drift_alert_stream(
         # A run that is too short to be stored yet began no earlier than this before the reading that extends it.
         reach=duration_seconds + LONGEST_GAP_SECONDS,
     )
-    points = follow(spark, points_path, "metric_points", options)
-    run_stream(points, lambda rows, batch: alerts.absorb(_drift_readings(rows), batch), output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    points = job.follow(points_path, "metric_points")
+    job.run(alerts=in_batches(points, lambda rows, batch: alerts.absorb(_drift_readings(rows), batch)))
     return finished("drift alert stream", alerts.results.read())
 
 

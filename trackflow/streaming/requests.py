@@ -19,7 +19,7 @@ from trackflow.sources.serving_statistics import append_statistics
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import materialize, run_folder
 from trackflow.streaming.revisions import RevisedTable
-from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, run_stream, start, wait_for
+from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
 SAMPLING_RATE = 0.1
 
@@ -43,10 +43,11 @@ def run_request_sampling(
 ) -> JobResult:
     """Write a share of the served requests, chosen by their ids, to a JSON log with one folder per model."""
     log_path = f"{output_folder}/requests.json"
-    sampled = follow(spark, requests_path, "request_logs", options).where(is_drawn("request_id", rate, "request log"))
+    job = StreamJob(spark, output_folder, options)
+    sampled = job.follow(requests_path, "request_logs").where(is_drawn("request_id", rate, "request log"))
     entries = log_entries(first_deliveries(sampled, "model_version", "request", "response", "latency_ms"))
     writer = entries.writeStream.format("json").options(path=log_path, **WRITE_OPTIONS["json"])
-    wait_for(start(spark, writer.partitionBy(FOLDER_COLUMN), f"{output_folder}/checkpoint", options))
+    job.run(log=writer.partitionBy(FOLDER_COLUMN))
     logged = read_requests(spark, log_path).select("request_id", "model_name", "request", "latency_ms", "ts")
     return finished("request sampling", logged)
 
@@ -61,7 +62,8 @@ def run_request_validation(
 ) -> JobResult:
     """Check arriving requests against their schemas, keep hourly figures, and append them to the serving statistics."""
     table = KeyedTable(spark, f"{output_folder}/hours", HOURLY_VALIDATION, ["model_name", "hour_start"])
-    requests = first_deliveries(follow(spark, requests_path, "request_logs", options), "request", "latency_ms")
+    job = StreamJob(spark, output_folder, options)
+    requests = first_deliveries(job.follow(requests_path, "request_logs"), "request", "latency_ms")
     hours = per_window(
         with_findings(requests, read_schemas(spark, schemas_path, schema_version)),
         ["model_name"],
@@ -83,7 +85,7 @@ def run_request_validation(
         append_statistics(documented, output_folder, batch)
         table.upsert(changed, batch)
 
-    run_stream(hours, store, output_folder, options)
+    job.run(hours=in_batches(hours, store))
     return finished("request validation", table.read())
 
 
@@ -92,8 +94,9 @@ def run_latency_histogram(
 ) -> JobResult:
     """Keep a table of hourly request counters and cumulative latency buckets."""
     table = KeyedTable(spark, f"{output_folder}/counters", HOURLY_LATENCIES, ["model_name", "hour_start"])
-    requests = first_deliveries(follow(spark, requests_path, "request_logs", options), "latency_ms")
-    run_stream(latency_histogram(requests), table.upsert, output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    requests = first_deliveries(job.follow(requests_path, "request_logs"), "latency_ms")
+    job.run(counters=in_batches(latency_histogram(requests), table.upsert))
     return finished("latency histogram", table.read())
 
 
@@ -121,8 +124,9 @@ def run_latency_alert_stream(
         begins="started_at",
         ends=F.col("ended_at"),
     )
-    requests = first_deliveries(follow(spark, requests_path, "request_logs", options), "latency_ms")
-    run_stream(minute_latencies(requests).withColumnRenamed("window_start", "ts"), alerts.absorb, output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    requests = first_deliveries(job.follow(requests_path, "request_logs"), "latency_ms")
+    job.run(alerts=in_batches(minute_latencies(requests).withColumnRenamed("window_start", "ts"), alerts.absorb))
     return finished("latency alert stream", alerts.results.read())
 
 

@@ -10,7 +10,7 @@ from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import run_folder
 from trackflow.streaming.revisions import RevisedTable
-from trackflow.streaming.runner import CATCH_UP, StreamOptions, follow, run_stream
+from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
 TRIGGER_KEY = ["model_name", "event_id", "ts"]
 BUILD_REQUESTS = "event_id bigint, model_name string, ts timestamp"
@@ -49,8 +49,9 @@ def run_trigger_stream(
         decided, overturned = decisions.absorb(triggers, batch)
         builds.upsert(decided.where("accepted"), batch, replacing=overturned and overturned.where("accepted"))
 
-    events = follow(spark, events_path, "run_events", options)
-    run_stream(events.where(F.col("kind") == "trigger").select(*TRIGGER_KEY), store, output_folder, options)
+    job = StreamJob(spark, output_folder, options)
+    events = job.follow(events_path, "run_events")
+    job.run(decisions=in_batches(events.where(F.col("kind") == "trigger").select(*TRIGGER_KEY), store))
     return finished("trigger stream", decisions.results.read())
 
 
