@@ -3,7 +3,8 @@
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from trackflow.session import BROADCAST_BYTES, GROUP_ROWS, TILE_ROWS, build_session
+from tests.helpers import TINY_LIMITS
+from trackflow.session import build_session
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         # A zone that is not even whole hours from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,19 +22,17 @@ def spark(tmp_path_factory):
         # Tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session("local[4, 2]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Make a few rows count as a lot, so that the code for large tables and hot groups runs."""
-    limits = {BROADCAST_BYTES: "300", GROUP_ROWS: "3", TILE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in limits.items():
+    for name, value in TINY_LIMITS.items():
         spark.conf.set(name, value)
     yield
-    for name in limits:
+    for name in TINY_LIMITS:
         spark.conf.unset(name)
 
 

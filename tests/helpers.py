@@ -19,10 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackflow.cli import commands, is_query
+from trackflow.session import BROADCAST_BYTES, GROUP_ROWS, TILE_ROWS
 from trackflow.sources.schemas import TABLES
 
 Rows = list[dict[str, Any]]
 
+# With these a few rows count as a lot, so that the code for large tables and hot groups runs.
+TINY_LIMITS = {BROADCAST_BYTES: "300", GROUP_ROWS: "3", TILE_ROWS: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 QUERIES = {function.__name__: function for function in commands().values() if is_query(function)}
 
 

@@ -1,8 +1,10 @@
 """Every query with a fixed result returns what its DuckDB statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import QUERIES, assert_same_rows, duckdb_rows, rows_of, sample_dir, sql_of
+from tests.helpers import QUERIES, TINY_LIMITS, assert_same_rows, duckdb_rows, rows_of, sample_dir, sql_of
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
@@ -29,18 +31,32 @@ SIZE_DEPENDENT = [
     "vectorize_serving_tracks",
 ]
 
+CASES = [(name, inputs) for inputs in ("sample", "awkward") for name in WITH_SQL]
+CASES += [(name, "awkward as if large") for name in SIZE_DEPENDENT]
+
 
-def check(spark, data_dir, name):
-    query = QUERIES[name]
-    assert_same_rows(rows_of(query(spark, data_dir)), duckdb_rows(data_dir, sql_of(query)))
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """Both results of each selected case. The jobs are tiny and mostly wait, so several cases run at once."""
+    as_if_large = spark.newSession()
+    for name, value in TINY_LIMITS.items():
+        as_if_large.conf.set(name, value)
+    arguments = {
+        "sample": (spark, sample_dir("sf0.001")),
+        "awkward": (spark, awkward_dir),
+        "awkward as if large": (as_if_large, awkward_dir),
+    }
 
+    def run(name, inputs):
+        session, data_dir = arguments[inputs]
+        return rows_of(QUERIES[name](session, data_dir)), duckdb_rows(data_dir, sql_of(QUERIES[name]))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_and_awkward_tables(spark, awkward_dir, name):
-    check(spark, sample_dir("sf0.001"), name)
-    check(spark, awkward_dir, name)
+    selected = [tuple(item.callspec.params.values()) for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_with_the_plans_for_large_data(spark, awkward_dir, tiny_limits, name):
-    check(spark, awkward_dir, name)
+@pytest.mark.parametrize(("name", "inputs"), CASES)
+def test_the_query_equals_its_statement(results, name, inputs):
+    assert_same_rows(*results[name, inputs].result())

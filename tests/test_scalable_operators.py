@@ -32,9 +32,9 @@ def test_a_lookup_equals_a_plain_join(spark, either_size, how):
 
 def test_a_hot_key_is_not_gathered_in_one_task(spark, tiny_limits):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(4000, numPartitions=4).select(key.alias("key"))
+    rows = spark.range(4000, numPartitions=4).select(key.cast("int").alias("key"))
     joined = Lookup(spark.range(4000).toDF("key").withColumn("value", F.lit(1)), ["key"]).attach(rows)
-    per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count()
+    per_task = joined.withColumn("task", F.spark_partition_id()).where("key = 0 AND value = 1").groupBy("task").count()
     assert tuples_of(per_task, "count") == [(500,)] * 4
 
 

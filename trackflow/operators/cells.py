@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +16,30 @@ from trackflow.sources.workspace import materialize
 
 Decoder = Callable[[ArrowColumn], np.ndarray]
 
-# The most numbers in one block of scores, and in all cell centres together.
+# The most numbers in one block of scores, and in all cluster centres together.
 BLOCK_VALUES = 1 << 19
 _CENTRE_VALUES = 1 << 19
-_MAX_CELLS = 4096
-_SAMPLES_PER_CELL = 32
+
+_MAX_CLUSTERS = 4096
+_SAMPLES_PER_CLUSTER = 32
 _CLUSTERING_STEPS = 6
 _PILOTS = 1024
+_ANGLE_STEP = np.pi / 16
+_ANGLES = _ANGLE_STEP * np.arange(17)
 
 
-@dataclass(frozen=True)
-class Cells:
+class Cells(NamedTuple):
     """What is known about each cell without reading its vectors. The size of this has a fixed bound.
 
-    A cell's vectors lie in the box from ``lows`` to ``highs``, and in a cylinder of radius ``radii`` that runs
-    along its unit axis from ``nearest`` to ``farthest``. Its ``pilots`` are the vectors farthest along that axis.
+    A cell's vectors lie in the box from ``lows`` to ``highs``. They also lie in a solid of revolution around its
+    unit axis: ``reaches`` says how far they extend in any direction at each of a few angles to that axis. Its
+    ``pilots`` are the vectors farthest along the axis.
     """
 
     axes: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
-    nearest: np.ndarray
-    farthest: np.ndarray
-    radii: np.ndarray
+    reaches: np.ndarray
     sizes: np.ndarray
     first_ids: np.ndarray
     pilots: np.ndarray
@@ -48,21 +49,55 @@ class Cells:
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cell, a value that no dot product between them exceeds."""
         along = queries @ self.axes.T
-        across = _remainder(queries, along)
-        cylinder = np.maximum(along * self.farthest, along * self.nearest) + across * self.radii
+        across = _beside_axis(queries, along)
+        # A query is a positive mix of the two directions that enclose its angle, and so is its bound.
+        below = np.minimum((np.arctan2(across, along) / _ANGLE_STEP).astype(int), len(_ANGLES) - 2)
+        cells, sines, cosines = np.arange(len(self.axes)), np.sin(_ANGLES), np.cos(_ANGLES)
+        solid = (along * sines[below + 1] - across * cosines[below + 1]) * self.reaches[cells, below]
+        solid += (across * cosines[below] - along * sines[below]) * self.reaches[cells, below + 1]
         box = np.maximum(queries, 0) @ self.highs.T + np.minimum(queries, 0) @ self.lows.T
-        return np.minimum(cylinder, box)
+        return np.minimum(solid / np.sin(_ANGLE_STEP), box)
 
     def ranks(self, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each query, the cells' ranks from 0 by how likely they are to hold its best matches."""
-        promise = (queries @ self.axes.T) * self.farthest + 0.15 * bounds
-        return np.argsort(np.argsort(-promise, axis=1, kind="stable"), axis=1)
+        """For each query, the cells' ranks from 0: by the tip of their axis, nudged towards their bound."""
+        promise = (queries @ self.axes.T) * self.reaches[:, 0] + 0.15 * bounds
+        return np.argsort(np.argsort(-promise, axis=1), axis=1)
 
 
-def _remainder(vectors: np.ndarray, along: np.ndarray) -> np.ndarray:
-    """The length that is left of each vector beside a unit axis, never understated by rounding."""
-    squares = np.einsum("ij,ij->i", vectors, vectors)[:, None]
-    return np.sqrt(np.maximum(squares * (1 + 1e-12) - along**2, 0))
+class _Clusters(NamedTuple):
+    """K-means centres. A cluster's vectors are one cell, except that its longest may have a cell of their own.
+
+    The longest vectors win most dot products, so apart from them the bulk of a cluster can usually be skipped.
+    """
+
+    centres: np.ndarray
+    rim_lengths: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, wanted: int) -> "_Clusters":
+        """Cluster a sample. The outcome decides only how much a search can skip, never what it finds."""
+        centres = sample[np.random.default_rng(0).permutation(len(sample))[:wanted]]
+        for _ in range(_CLUSTERING_STEPS):
+            parts = np.array_split(sample, math.ceil(len(sample) * len(centres) / BLOCK_VALUES))
+            closest = np.concatenate([_closest(part, centres) for part in parts])
+            _, members, sizes = np.unique(closest, return_inverse=True, return_counts=True)
+            centres = _per_cell(np.add, sample, members, len(sizes), 0) / sizes[:, None]
+        lengths = np.linalg.norm(sample, axis=1)
+        means = np.bincount(members, lengths) / sizes
+        deviations = np.sqrt(np.bincount(members, (lengths - means[members]) ** 2) / sizes)
+        return cls(centres, np.where(deviations > 1e-6 * means, means + deviations, np.inf))
+
+    def axes(self) -> np.ndarray:
+        """Each cell's unit axis: those of all clusters, then again those of the clusters with a rim."""
+        lengths = np.linalg.norm(self.centres, axis=1, keepdims=True)
+        axes = self.centres / np.where(lengths > 0, lengths, 1)
+        return np.vstack([axes, axes[np.isfinite(self.rim_lengths)]])
+
+    def cells_of(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's cell."""
+        closest = _closest(vectors, self.centres)
+        rim_cells = len(self.centres) - 1 + np.isfinite(self.rim_lengths).cumsum()
+        return np.where(np.linalg.norm(vectors, axis=1) > self.rim_lengths[closest], rim_cells[closest], closest)
 
 
 def draw_sample(rows: DataFrame, count: int, wanted: int) -> pa.Table:
@@ -72,91 +107,74 @@ def draw_sample(rows: DataFrame, count: int, wanted: int) -> pa.Table:
 
 def index_vectors(vectors: DataFrame, count: int, width: int, decode: Decoder, k: int) -> tuple[DataFrame, Cells]:
     """Give each of ``count`` stored (id, vector) rows a ``cell``, and describe the cells with ``k`` pilots or more."""
-    wanted = max(1, min(math.isqrt(count) // 3, _MAX_CELLS, _CENTRE_VALUES // max(width, 1)))
-    centres = _cluster(decode(draw_sample(vectors, count, (wanted + 1) * _SAMPLES_PER_CELL)["vector"]), wanted)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-    slice_rows = BLOCK_VALUES // max(centres.shape)
-    pilots_per_cell = max(k, _PILOTS // len(centres))
+    wanted = max(1, min(math.isqrt(count) // 4, _MAX_CLUSTERS, _CENTRE_VALUES // max(width, 1)))
+    sample = draw_sample(vectors, count, (wanted + 1) * _SAMPLES_PER_CLUSTER)
+    clusters = _Clusters.fit(decode(sample["vector"]), wanted)
+    axes = clusters.axes()
+    pilots_per_cell = max(k, _PILOTS // len(axes))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, slice_rows):
-            yield batch.append_column("cell", pa.array(_closest(decode(batch["vector"]), shared.value), pa.int32()))
+        for batch in in_slices(batches, BLOCK_VALUES // max(clusters.centres.shape)):
+            yield batch.append_column("cell", pa.array(clusters.cells_of(decode(batch["vector"])), pa.int32()))
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        axes = _unit_rows(shared.value)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in in_slices(batches, 16 * BLOCK_VALUES // max(width, 1)):
-            yield _outline(decode(batch["vector"]), batch, axes, pilots_per_cell)
+            members = decode(batch["vector"]), batch["id"].to_numpy(), batch["cell"].to_numpy()
+            yield tuple(_describe(axes, *members, pilots_per_cell))
 
     placed = materialize(vectors.mapInArrow(assign, vectors.withColumn("cell", F.lit(0)).schema))
-    outline = fold(placed, summarize, lambda left, right: _merge_outlines(left, right, pilots_per_cell))
-    extents = {name: np.where(outline["sizes"][:, None] > 0, outline[name], 0) for name in ("lows", "highs")}
-    cells = Cells(
-        axes=_unit_rows(centres),
-        lows=extents["lows"][:, :-2],
-        highs=extents["highs"][:, :-2],
-        nearest=extents["lows"][:, -2],
-        farthest=extents["highs"][:, -2],
-        radii=extents["highs"][:, -1],
-        sizes=outline["sizes"],
-        first_ids=outline["first_ids"],
-        pilots=outline["pilots"][:, :-2],
-        pilot_ids=outline["pilot_ids"],
-        pilot_cells=outline["pilot_cells"],
-    )
+    cells = Cells(*fold(placed, describe, lambda a, b: tuple(_merge(Cells(*a), Cells(*b), pilots_per_cell))))
+    for extent in (cells.lows, cells.highs, cells.reaches):
+        extent[cells.sizes == 0] = 0
     return placed, cells
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
+def _beside_axis(vectors: np.ndarray, along: np.ndarray) -> np.ndarray:
+    """The length that is left of each vector beside a unit axis, never understated by rounding."""
+    squares = np.einsum("ij,ij->i", vectors, vectors)[:, None]
+    return np.sqrt(np.maximum(squares * (1 + 1e-12) - along**2, 0))
 
 
 def _closest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _cluster(sample: np.ndarray, wanted: int) -> np.ndarray:
-    """K-means on a sample. The centres decide only how much a search can skip, never what it finds."""
-    centres = sample[np.random.default_rng(0).permutation(len(sample))[:wanted]]
-    for _ in range(_CLUSTERING_STEPS):
-        parts = np.array_split(sample, math.ceil(len(sample) * len(centres) / BLOCK_VALUES))
-        closest = np.concatenate([_closest(part, centres) for part in parts])
-        order = np.argsort(closest, kind="stable")
-        _, starts, sizes = np.unique(closest[order], return_index=True, return_counts=True)
-        centres = np.add.reduceat(sample[order], starts) / sizes[:, None]
-    return centres
-
-
-def _outline(vectors: np.ndarray, batch: pa.RecordBatch, axes: np.ndarray, pilots: int) -> dict[str, np.ndarray]:
-    """The extents of one batch per cell. The distances along and beside the axis ride along as two more columns."""
-    ids, cells = batch["id"].to_numpy(), batch["cell"].to_numpy()
-    along = np.einsum("ij,ij->i", vectors, axes[cells])[:, None]
-    extended = np.hstack([vectors, along, _remainder(vectors, along)])
+def _per_cell(combine: np.ufunc, values: np.ndarray, cells: np.ndarray, count: int, neutral: float) -> np.ndarray:
     order = np.argsort(cells, kind="stable")
     present, starts = np.unique(cells[order], return_index=True)
+    combined = np.full((count, *values.shape[1:]), neutral, dtype=values.dtype)
+    combined[present] = combine.reduceat(values[order], starts)
+    return combined
 
-    def per_cell(extreme: np.ufunc, values: np.ndarray, neutral: float) -> np.ndarray:
-        result = np.full((len(axes), *values.shape[1:]), neutral, dtype=values.dtype)
-        result[present] = extreme.reduceat(values[order], starts)
-        return result
 
-    return {
-        "lows": per_cell(np.minimum, extended, np.inf),
-        "highs": per_cell(np.maximum, extended, -np.inf),
-        "first_ids": per_cell(np.minimum, ids, np.iinfo(ids.dtype).max),
-        "sizes": np.bincount(cells, minlength=len(axes)),
-        **_choose_pilots(extended, ids, cells, pilots),
-    }
+def _describe(axes: np.ndarray, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, pilots: int) -> Cells:
+    along = np.einsum("ij,ij->i", vectors, axes[cells])[:, None]
+    reaches = along * np.cos(_ANGLES) + _beside_axis(vectors, along) * np.sin(_ANGLES)
+    return Cells(
+        axes,
+        _per_cell(np.minimum, vectors, cells, len(axes), np.inf),
+        _per_cell(np.maximum, vectors, cells, len(axes), -np.inf),
+        _per_cell(np.maximum, reaches, cells, len(axes), -np.inf),
+        np.bincount(cells, minlength=len(axes)),
+        _per_cell(np.minimum, ids, cells, len(axes), np.iinfo(ids.dtype).max),
+        *_choose_pilots(axes, vectors, ids, cells, pilots),
+    )
 
 
-def _merge_outlines(left: dict[str, np.ndarray], right: dict[str, np.ndarray], pilots: int) -> dict[str, np.ndarray]:
-    contenders = (np.concatenate([left[name], right[name]]) for name in ("pilots", "pilot_ids", "pilot_cells"))
-    merges = {"lows": np.minimum, "highs": np.maximum, "first_ids": np.minimum, "sizes": np.add}
-    extents = {name: merge(left[name], right[name]) for name, merge in merges.items()}
-    return extents | _choose_pilots(*contenders, pilots)
+def _merge(left: Cells, right: Cells, pilots: int) -> Cells:
+    contenders = (np.concatenate(pair) for pair in zip(left[-3:], right[-3:]))
+    return Cells(
+        left.axes,
+        np.minimum(left.lows, right.lows),
+        np.maximum(left.highs, right.highs),
+        np.maximum(left.reaches, right.reaches),
+        left.sizes + right.sizes,
+        np.minimum(left.first_ids, right.first_ids),
+        *_choose_pilots(left.axes, *contenders, pilots),
+    )
 
 
-def _choose_pilots(extended: np.ndarray, ids: np.ndarray, cells: np.ndarray, per_cell: int) -> dict[str, np.ndarray]:
-    order = np.lexsort((ids, -extended[:, -2], cells))
+def _choose_pilots(axes: np.ndarray, vectors: np.ndarray, ids: np.ndarray, cells: np.ndarray, per_cell: int) -> tuple:
+    order = np.lexsort((ids, -np.einsum("ij,ij->i", vectors, axes[cells]), cells))
     chosen = order[np.arange(len(order)) - np.searchsorted(cells[order], cells[order]) < per_cell]
-    return {"pilots": extended[chosen], "pilot_ids": ids[chosen], "pilot_cells": cells[chosen]}
+    return vectors[chosen], ids[chosen], cells[chosen]

@@ -51,7 +51,8 @@ class Lookup:
 
     def _is_hot(self, rows: DataFrame, limit: int) -> Column:
         """A test for the most used keys whose rows in the table fit within ``limit`` bytes together."""
-        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        typed_keys = (f"cast(`{key}` AS {data_type})" for key, data_type in self.table.select(self.keys).dtypes)
+        key_hash = f"xxhash64({', '.join(typed_keys)})"
         hashed = F.expr(key_hash).alias("key_hash")
         counted, uses = (self.table, F.sum(self.uses)) if self.uses else (rows, F.count("*"))
         busiest = counted.groupBy(hashed).agg(uses.alias("uses")).orderBy(F.desc("uses"), "key_hash").take(_HOT_KEYS)
