@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, at, frame, rows_of, tuples_of
 from trackflow.config import Config
 from trackflow.sources.artifacts import ArtifactStore, load_arrays, save_arrays
-from trackflow.sources.datasets import read_dataset, write_dataset
+from trackflow.sources.datasets import check_output, read_dataset, write_dataset
+from trackflow.sources.filesystem import read_json, write_json
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.request_log import append_to_log, read_requests
 from trackflow.sources.workspace import materialize, run_folder, shared_folder
@@ -49,6 +50,10 @@ def test_only_an_earlier_output_is_ever_replaced_and_only_on_request(spark, tmp_
     write_dataset(spark.range(2), f"{tmp_path}/out.csv")
     with pytest.raises(FileExistsError, match="already exists"):
         write_dataset(spark.range(3), f"{tmp_path}/out.csv")
+    with pytest.raises(FileExistsError, match="not the output of an earlier run"):
+        write_dataset(spark.range(3).toDF("other"), f"{tmp_path}/out.csv", "replace")
+    with pytest.raises(ValueError, match="would replace the input"):
+        check_output(spark, f"{tmp_path}/out.csv", f"file:{tmp_path}/out.csv/part-*.csv")
     write_dataset(spark.range(1), f"{tmp_path}/out.csv", "replace")
     assert tuples_of(read_dataset(spark, f"{tmp_path}/out.csv", "id bigint")) == [(0,)]
 
@@ -100,6 +105,12 @@ def test_saving_an_artifact_replaces_only_its_own_key(spark, tmp_path):
     assert tuples_of(store.load(model="")) == [("", "1", 3)]
 
 
+def test_a_written_settings_file_can_be_edited_by_hand(spark, tmp_path):
+    write_json(spark, f"{tmp_path}/settings.json", {"neurons": 64})
+    (tmp_path / "settings.json").write_text('{"neurons": 16}')
+    assert read_json(spark, f"{tmp_path}/settings.json") == {"neurons": 16}
+
+
 def test_arrays_come_back_with_their_shape_and_type(spark, tmp_path):
     arrays = [np.arange(6, dtype=np.float32).reshape(2, 3), np.zeros((4, 0)), np.array([7])]
     save_arrays(spark, f"{tmp_path}/arrays.parquet", arrays)

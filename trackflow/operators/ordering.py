@@ -28,6 +28,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def number_leading(
+    rows: DataFrame, order: Sequence[ColumnOrName], k: int, name: str, numbered_by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """The first ``k`` rows, numbered from 0 in the same order or by other columns. Only those meet in one task."""
+    leading = rows.orderBy(*order).limit(k).coalesce(1)
+    return leading.sortWithinPartitions(*numbered_by or order).withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> tuple[DataFrame, int]:
     """Number all rows without gaps in the given order, and tell how many there are.
 

@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trackflow.functions import quoted
-from trackflow.sources.filesystem import exists, stored_bytes
+from trackflow.sources.filesystem import exists, matching_paths, stored_bytes
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # RFC 4180 with nothing trimmed. Null is written as a bare empty field and the empty text as "".
@@ -113,11 +113,27 @@ def write_dataset(rows: DataFrame, path: str, mode: Mode = "create", partition_b
     if mode != "append" and exists(spark, path):
         if mode == "create":
             raise FileExistsError(f"{path} already exists")
-        if not exists(spark, f"{path}/{{_SUCCESS,_temporary}}") and stored_bytes(spark, path):
+        if stored_bytes(spark, path) and not _is_earlier_output(rows, path):
             raise FileExistsError(f"{path} exists and is not the output of an earlier run")
     rows.write.save(path, file_format, _SAVE_MODES[mode], list(partition_by) or None, **WRITE_OPTIONS[file_format])
 
 
+def _is_earlier_output(rows: DataFrame, path: str) -> bool:
+    """Whether a path is a folder that Spark left unfinished, or finished with the columns of ``rows``."""
+    spark = rows.sparkSession
+    if exists(spark, f"{path}/_SUCCESS"):
+        return set(open_dataset(spark, path).columns) == set(rows.columns)
+    return exists(spark, f"{path}/_temporary")
+
+
+def check_output(spark: SparkSession, output_path: str, input_path: str) -> None:
+    """Fail before any work is done if an output has no known format, or if replacing it would destroy the input."""
+    format_of(output_path)
+    for output in matching_paths(spark, output_path):
+        if any(f"{found}/".startswith(f"{output}/") for found in matching_paths(spark, input_path)):
+            raise ValueError(f"The output {output_path} would replace the input {input_path}")
+
+
 def publish(rows: DataFrame, path: str, mode: Mode = "create") -> DataFrame:
     """Write rows and return them as read from the files, so that later steps do not compute them again."""
     write_dataset(rows, path, mode)

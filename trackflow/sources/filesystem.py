@@ -4,12 +4,17 @@ import json
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The hidden checksum files of Hadoop's local file system would make a settings file unreadable once it is edited.
+    if is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.FilterFileSystem"):
+        filesystem = filesystem.getRawFileSystem()
+    return filesystem, location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
