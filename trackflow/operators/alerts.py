@@ -42,10 +42,14 @@ class Limit:
 DRIFT_LIMITS = (Limit("data_drift", 0.1), Limit("prediction_drift", 0.1), Limit("schema_drift", 1, inclusive=True))
 
 
-def readings(points: DataFrame, series: Sequence[str], limits: Sequence[Limit]) -> DataFrame:
-    """The greatest finite value of each series at each instant, for the metrics that have a limit."""
-    watched = points.where(F.col("metric").isin([limit.metric for limit in limits]) & is_finite("value"))
-    return watched.groupBy(*series, "ts").agg(F.max("value").alias("value"))
+def watched(points: DataFrame, limits: Sequence[Limit]) -> DataFrame:
+    """The finite points of the metrics that have a limit."""
+    return points.where(F.col("metric").isin([limit.metric for limit in limits]) & is_finite("value"))
+
+
+def readings(points: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The greatest value of each series at each instant."""
+    return points.groupBy(*series, "ts").agg(F.max("value").alias("value"))
 
 
 def sustained_breaches(

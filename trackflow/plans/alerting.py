@@ -52,7 +52,7 @@ def run_resource_alerts(
 ) -> JobResult:
     """Store an alert for each time one of a replica's metrics stayed above the limit for the given duration."""
     limits = [alerts.Limit(metric, limit) for metric in metrics]
-    readings = alerts.readings(_points(spark, points_path), REPLICA_SERIES, limits)
+    readings = alerts.readings(alerts.watched(_points(spark, points_path), limits), REPLICA_SERIES)
     table = KeyedTable(spark, table_folder, RESOURCE_ALERTS, [*REPLICA_SERIES, "started_at"])
     table.replace(alerts.sustained_breaches(readings, REPLICA_SERIES, limits, duration_seconds))
     return finished("resource alerts", table.read())

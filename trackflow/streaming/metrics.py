@@ -10,6 +10,7 @@ from trackflow.operators.alerts import (
     SUSTAINED_SECONDS,
     readings,
     sustained_breaches,
+    watched,
 )
 from trackflow.operators.gauges import ALIGNMENT_SECONDS, GAUGE, aligned_windows, latest_values
 from trackflow.plans import JobResult, finished
@@ -64,22 +65,18 @@ def run_drift_alert_stream(
         results=KeyedTable(spark, f"{output_folder}/alerts", DRIFT_ALERTS, [*SERIES, "started_at"]),
         history_path=f"{output_folder}/readings.parquet",
         series=SERIES,
-        compute=lambda rows: sustained_breaches(_drift_readings(rows), SERIES, DRIFT_LIMITS, duration_seconds),
+        compute=lambda rows: sustained_breaches(readings(rows, SERIES), SERIES, DRIFT_LIMITS, duration_seconds),
         begins="started_at",
         ends=F.col("ended_at"),
         # A run that is too short to be stored yet began no earlier than this before the reading that extends it.
         reach=duration_seconds + LONGEST_GAP_SECONDS,
     )
     job = StreamJob(spark, output_folder, options)
-    points = job.follow(points_path, "metric_points")
-    job.run(alerts=in_batches(points, lambda rows, batch: alerts.absorb(_drift_readings(rows), batch)))
+    points = watched(job.follow(points_path, "metric_points"), DRIFT_LIMITS).select(*SERIES, "ts", "value")
+    job.run(alerts=in_batches(points, lambda rows, batch: alerts.absorb(readings(rows, SERIES), batch)))
     return finished("drift alert stream", alerts.results.read())
 
 
-def _drift_readings(points: DataFrame) -> DataFrame:
-    return readings(points, SERIES, DRIFT_LIMITS)
-
-
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge readings aligned to five-minute windows per model and metric, with their mean and change."""
     return run_window_stream(spark, table_path(data_dir, "metric_points"), run_folder(spark, "windows")).table
