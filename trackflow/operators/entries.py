@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.text import entries, pieces
 from trackflow.operators.lookup import Lookup
-from trackflow.operators.ordering import number_rows, top_per_group
+from trackflow.operators.ordering import collect_leading, number_rows, top_per_group
 from trackflow.sources.workspace import materialize_with
 
 
@@ -30,7 +30,8 @@ def entry_counts(rows: DataFrame, items: Column) -> DataFrame:
 
 def most_common(counts: DataFrame, n: int) -> dict[str, int]:
     """The ``n`` leading entries of :func:`entry_counts` with their counts, in order."""
-    return dict(counts.select("entry", "tracks").orderBy(*by_frequency()).take(n))
+    leading = collect_leading(counts.select("entry", "tracks"), by_frequency(), n)
+    return dict(zip(leading["entry"], leading["tracks"]))
 
 
 def top_entries_by(rows: DataFrame, group: str, columns: Sequence[str], n: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
+from trackflow.operators.ordering import collect_leading
 from trackflow.session import BROADCAST_BYTES, size_limit
 from trackflow.sources.workspace import materialize, materialize_with
 
@@ -55,12 +56,12 @@ class Lookup:
         key_hash = f"xxhash64({', '.join(typed_keys)})"
         hashed = F.expr(key_hash).alias("key_hash")
         counted, uses = (self.table, F.sum(self.uses)) if self.uses else (rows, F.count("*"))
-        busiest = counted.groupBy(hashed).agg(uses.alias("uses")).orderBy(F.desc("uses"), "key_hash").take(_HOT_KEYS)
+        demand = counted.groupBy(hashed).agg(uses.alias("uses"))
+        candidates = collect_leading(demand, [F.desc("uses"), "key_hash"], _HOT_KEYS)["key_hash"]
 
         def among(hashes: list[int]) -> Column:
             return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
 
-        candidates = [row.key_hash for row in busiest]
         sizes = dict(self.table.where(among(candidates)).groupBy(hashed).agg(F.sum(_row_bytes(self.table))).collect())
         chosen = []
         for candidate in candidates:

@@ -28,6 +28,11 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def collect_leading(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> dict[str, list]:
+    """The columns of the first ``k`` rows. Unlike ``take``, this does not fetch ``k`` rows from every partition."""
+    return rows.orderBy(*order).limit(k).toArrow().to_pydict()
+
+
 def number_leading(
     rows: DataFrame, order: Sequence[ColumnOrName], k: int, name: str, numbered_by: Sequence[ColumnOrName] = ()
 ) -> DataFrame:

@@ -37,7 +37,7 @@ GROUP_ROWS = "spark.trackflow.groupRows"
 # Most vectors of either side that one task of a neighbour search compares at a time.
 TILE_ROWS = "spark.trackflow.tileRows"
 
-_LIMIT_DEFAULTS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 100_000, TILE_ROWS: 8192}
+_LIMIT_DEFAULTS = {BROADCAST_BYTES: 32 << 20, GROUP_ROWS: 25_000, TILE_ROWS: 8192}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -46,7 +46,7 @@ def run_trigger_stream(
     decisions, builds = cooldown_decisions(spark, output_folder, cooldown_seconds), build_requests(spark, output_folder)
 
     def store(triggers: DataFrame, batch: int) -> None:
-        decided, overturned = decisions.absorb(triggers, batch)
+        decided, overturned = decisions.absorb(triggers.distinct(), batch)
         builds.upsert(decided.where("accepted"), batch, replacing=overturned and overturned.where("accepted"))
 
     job = StreamJob(spark, output_folder, options)
