@@ -98,7 +98,8 @@ def test_playcounts_can_be_filled_from_the_nearest_tracks(spark):
 
 
 def test_cleaning_goes_from_csv_to_csv_and_replaces_an_earlier_run(spark, awkward_dir, tmp_path):
-    write_dataset(spark.range(5), f"{tmp_path}/cleaned.csv")
+    earlier = add_rows(tmp_path / "earlier", "raw_tracks", [(999, "Gone by now", "Ann")])
+    cleaning.run_cleaning(spark, earlier, f"{tmp_path}/cleaned.csv")
     raw_path = as_csv(spark, awkward_dir, "raw_tracks", tmp_path)
     table, figures = cleaning.run_cleaning(spark, raw_path, f"{tmp_path}/cleaned.csv")
     expected = duckdb_rows(awkward_dir, cleaning_sql.PREPROCESS_CATALOGUE)

@@ -30,7 +30,7 @@ def early_stopping(trials: DataFrame, patience: int = PATIENCE) -> DataFrame:
     start = state(F.lit(0), no_epoch, no_epoch, F.lit(None).cast("double"))
     replayed = trials.select(
         "trial_id",
-        or_zero(F.array_size("epochs")).alias("epochs_recorded"),
+        or_zero(F.array_size("epochs.val_loss")).alias("epochs_recorded"),
         F.aggregate("epochs.val_loss", start, next_epoch).alias("end"),
     )
     return replayed.select(

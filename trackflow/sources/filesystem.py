@@ -12,7 +12,8 @@ def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     filesystem = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # The hidden checksum files of Hadoop's local file system would make a settings file unreadable once it is edited.
-    if is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.FilterFileSystem"):
+    is_local = filesystem.getUri().getScheme() == "file"
+    while is_local and is_instance_of(spark.sparkContext._gateway, filesystem, "org.apache.hadoop.fs.FilterFileSystem"):
         filesystem = filesystem.getRawFileSystem()
     return filesystem, location
 
