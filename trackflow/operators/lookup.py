@@ -1,79 +1,100 @@
 """Joins to lookup tables that grow with the data, from rows whose keys are heavily skewed."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, NumericType, StructField, TimestampType
 
 from trackflow.operators.ordering import collect_leading
-from trackflow.session import BROADCAST_BYTES, size_limit
+from trackflow.session import BROADCAST_BYTES, size_limit, task_count
 from trackflow.sources.workspace import materialize, materialize_with
 
 _HOT_KEYS = 4096
 _FIELD_BYTES = 16
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
+_SALT = "_salt"
 
 
 class Lookup:
     """A table that is computed and measured once, and then joined in the way its size allows.
 
     If it fits the broadcast limit, no row is shuffled. Otherwise only its most used keys are broadcast, as many as
-    fit, and the rows of all other keys meet it in a shuffle join. A tag on half the tracks or an artist with a
-    third of them thus never gathers in one task, and the bulk of an exploded list column is never shuffled.
+    fit, and the rows of all other keys meet it in a shuffle join, salted for the much used keys that did not fit. A
+    tag on half the tracks or an artist with a third of them thus never gathers in one task, and the bulk of an
+    exploded list column is never shuffled.
 
     ``uses`` may name a column that counts the rows that will ask for a key, which saves counting them again.
-    ``totals`` are aggregates over the table, taken while it is stored and kept in :attr:`totals`.
+    ``totals`` are aggregates over the table, taken while it is stored and kept in :attr:`totals`. A table that is
+    stored already, or small by construction, is used as it is if ``known_bytes`` gives a bound of its size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], uses: str | None = None, **totals: Column):
-        self.keys = list(keys)
-        self.uses = uses
-        self.table, self.totals = materialize_with(table, stored_bytes=F.sum(_row_bytes(table)), **totals)
-        self.size = self.totals.pop("stored_bytes") or 0
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        uses: str | None = None,
+        known_bytes: int | None = None,
+        **totals: Column,
+    ):
+        self.keys, self.uses = list(keys), uses
+        self.table, self.totals, self.size = table, {}, known_bytes
+        if known_bytes is None:
+            self.table, self.totals = materialize_with(table, stored_bytes=F.sum(_row_bytes(table)), **totals)
+            self.size = self.totals.pop("stored_bytes") or 0
 
     def attach(self, rows: DataFrame, how: str = "left", costly: bool = False) -> DataFrame:
-        """Add the table's other columns to ``rows`` by a left or inner join. A null key matches nothing.
+        """Add the table's other columns to a batch of ``rows`` by a left or inner join. A null key matches nothing.
 
         A large table needs several passes over the rows; ``costly`` rows are stored for that, not recomputed.
         """
         limit = size_limit(rows.sparkSession, BROADCAST_BYTES)
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        if rows.isStreaming:
-            return rows.join(self.table, self.keys, how)
         rows = materialize(rows) if costly else rows
-        is_hot = self._is_hot(rows, limit)
-        stays = reduce(or_, (F.isnull(key) for key in self.keys), is_hot)
-        in_place = rows.where(stays).join(F.broadcast(self.table.where(is_hot)), self.keys, how)
-        shuffled = rows.where(~stays).join(self.table.hint("merge"), self.keys, how)
-        return in_place.unionByName(shuffled)
-
-    def _is_hot(self, rows: DataFrame, limit: int) -> Column:
-        """A test for the most used keys whose rows in the table fit within ``limit`` bytes together."""
+        broadcast, salts = self._plan(rows, limit)
+        stays = reduce(or_, (F.isnull(key) for key in self.keys), self._among(broadcast))
+        in_place = rows.where(stays).join(F.broadcast(self.table.where(self._among(broadcast))), self.keys, how)
+        ways = F.coalesce(*(F.when(self._among([key]), count) for key, count in salts.items()), F.lit(1))
+        copies = self.table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
+        salted = rows.where(~stays).withColumn(_SALT, F.spark_partition_id() % ways if salts else F.lit(0))
+        return in_place.unionByName(salted.join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT))
+
+    def _key_hash(self) -> str:
         typed_keys = (f"cast(`{key}` AS {data_type})" for key, data_type in self.table.select(self.keys).dtypes)
-        key_hash = f"xxhash64({', '.join(typed_keys)})"
-        hashed = F.expr(key_hash).alias("key_hash")
-        counted, uses = (self.table, F.sum(self.uses)) if self.uses else (rows, F.count("*"))
-        demand = counted.groupBy(hashed).agg(uses.alias("uses"))
-        candidates = collect_leading(demand, [F.desc("uses"), "key_hash"], _HOT_KEYS)["key_hash"]
+        return f"xxhash64({', '.join(typed_keys)})"
 
-        def among(hashes: list[int]) -> Column:
-            return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
+    def _among(self, hashes: Collection[int]) -> Column:
+        return F.expr(f"{self._key_hash()} IN ({', '.join(f'{value}L' for value in hashes)})" if hashes else "false")
 
-        sizes = dict(self.table.where(among(candidates)).groupBy(hashed).agg(F.sum(_row_bytes(self.table))).collect())
-        chosen = []
-        for candidate in candidates:
-            if sizes.get(candidate, 0) <= limit:
-                limit -= sizes.get(candidate, 0)
-                chosen.append(candidate)
-        return among(chosen)
+    def _plan(self, rows: DataFrame, limit: int) -> tuple[list[int], dict[int, int]]:
+        """The hashes of the most used keys that fit ``limit`` bytes together, and how many ways to salt the others."""
+        hashed = F.expr(self._key_hash()).alias("key_hash")
+        counted, uses = (self.table, F.sum(self.uses)) if self.uses else (rows, F.count("*"))
+        demand = counted.groupBy(hashed).agg(uses.alias("uses")).where("uses > 1")
+        candidates = dict(zip(*collect_leading(demand, [F.desc("uses"), "key_hash"], _HOT_KEYS).values()))
+        wanted = self.table.where(self._among(candidates))
+        sizes = dict(wanted.groupBy(hashed).agg(F.sum(_row_bytes(self.table))).collect())
+        fair_share = sum(candidates.values()) / task_count(rows.sparkSession)
+        broadcast, salts = [], {}
+        for key, count in candidates.items():
+            if sizes.get(key, 0) <= limit:
+                limit -= sizes.get(key, 0)
+                broadcast.append(key)
+            elif count > fair_share:
+                salts[key] = int(count // fair_share) + 1
+        return broadcast, salts
 
 
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes in a hash table."""
-    fixed_width = (NumericType, DateType, TimestampType)
-    varying = [field.name for field in table.schema if not isinstance(field.dataType, fixed_width)]
-    lengths = [f"coalesce(octet_length(cast(`{name}` AS string)), 0)" for name in varying]
-    return F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *lengths]))
+
+    def length(field: StructField) -> str:
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, _FIXED_WIDTH):
+            return f"8L * array_size(`{field.name}`)"
+        return f"octet_length(cast(`{field.name}` AS string))"
+
+    varying = [field for field in table.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    return F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *(f"nvl({length(f)}, 0)" for f in varying)]))

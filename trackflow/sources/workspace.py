@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
+import os
 import uuid
 from posixpath import normpath
 from typing import Any
@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "TRACKFLOW_WORK_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``; only a local session may leave that unset."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then works under ``TRACKFLOW_WORK_DIR``, or else in its warehouse.
+    """
     context = spark.sparkContext
     configured, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if configured and not (current and normpath(urlsplit(configured).path) in current):
@@ -21,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trackflow-"))
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        context.setCheckpointDir(os.environ.get(LOCAL_FOLDER_VARIABLE, f"{warehouse}/trackflow-work"))
     return context.getCheckpointDir()
 
 
