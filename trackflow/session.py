@@ -18,6 +18,8 @@ STATE_ON_DISK = {
 }
 # Timestamps in this form have statistics by which Parquet readers skip old rows.
 STORED_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A query that is planned under this setting frees its shuffle files as soon as it ends.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SESSION_SETTINGS = {
     **STATE_ON_DISK,
@@ -48,6 +50,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session until the block ends."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def size_limit(spark: SparkSession, name: str) -> int:
     """The value of one of the library's size settings in this session."""
     return int(spark.conf.get(name, str(_LIMIT_DEFAULTS[name])))
