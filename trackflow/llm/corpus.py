@@ -52,8 +52,8 @@ def fetch_rows(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame
     and the join reuses that shuffle, so texts move once.
     """
     keyed = documents.select(key.alias("key"), whole_row(documents).alias("row"))
-    others = [F.col("row")[name].cast("string") for name in documents.columns if name != "text"]
-    return top_per_group(keyed, ["key"], others, 1).drop("place").join(picks, "key")
+    others = F.col("row").dropFields("text").cast("string")
+    return top_per_group(keyed, ["key"], [others], 1).drop("place").join(picks, "key")
 
 
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
