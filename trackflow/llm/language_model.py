@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from trackflow.llm import task_files
 from trackflow.llm.corpus import binary_array, bounded_slices, bytes_and_offsets, ids_and_texts, offsets_of, run_starts
-from trackflow.llm.ngram_trie import QUANTUM, Estimator, Smoothing, Trie, build_trie
+from trackflow.llm.ngram_trie import QUANTUM, Estimator, SharedWords, Smoothing, Trie, build_trie
 from trackflow.llm.succinct import decode_varints, encode_varints
 from trackflow.operators.ordering import collect_leading
-from trackflow.session import task_count
+from trackflow.session import SHORT_LIVED_SHUFFLES, overridden, task_count
 from trackflow.sources.datasets import open_dataset, write_dataset
 from trackflow.sources.filesystem import read_json, write_json
 from trackflow.sources.workspace import materialize_with
@@ -168,6 +168,9 @@ class NgramModel:
         sums = {"n_tokens": "n_tokens", "n_known": "n_known", "base": "base_score", "score": "score"}
         return answers.groupBy("doc_id").agg(*(F.sum(part).alias(name) for part, name in sums.items()))
 
+    def _shared_words(self) -> SharedWords:
+        return SharedWords(self.frequent.value.to_numpy(), _Grams(pa.array([""]), self.frequent.value, 1, 1).codes[0])
+
     def _grams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Grams]]:
         for batch in bounded_slices(batches, "text", _TEXT_BYTES):
             yield batch, _Grams(batch["text"], self.frequent.value, self.estimator.smoothing.order, self.shards)
@@ -183,8 +186,7 @@ class NgramModel:
 
     def _build(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write each shard's trie. Counts are merged as they arrive, so memory follows the distinct n-grams."""
-        frequent, width = self.frequent.value, self.estimator.smoothing.order + 1
-        end_code = _Grams(pa.array([""]), frequent, 1, 1).codes[0]
+        width = self.estimator.smoothing.order + 1
         for shard, slices in _by_shard(batches):
             held, allowed = [], 2 * self.estimator.tokens // self.shards
             for packets in slices:
@@ -193,7 +195,7 @@ class NgramModel:
                     held = [_add_up(np.concatenate(held))]
                     allowed = max(allowed, 2 * len(held[0]))
             held = np.concatenate(held)
-            levels = build_trie(held[:, :-1], held[:, -1], frequent.to_numpy(), end_code, self.estimator)
+            levels = build_trie(held[:, :-1], held[:, -1], self._shared_words(), self.estimator)
             with task_files.create(_shard_path(self.folder, shard)) as file:
                 with pa.ipc.new_file(file, levels.schema) as writer:
                     writer.write(levels)
@@ -214,7 +216,7 @@ class NgramModel:
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each document's sums over the n-grams that it has in a shard."""
         for shard, slices in _by_shard(batches):
-            trie = Trie(task_files.map_file(_shard_path(self.folder, shard)), self.estimator)
+            trie = Trie(task_files.map_file(_shard_path(self.folder, shard)), self._shared_words(), self.estimator)
             for packets in slices:
                 counts, scores = trie.look_up(_unpack(packets, self.estimator.smoothing.order))
                 base = np.rint(np.log10(self.estimator.unigram(counts)) / _BASE_QUANTUM) * _BASE_QUANTUM
@@ -244,7 +246,8 @@ def fit_ngram_model(
     # Every shard gets a file, so that a missing one is an error and not an empty shard.
     empty = spark.range(shards, numPartitions=1).select(F.col("id").cast("int"), F.lit(b""))
     packets = texts.mapInArrow(model._count, "shard int, grams binary").union(empty)
-    sizes = packets.repartitionById(shards, "shard").mapInArrow(model._build, "bytes long")
-    figures = {**asdict(estimator), "shards": shards, "trie_bytes": sizes.agg(F.sum("bytes")).first()[0]}
-    write_json(spark, f"{folder}/model.json", figures)
+    with overridden(spark, SHORT_LIVED_SHUFFLES):
+        built = packets.repartitionById(shards, "shard").mapInArrow(model._build, "bytes long")
+        [(trie_bytes,)] = built.agg(F.sum("bytes")).collect()
+    write_json(spark, f"{folder}/model.json", {**asdict(estimator), "shards": shards, "trie_bytes": trie_bytes})
     return model

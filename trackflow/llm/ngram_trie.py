@@ -57,40 +57,51 @@ class Estimator:
         """The merged count of a context whose endings of all lengths occurred ``count`` times."""
         return self.smoothing.prior + count * sum(map(self.smoothing.weight, range(2, self.smoothing.order + 1)))
 
+    def word_masses(self, counts: np.ndarray, ends_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The merged counts of single words, and of them as contexts. After the end of a text, a text begins."""
+        as_context = np.where(ends_text, self.context_mass(counts), self.smoothing.prior + counts)
+        return self.smoothing.prior * self.unigram(counts), as_context
+
     def quantise(self, mass: np.ndarray) -> np.ndarray:
         """Merged counts as stored probabilities."""
         return np.rint(np.log10(self.context_mass(self.tokens) / mass) / QUANTUM).astype(np.uint16)
 
 
-def build_trie(
-    grams: np.ndarray, counts: np.ndarray, frequent_counts: np.ndarray, end_code: int, estimator: Estimator
-) -> pa.RecordBatch:
+class SharedWords(NamedTuple):
+    """What all shards know: the counts of the frequent words by code, and the code of the end of a text.
+
+    The end also fills the context before a text's first word.
+    """
+
+    frequent_counts: np.ndarray
+    end_code: int
+
+    def counts(self, codes: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The counts of words, given those of the ones that are not frequent."""
+        counts, frequent = otherwise.astype(np.int64), codes < len(self.frequent_counts)
+        counts[frequent] = self.frequent_counts[codes[frequent]]
+        return counts
+
+
+def build_trie(grams: np.ndarray, counts: np.ndarray, shared: SharedWords, estimator: Estimator) -> pa.RecordBatch:
     """The levels of the trie of some n-grams, given as rows of word codes from the last word backwards.
 
-    A word whose code is a position in ``frequent_counts`` has that count. All n-grams that end in any other word,
-    and all that end in the same two words, must be among the given ones. The end of a text has ``end_code``, which
-    also fills the context before a text's first word.
+    All n-grams that end in the same two words, or in the same word that is not frequent, must be given together.
     """
     smoothing = estimator.smoothing
     words, codes = pd.factorize(grams.ravel(), sort=True)
     words = words.reshape(grams.shape)
-    nodes = words[:, 0]
-    node_counts = np.bincount(nodes, counts, len(codes)).astype(np.int64)
-    frequent = np.flatnonzero((codes < len(frequent_counts)) & (node_counts > 0))
-    node_counts[frequent] = frequent_counts[codes[frequent]]
-    texts = node_counts[codes == end_code].sum()
-    mass, context_mass, ends_text = smoothing.prior * estimator.unigram(node_counts), smoothing.prior, codes == end_code
+    nodes, ends_text = words[:, 0], codes == shared.end_code
+    node_counts = shared.counts(codes, np.bincount(nodes, counts, len(codes)))
+    mass, context_mass = estimator.word_masses(node_counts, ends_text)
     level = {
         "words": encode_varints(np.diff(codes, prepend=0))[0].tobytes(),
         "pointers": encode_elias_fano(offsets_of(node_counts)),
     }
     levels = []
     for length in range(2, smoothing.order + 1):
-        # What follows the end of a text is the beginning of a text.
-        context_mass = context_mass + smoothing.weight(length) * node_counts
-        as_context = estimator.quantise(np.where(ends_text, estimator.context_mass(texts), context_mass))
-        levels.append({**level, "probability": estimator.quantise(mass).tobytes(), "as_context": as_context.tobytes()})
-
+        probability, as_context = (estimator.quantise(each).tobytes() for each in (mass, context_mass))
+        levels.append({**level, "probability": probability, "as_context": as_context})
         children, nodes = np.unique_inverse(nodes * len(codes) + words[:, length - 1])
         parents, added = np.divmod(children, max(len(codes), 1))
         # The words of each node's children count on from the last value before them, which makes one rising sequence.
@@ -99,7 +110,8 @@ def build_trie(
         level = {"words": encode_elias_fano(offsets_of(rises)), "pointers": encode_elias_fano(pointers)}
         node_counts = np.bincount(nodes, counts, len(children))
         mass = mass[parents] + smoothing.weight(length) * node_counts
-        context_mass, ends_text = context_mass[parents], ends_text[parents]
+        ends_text = ends_text[parents]
+        context_mass = context_mass[parents] + smoothing.weight(length + 1) * node_counts * ~ends_text
     levels.append({**level, "probability": estimator.quantise(mass).tobytes(), "as_context": b""})
     return pa.RecordBatch.from_pylist(levels, pa.schema([(name, pa.large_binary()) for name in _Level._fields]))
 
@@ -116,9 +128,9 @@ class _Level(NamedTuple):
 class Trie:
     """A trie that is read in place from the bytes of its Arrow file."""
 
-    def __init__(self, mapped: pa.Buffer, estimator: Estimator):
+    def __init__(self, mapped: pa.Buffer, shared: SharedWords, estimator: Estimator):
         stored = pa.ipc.open_file(mapped).get_batch(0)
-        self._estimator = estimator
+        self._shared, self._estimator = shared, estimator
         self._levels = [
             _Level(*(np.frombuffer(stored[name][at].as_buffer(), np.uint8) for name in _Level._fields))
             for at in range(len(stored))
@@ -131,11 +143,13 @@ class Trie:
         """For rows of word codes, last word first: that word's count, and what the position adds to the text's log10
         probability, in units of :data:`QUANTUM`.
         """
-        estimator, prior = self._estimator, self._estimator.smoothing.prior
         words = self._codes.get_indexer(grams.ravel()).reshape(grams.shape)
-        counts = np.zeros(len(grams), np.int64)
-        probability = np.full(len(grams), estimator.quantise(prior * estimator.unigram(0)), np.int64)
-        as_context = np.full(len(grams), estimator.quantise(prior), np.int64)
+        counts, probability, as_context = np.zeros((3, len(grams)), np.int64)
+        absent = np.flatnonzero(words[:, 0] < 0)
+        counts[absent] = self._shared.counts(grams[absent, 0], counts[absent])
+        masses = self._estimator.word_masses(counts[absent], grams[absent, 0] == self._shared.end_code)
+        probability[absent], as_context[absent] = map(self._estimator.quantise, masses)
+
         rows = np.flatnonzero(words[:, 0] >= 0)
         nodes = words[rows, 0]
         counts[rows] = self._counts[nodes + 1] - self._counts[nodes]
