@@ -6,6 +6,8 @@ common in harmless text and are reported only when an interval join finds their
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,11 +19,15 @@ from trackflow.sources.workspace import materialize
 
 @dataclass(frozen=True)
 class Detector:
-    """One kind of credential part. Matches are leftmost and do not overlap; those without ``confirm`` are dropped."""
+    """One kind of credential part. Matches are leftmost and do not overlap; those without ``confirm`` are dropped.
+
+    Every match must hold one of the ``markers``, so a text without any of them need not be searched.
+    """
 
     kind: str
     role: Literal["identifier", "secret", "endpoint"]
     pattern: str
+    markers: Sequence[str] = ("",)
     confirm: str = ""
     strong: bool = False
 
@@ -30,19 +36,21 @@ _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _VALUE = r"[A-Za-z0-9+/_.=-]"
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
 _ACCOUNT_NAME = r"(?i)(?<![a-z])(?:user(?:_?name|_?id)?|uid|login|(?:client|account|app|key)_?(?:id|name))"
+_PASSPHRASE_NAME = r"(?i)(?<![a-z])(?:pwd|pass|passphrase|passcode)"
+_HOST_NAME = r"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint)"
+_SECRET_ASSIGNMENT = rf"{_SECRET_NAME}{_ASSIGNED}{_VALUE}"
+_SIGNS = (":", "=")
 
 DETECTORS = (
-    Detector(
-        "assign", "secret", rf"{_SECRET_NAME}{_ASSIGNED}{_VALUE}+", rf"^{_SECRET_NAME}{_ASSIGNED}{_VALUE}{{6}}", True
-    ),
-    Detector("access", "identifier", r"AKIA[A-Z0-9]{16,}", strong=True),
+    Detector("assign", "secret", f"{_SECRET_ASSIGNMENT}+", _SIGNS, confirm=f"^{_SECRET_ASSIGNMENT}{{6}}", strong=True),
+    Detector("access", "identifier", r"AKIA[A-Z0-9]{16,}", ["AKIA"], strong=True),
     Detector("hex", "secret", r"[0-9a-f]{24,}", strong=True),
-    Detector("account", "identifier", rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{2,}}"),
-    Detector("passphrase", "secret", rf"(?i)(?<![a-z])(?:pwd|pass|passphrase|passcode){_ASSIGNED}[^\s\"',;]{{4,}}"),
-    Detector("random", "secret", r"[A-Za-z0-9+/_-]{24,}={0,2}", r"^(?!//)(?=.*[0-9])(?=.*[a-z][A-Z])"),
-    Detector("userinfo", "secret", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@"),
-    Detector("url", "endpoint", r"\b[a-z][a-z0-9+]{1,15}+://[^\s\"'<>]+"),
-    Detector("host", "endpoint", rf"(?i)(?<![a-z])(?:host(?:name)?|server|endpoint){_ASSIGNED}[\w-]+\.[\w.:-]+"),
+    Detector("account", "identifier", rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{2,}}", _SIGNS),
+    Detector("passphrase", "secret", rf"{_PASSPHRASE_NAME}{_ASSIGNED}[^\s\"',;]{{4,}}", _SIGNS),
+    Detector("random", "secret", r"[a-zA-Z0-9+/_-]{24,}={0,2}", confirm=r"^(?!//)(?=.*[0-9])(?=.*[a-z][A-Z])"),
+    Detector("userinfo", "secret", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@", ["://"]),
+    Detector("url", "endpoint", r"\b[a-z][a-z0-9+]{1,15}+://[^\s\"'<>]+", ["://"]),
+    Detector("host", "endpoint", rf"{_HOST_NAME}{_ASSIGNED}[\w-]+\.[\w.:-]+", _SIGNS),
 )
 
 # A scope ends at a blank line, and before a section heading such as "[staging]".
@@ -53,7 +61,7 @@ _MATCHES = "array<struct<detector:int,position:int,skipped:int,length:int,confir
 _BREAK = -1
 
 
-def _matches(text: Column, detector: int, pattern: str, confirm: str = "") -> Column:
+def _matches(text: Column, detector: int, pattern: str, markers: Sequence[str] = ("",), confirm: str = "") -> Column:
     """Every match's length and its distance from the match before, in code points."""
 
     def measured(found: Column) -> Column:
@@ -65,13 +73,14 @@ def _matches(text: Column, detector: int, pattern: str, confirm: str = "") -> Co
             ),
         ).cast(_MATCHES)
 
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    is_marked = reduce(or_, (text.contains(marker) for marker in markers))
+    found = F.when(is_marked, F.regexp_extract_all(text, F.lit(pattern), 0))
     return let(found, lambda found: F.when(F.size(found) > 0, measured(found)).otherwise(F.array()))
 
 
 def _all_matches(text: Column, detectors: Sequence[Detector], scope_break: str) -> Column:
     """The matches of all detectors, and the scope breaks of a text that has several parts to keep apart."""
-    parts = F.concat(*(_matches(text, index, each.pattern, each.confirm) for index, each in enumerate(detectors)))
+    parts = F.concat(*(_matches(text, at, one.pattern, one.markers, one.confirm) for at, one in enumerate(detectors)))
     breaks = _matches(text, _BREAK, scope_break)
     return let(parts, lambda parts: F.when(F.size(parts) > 1, F.concat(parts, breaks)).otherwise(parts))
 
