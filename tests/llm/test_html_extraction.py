@@ -39,7 +39,7 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 
 def test_references_inline_markup_and_white_space():
-    html = "<article><p> caf&eacute; &amp;lt; &#x1F600;\n\t<b>bo</b>ld<br>next <a href='/'>link</a>. <p><i>open</article>"
+    html = "<article><p> caf&eacute; &amp;lt; &#x1F600;\n\t<b>bo</b>ld<br>next <a href=/>link</a>. <p><i>open</article>"
     assert main_blocks(html) == ["café &lt; 😀 bold next link.", "open"]
 
 

@@ -94,7 +94,8 @@ def test_samples_depend_on_the_row_key_and_not_on_other_rows(spark, vocabulary):
 
 def test_decoding_the_models_own_ids_and_odd_ones(spark, processor, vocabulary):
     text = "Grüße,  𐍈\nworld"
-    lists = [processor.encode(text, add_bos=True, add_eos=True), None, [], [None, -1, 10**6], [vocabulary.byte_ids[200]]]
+    own, half_a_character = processor.encode(text, add_bos=True, add_eos=True), [vocabulary.byte_ids[200]]
+    lists = [own, None, [], [None, -1, 10**6], half_a_character]
     table = frame(spark, enumerate(lists), "number int, ids array<int>")
     decoded = tuples_of(table.select("number", decode(F.col("ids"), vocabulary)))
     assert [each for _, each in decoded] == [text, None, "", "⁇  ⁇  ⁇ ", "�"]

@@ -99,7 +99,8 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_ngram_model(documents.where(~held_out), run_folder(spark, "language-model"))
     train_tokens = F.lit(model.estimator.tokens).cast("long").alias("train_tokens")
     scored = model.score(documents)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", train_tokens
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ SELECT doc_id,
        count(*) FILTER (kind = 'access') AS n_access,
        count(*) FILTER (kind = 'hex') AS n_hex,
        sha256(coalesce(
-           string_agg(kind || ':' || (stop - length(found)) || ':' || stop, ',' ORDER BY stop - length(found), place), ''
+           string_agg(concat_ws(':', kind, stop - length(found), stop), ',' ORDER BY stop - length(found), place), ''
        )) AS base_sha256
 FROM texts LEFT JOIN spans USING (doc_id)
 GROUP BY doc_id
