@@ -18,7 +18,7 @@ from trackflow.sources.workspace import run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects: also null and empty texts, and everything if nothing is labelled."""
+    """Drop what the compression classifier rejects: also null and empty texts, and all if nothing is labelled."""
     return classifier_for(docs, sf_dir).keep_good(spread(docs))
 
 
