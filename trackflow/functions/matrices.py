@@ -44,6 +44,19 @@ def in_slices[Rows: (pa.RecordBatch, pa.Table)](batches: Iterable[Rows], rows: i
             yield batch.slice(start, rows)
 
 
+def batch_to_bytes(batch: pa.RecordBatch) -> bytes:
+    """A batch with its schema as one value."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def batch_from_bytes(content: bytes | np.ndarray) -> pa.RecordBatch:
+    """Undo :func:`batch_to_bytes`."""
+    return pa.ipc.open_stream(pa.py_buffer(content)).read_next_batch()
+
+
 def top_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's ``k`` highest scores, ties by lowest column. Overwrites ``scores``."""
     rows = np.arange(len(scores))
@@ -96,12 +109,6 @@ class SparseRows:
         np.add.at(cells, self.rows * width + self.columns, self.values)
         return cells.reshape(len(self), width)
 
-    def merged(self, width: int) -> "SparseRows":
-        """The same rows with cells in the same place added up."""
-        places, positions = np.unique(self.rows * width + self.columns, return_inverse=True)
-        rows, columns = np.divmod(places, width)
-        return SparseRows.of(np.bincount(rows, minlength=len(self)), columns, np.bincount(positions, self.values))
-
     def compact(self) -> tuple[np.ndarray, np.ndarray]:
         """The columns that are in use, and the dense matrix of just those."""
         used, positions = np.unique(self.columns, return_inverse=True)
