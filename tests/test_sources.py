@@ -3,13 +3,13 @@
 import math
 from types import SimpleNamespace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, frame, rows_of, tuples_of
 from trackflow.config import Config
-from trackflow.sources.artifacts import ArtifactStore, load_arrays, save_arrays
+from trackflow.sources.artifacts import ArtifactStore
+from trackflow.sources.catalogue import read_tracks
 from trackflow.sources.datasets import check_output, read_dataset, write_dataset
 from trackflow.sources.filesystem import read_json, write_json
 from trackflow.sources.keyed_table import KeyedTable
@@ -111,11 +111,21 @@ def test_a_written_settings_file_can_be_edited_by_hand(spark, tmp_path):
     assert read_json(spark, f"{tmp_path}/settings.json") == {"neurons": 16}
 
 
-def test_arrays_come_back_with_their_shape_and_type(spark, tmp_path):
-    arrays = [np.arange(6, dtype=np.float32).reshape(2, 3), np.zeros((4, 0)), np.array([7])]
-    save_arrays(spark, f"{tmp_path}/arrays.parquet", arrays)
-    for loaded, saved in zip(load_arrays(spark, f"{tmp_path}/arrays.parquet"), arrays, strict=True):
-        np.testing.assert_array_equal(loaded, saved, strict=True)
+def test_one_csv_file_is_read_once_and_worked_on_by_several_tasks(spark, tmp_path):
+    (tmp_path / "tracks.csv").write_text("track_id,name\n" + "".join(f'{n},"two\nlines"\n' for n in range(40)))
+    tracks = read_tracks(spark, f"{tmp_path}/tracks.csv", "track_id bigint, name string")
+    assert not tracks.inputFiles()
+    assert tuples_of(tracks.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count") == [(10,)] * 4
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "json"])
+def test_lists_may_be_arrays_or_numbers_but_ids_may_not_be_null(spark, tmp_path, suffix):
+    rows = [(1, ["pop", None, "dub"], 1989), (2, [], None), (None, None, None)]
+    write_dataset(frame(spark, rows, "track_id int, tags array<string>, similar_tracks int"), f"{tmp_path}/t.{suffix}")
+    tracks = read_tracks(spark, f"{tmp_path}/t.{suffix}", "track_id bigint, tags string, similar_tracks string")
+    assert tuples_of(tracks, "tags", "similar_tracks") == [(None, None), ("", None), ("pop, dub", "1989")]
+    with pytest.raises(Exception, match="has no track_id"):
+        tracks.collect()
 
 
 def test_the_request_log_keeps_every_field(spark, tmp_path):

@@ -45,6 +45,11 @@ def join_entries(items: ColumnOrName, empty: str = EMPTY_LIST_TEXT) -> Column:
     return F.when(F.size(items) > 0, F.array_join(items, LIST_SEPARATOR)).otherwise(empty)
 
 
+def list_as_text(items: ColumnOrName) -> Column:
+    """An array of texts or numbers as the text that :func:`entries` reads; null elements are skipped."""
+    return F.array_join(as_column(items).cast("array<string>"), LIST_SEPARATOR)
+
+
 def split_entries(text: ColumnOrName) -> Column:
     """Undo :func:`join_entries`; the placeholder comes back as one entry."""
     return F.split(text, LIST_SEPARATOR)

@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from trackflow.functions import quoted
+from trackflow.functions.text import list_as_text
+from trackflow.session import task_count
 from trackflow.sources.filesystem import exists, matching_paths, stored_bytes
+from trackflow.sources.workspace import materialize
 
 _TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 # RFC 4180 with nothing trimmed. Null is written as a bare empty field and the empty text as "".
@@ -54,7 +57,10 @@ def open_dataset(spark: SparkSession, path: str, schema: StructType | str | None
 
 
 def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns by name, whatever else the files hold; fail if one of them is missing."""
+    """Read the declared columns by name, whatever else the files hold; fail if one of them is missing.
+
+    An array that is declared as text becomes a comma-separated list.
+    """
     declared = StructType.fromDDL(schema)
     if format_of(path) == "json":
         return open_dataset(spark, path, declared)
@@ -65,7 +71,9 @@ def read_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if format_of(path) == "csv":
         in_file_order = [declared[n] if n in declared.names else StructField(n, StringType()) for n in found.columns]
         found = open_dataset(spark, path, StructType(in_file_order))
-    return conform(found, schema)
+    texts = {field.name for field in declared if isinstance(field.dataType, StringType)}
+    arrays = [field.name for field in found.schema if field.name in texts and isinstance(field.dataType, ArrayType)]
+    return conform(found.withColumns({name: list_as_text(name) for name in arrays}), schema)
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -87,14 +95,18 @@ def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 
 def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
-    """Share a scan of a few modest files out over the cores before costly per-row work.
+    """Share a scan that has too few tasks of its own out over the cores, before costly per-row work.
 
-    A CSV file or a Parquet row group is read by one task however long parsing its rows takes. Large inputs have
-    enough tasks of their own and are left alone. Rows are placed by their first column, which should be an id.
+    A CSV file may hold quoted line breaks, so one task reads it however large it is. Its rows are therefore always
+    dealt out and stored, and the file is read once. Other formats split by themselves unless they are a few modest
+    files, whose rows are then placed by their first column, which should be an id.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = rows.inputFiles() if files is None else files
+    if not rows.isStreaming and any(file.lower().endswith(".csv") for file in files):
+        size = sum(stored_bytes(spark, file) for file in files)
+        return materialize(rows.repartition(max(task_count(spark), size // _MOST_BYTES_PER_TASK)))
     if len(files) * _LEAST_SPEEDUP > cores:
         return rows
     size = sum(stored_bytes(spark, file) for file in files)
@@ -104,7 +116,9 @@ def spread(rows: DataFrame, files: Sequence[str] | None = None) -> DataFrame:
     return rows.repartition(tasks, quoted(rows.columns[0]))
 
 
-def write_dataset(rows: DataFrame, path: str, mode: Mode = "create", partition_by: Sequence[str] = ()) -> None:
+def write_dataset(
+    rows: DataFrame, path: str, mode: Mode = "create", partition_by: Sequence[str] = (), **options: str
+) -> None:
     """Write rows as a folder of files.
 
     By default the path must be new. 'replace' takes the place of an earlier run's output, and of nothing else.
@@ -115,7 +129,8 @@ def write_dataset(rows: DataFrame, path: str, mode: Mode = "create", partition_b
             raise FileExistsError(f"{path} already exists")
         if stored_bytes(spark, path) and not _is_earlier_output(rows, path):
             raise FileExistsError(f"{path} exists and is not the output of an earlier run")
-    rows.write.save(path, file_format, _SAVE_MODES[mode], list(partition_by) or None, **WRITE_OPTIONS[file_format])
+    options = WRITE_OPTIONS[file_format] | options
+    rows.write.save(path, file_format, _SAVE_MODES[mode], list(partition_by) or None, **options)
 
 
 def _is_earlier_output(rows: DataFrame, path: str) -> bool:

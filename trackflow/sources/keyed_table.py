@@ -22,6 +22,8 @@ class KeyedTable:
     complete. A job that stops midway therefore leaves the table as it was. Readers take each key's newest row.
     When the changes outweigh the last snapshot they are folded into a new one; folders older than the newest
     snapshot are never read again and can be left to a retention policy. A table has one writer at a time.
+
+    A table without keys only ever gains rows, and is read without a shuffle.
     """
 
     spark: SparkSession
@@ -31,7 +33,7 @@ class KeyedTable:
 
     def last_version(self) -> int | None:
         """The number of the newest complete upsert; None for a table that was never written."""
-        return max((_version_of(name) for name in folders_holding(self.spark, self.path)), default=None)
+        return max(map(_version_of, self._complete_folders()), default=None)
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether nothing was written yet, or nothing before the given version."""
@@ -43,7 +45,7 @@ class KeyedTable:
         if not folders:
             return empty_frame(self.spark, self.schema)
         rows = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}").parquet(*folders)
-        if len(folders) > 1:
+        if len(folders) > 1 and self.keys:
             others = F.struct(*(name for name in rows.columns if name not in self.keys))
             newest = rows.groupBy(*self.keys).agg(F.max_by(others, "_version").alias("newest"))
             rows = newest.select(*self.keys, "newest.*")
@@ -88,9 +90,12 @@ class KeyedTable:
         if sum(stored_bytes(self.spark, folder) for folder in changes) >= stored_bytes(self.spark, snapshot):
             self._write(self.read().withColumn("_removed", F.lit(False)), "snapshot", version)
 
+    def _complete_folders(self) -> list[str]:
+        return [name for name in folders_holding(self.spark, self.path) if name.startswith(("snapshot-", "changes-"))]
+
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest snapshot followed by the changes made after it."""
-        names = [n for n in folders_holding(self.spark, self.path) if before is None or _version_of(n) < before]
+        names = [name for name in self._complete_folders() if before is None or _version_of(name) < before]
         if not names:
             return []
         snapshot = max(name for name in names if name.startswith("snapshot"))
