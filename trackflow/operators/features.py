@@ -134,10 +134,15 @@ class CatalogueStatistics:
             .agg(F.avg(credited).alias("level"), F.count("*").alias("tracks"))
         )
         titles = tracks.groupBy(F.col("name").alias("entry")).agg(F.max_by("log_playcount", "track_id").alias("level"))
+        return cls.of(artists, tags, titles)
+
+    @classmethod
+    def of(cls, artists: DataFrame, tags: DataFrame, titles: DataFrame) -> "CatalogueStatistics":
+        """The statistics with the given tables."""
         overall_mean = F.try_divide(F.sum("artist_sum"), F.sum("artist_rows"))
         return cls(
             *concurrently(
-                tracks.sparkSession,
+                artists.sparkSession,
                 lambda: Lookup(artists, ["artist"], overall_mean=overall_mean),
                 lambda: Lookup(tags, ["entry"]),
                 lambda: Lookup(titles, ["entry"]),
@@ -210,10 +215,19 @@ def track_features(cleaned: DataFrame, first_tag_only: bool = False) -> DataFram
     Tracks with a negative or unknown playcount take no part. Tracks without a name or artist count towards the
     statistics but get no row.
     """
-    tracks = own_features(cleaned.where(F.col("playcount") >= 0))
-    statistics = CatalogueStatistics.fit(tracks, first_tag_only)
+    tracks = counted_tracks(cleaned)
+    return feature_table(tracks.dropna(subset=["name", "artist"]), CatalogueStatistics.fit(tracks, first_tag_only))
+
+
+def counted_tracks(cleaned: DataFrame) -> DataFrame:
+    """The :func:`own_features` of the cleaned tracks that a catalogue's statistics cover."""
+    return own_features(cleaned.where(F.col("playcount") >= 0))
+
+
+def feature_table(tracks: DataFrame, statistics: CatalogueStatistics) -> DataFrame:
+    """One row of the feature table for each track with its :func:`own_features`."""
     flags = TagFlags.of(statistics.top_tags(FLAGGED_TAGS))
-    features = statistics.apply(tracks.dropna(subset=["name", "artist"]), "track_id").withColumns(
+    features = statistics.apply(tracks, "track_id").withColumns(
         {
             "num_tags_x_avg_similar": F.col("num_tags") * F.col("avg_similar_tracks_playcount"),
             "tag_popularity_score": flags.score(flags.raised("tags")),

@@ -8,8 +8,8 @@ from trackflow.functions.numeric import or_zero
 from trackflow.functions.text import LIST_SEPARATOR
 from trackflow.operators.lookup import Lookup
 from trackflow.operators.ordering import number_rows
+from trackflow.sources.schemas import TRACK_KEY
 
-TRACK_KEY = ["name", "artist"]
 # The two calls made per chart track, and the catalogue column that each fills.
 DETAIL_CALLS = {"tags": "tags", "similar": "similar_tracks"}
 
@@ -158,3 +158,25 @@ def apply_chart_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("was_stored"), "inserted").when(unchanged, "unchanged").otherwise("updated")
     both = stored.withColumn("was_stored", F.lit(True)).join(fresh, TRACK_KEY, "full")
     return both.withColumns({**merged, "outcome": outcome}).drop("was_stored", "fresh")
+
+
+def apply_details(tracks: DataFrame, responses: DataFrame) -> DataFrame:
+    """Replace each list of one row per track by its latest answered one unless that is empty; add ``relisted``."""
+    columns = list(DETAIL_CALLS.values())
+    details = latest_details(parse_detail_responses(responses)).select(*TRACK_KEY, F.struct(*columns).alias("fresh"))
+    lists = {
+        name: F.when(F.size(f"fresh.{name}") > 0, F.array_join(f"fresh.{name}", LIST_SEPARATOR)).otherwise(F.col(name))
+        for name in columns
+    }
+    relisted = F.struct(*(text.alias(name) for name, text in lists.items())) != F.struct(*columns)
+    return tracks.join(details, TRACK_KEY, "left").withColumns({**lists, "relisted": relisted}).drop("fresh")
+
+
+def number_new_tracks(tracks: DataFrame, count: int, lowest_used: int, highest_used: int) -> DataFrame:
+    """Give the ``count`` stored tracks without an id, by name and artist, the ids after all that are in use.
+
+    If there is no room after them, the new ids lie before them.
+    """
+    first = highest_used + 1 if highest_used + count < 2**63 else lowest_used - count
+    numbered, _ = number_rows(tracks.where(F.isnull("track_id")), TRACK_KEY, "track_id", first)
+    return tracks.where(F.isnotnull("track_id")).unionByName(numbered)
