@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackflow.config import Config
 from trackflow.functions.time import DAY
 from trackflow.operators import alerts
-from trackflow.operators.gauges import aligned_windows
+from trackflow.operators.gauges import aligned_windows, distinct_points
 from trackflow.operators.runs import durations
 from trackflow.plans import JobResult, finished
 from trackflow.sources.datasets import read_dataset
@@ -106,4 +106,4 @@ def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_metric_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's metrics aligned to UTC days: the mean, and the change from the first reading to the last."""
-    return aligned_windows(load_table(spark, data_dir, "metric_points"), DAY)
+    return aligned_windows(distinct_points(load_table(spark, data_dir, "metric_points")), DAY)

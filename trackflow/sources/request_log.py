@@ -1,12 +1,15 @@
-"""The request log: one JSON line per served request, filed in one folder per model."""
+"""The request log: one JSON line per served request, filed in one folder per model and within it by day."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.functions.time import utc_day
 from trackflow.sources.datasets import format_of, read_dataset, write_dataset
+from trackflow.sources.filesystem import matching_paths
 from trackflow.sources.schemas import RESPONSE
+from trackflow.sources.workspace import materialize_with
 
-FOLDER_COLUMN = "model"
+_FOLDERS = ["model", "day"]
 
 _FIELDS = (
     f"request_id bigint, model_name string, model_version string, request string, response {RESPONSE},"
@@ -14,9 +17,9 @@ _FIELDS = (
 )
 
 
-def log_entries(requests: DataFrame) -> DataFrame:
-    """Requests in the layout of the log, with the name of the folder that each belongs in."""
-    return requests.select(
+def append_to_log(requests: DataFrame, path: str) -> None:
+    """Add the requests that the log at a ``.json`` path does not hold yet; only the days that they touch are read."""
+    entries = requests.dropDuplicates(["request_id"]).select(
         "request_id",
         "model_name",
         "model_version",
@@ -24,18 +27,19 @@ def log_entries(requests: DataFrame) -> DataFrame:
         "response",
         "latency_ms",
         F.col("ts").alias("timestamp"),
-        F.url_encode("model_name").alias(FOLDER_COLUMN),
+        F.url_encode("model_name").alias("model"),
+        utc_day("ts").cast("string").alias("day"),
     )
-
-
-def append_to_log(requests: DataFrame, path: str) -> None:
-    """Add a batch of requests to the log at a ``.json`` path."""
-    write_dataset(log_entries(requests), path, mode="append", partition_by=[FOLDER_COLUMN])
+    entries, touched = materialize_with(entries, days=F.collect_set("day"))
+    spark = requests.sparkSession
+    if folders := [found for day in touched["days"] for found in matching_paths(spark, f"{path}/model=*/day={day}")]:
+        entries = entries.join(spark.read.schema("request_id bigint").json(folders), "request_id", "left_anti")
+    write_dataset(entries.hint("rebalance", *_FOLDERS), path, mode="append", partition_by=_FOLDERS)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """All requests in JSON log folders, or in a Parquet table of requests."""
     if format_of(path) == "json":
         entries = read_dataset(spark, path, f"{_FIELDS}, timestamp timestamp")
-        return entries.drop(FOLDER_COLUMN).withColumnRenamed("timestamp", "ts")
+        return entries.drop(*_FOLDERS).withColumnRenamed("timestamp", "ts")
     return read_dataset(spark, path, f"{_FIELDS}, ts timestamp")

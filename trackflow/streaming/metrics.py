@@ -1,22 +1,20 @@
-"""Windows, current values and drift alerts from the stream of metric points."""
+"""Windows, current values and alerts from the stream of metric points."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackflow.operators.alerts import (
-    DRIFT_LIMITS,
-    LONGEST_GAP_SECONDS,
-    SUSTAINED_BREACH,
-    SUSTAINED_SECONDS,
-    readings,
-    sustained_breaches,
-    watched,
-)
-from trackflow.operators.gauges import ALIGNMENT_SECONDS, GAUGE, aligned_windows, latest_values
+from trackflow.functions.time import DAY
+from trackflow.operators import alerts
+from trackflow.operators.alerts import LONGEST_GAP_SECONDS, SUSTAINED_BREACH, SUSTAINED_SECONDS, Limit, readings
+from trackflow.operators.gauges import ALIGNMENT_SECONDS, GAUGE, aligned_windows, finite_points, latest_values
 from trackflow.plans import JobResult, finished
+from trackflow.plans.alerting import ACCURACY_ALERTS, REPLICA_SERIES
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import run_folder
+from trackflow.streaming.history import History
 from trackflow.streaming.revisions import RevisedTable
 from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
@@ -24,7 +22,6 @@ SERIES = ["model_name", "metric"]
 
 WINDOWS = "model_name string, metric string, window_start timestamp, points bigint, mean_value double, delta double"
 GAUGES = "model_name string, metric string, replica_name string, ts timestamp, value double"
-DRIFT_ALERTS = f"model_name string, metric string, {SUSTAINED_BREACH}"
 
 
 def run_window_stream(
@@ -36,9 +33,13 @@ def run_window_stream(
 ) -> JobResult:
     """Keep a table of each model's metrics aligned to windows."""
     table = KeyedTable(spark, f"{output_folder}/windows", WINDOWS, [*SERIES, "window_start"])
+    history = History(f"{output_folder}/points.parquet")
+
+    def store(points: DataFrame, batch: int) -> None:
+        table.upsert(aligned_windows(history.complete(points, batch, SERIES, window_seconds), window_seconds), batch)
+
     job = StreamJob(spark, output_folder, options)
-    points = job.follow(points_path, "metric_points")
-    job.run(windows=in_batches(aligned_windows(points, window_seconds), table.upsert))
+    job.run(windows=in_batches(finite_points(job.follow(points_path, "metric_points")), store))
     return finished("window stream", table.read())
 
 
@@ -53,6 +54,26 @@ def run_gauge_stream(
     return finished("gauge stream", table.read())
 
 
+def _follow_breaches(
+    job: StreamJob, points_path: str, series: Sequence[str], limits: Sequence[Limit], duration: int
+) -> DataFrame:
+    """Keep a table of the times that a series broke its limit for ``duration`` seconds, and return it."""
+    schema = ", ".join([*(f"{name} string" for name in series), SUSTAINED_BREACH])
+    breaches = RevisedTable(
+        results=KeyedTable(job.spark, f"{job.folder}/alerts", schema, [*series, "started_at"]),
+        history=History(f"{job.folder}/readings.parquet"),
+        series=series,
+        compute=lambda rows: alerts.sustained_breaches(readings(rows, series), series, limits, duration),
+        begins="started_at",
+        ends=F.col("ended_at"),
+        # A run that is too short to be stored yet began no earlier than this before the reading that extends it.
+        reach=duration + LONGEST_GAP_SECONDS,
+    )
+    points = alerts.watched(job.follow(points_path, "metric_points"), limits).select(*series, "ts", "value")
+    job.run(alerts=in_batches(points, lambda rows, batch: breaches.absorb(readings(rows, series), batch)))
+    return breaches.results.read()
+
+
 def run_drift_alert_stream(
     spark: SparkSession,
     points_path: str,
@@ -61,20 +82,50 @@ def run_drift_alert_stream(
     options: StreamOptions = CATCH_UP,
 ) -> JobResult:
     """Keep a table of the times that data, prediction or schema drift lasted for the given duration."""
-    alerts = RevisedTable(
-        results=KeyedTable(spark, f"{output_folder}/alerts", DRIFT_ALERTS, [*SERIES, "started_at"]),
-        history_path=f"{output_folder}/readings.parquet",
-        series=SERIES,
-        compute=lambda rows: sustained_breaches(readings(rows, SERIES), SERIES, DRIFT_LIMITS, duration_seconds),
+    job = StreamJob(spark, output_folder, options)
+    table = _follow_breaches(job, points_path, SERIES, alerts.DRIFT_LIMITS, duration_seconds)
+    return finished("drift alert stream", table)
+
+
+def run_resource_alert_stream(
+    spark: SparkSession,
+    points_path: str,
+    output_folder: str,
+    metrics: Sequence[str] = alerts.RESOURCE_METRICS,
+    limit: float = alerts.RESOURCE_LIMIT,
+    duration_seconds: int = SUSTAINED_SECONDS,
+    options: StreamOptions = CATCH_UP,
+) -> JobResult:
+    """Keep a table of the times that one of a replica's metrics stayed above the limit for the given duration."""
+    job, limits = StreamJob(spark, output_folder, options), [Limit(metric, limit) for metric in metrics]
+    table = _follow_breaches(job, points_path, REPLICA_SERIES, limits, duration_seconds)
+    return finished("resource alert stream", table)
+
+
+def run_accuracy_alert_stream(
+    spark: SparkSession,
+    points_path: str,
+    output_folder: str,
+    floor: float = alerts.ACCURACY_FLOOR,
+    drop_limit: float = alerts.ACCURACY_DROP_LIMIT,
+    options: StreamOptions = CATCH_UP,
+) -> JobResult:
+    """Keep a table of the times that a model's accuracy stayed below the floor or fell too far within a day."""
+    breaches = RevisedTable(
+        results=KeyedTable(spark, f"{output_folder}/alerts", ACCURACY_ALERTS, ["model_name", "alert", "started_at"]),
+        history=History(f"{output_folder}/points.parquet"),
+        series=["model_name"],
+        compute=lambda points: alerts.accuracy_breaches(points, floor, drop_limit),
         begins="started_at",
-        ends=F.col("ended_at"),
-        # A run that is too short to be stored yet began no earlier than this before the reading that extends it.
-        reach=duration_seconds + LONGEST_GAP_SECONDS,
+        ends=F.when(F.col("alert") == "below_floor", F.col("ended_at")),
+        # A point changes the mean of its whole day, which is compared with that of the day before.
+        window=DAY,
+        context=DAY,
     )
     job = StreamJob(spark, output_folder, options)
-    points = watched(job.follow(points_path, "metric_points"), DRIFT_LIMITS).select(*SERIES, "ts", "value")
-    job.run(alerts=in_batches(points, lambda rows, batch: alerts.absorb(readings(rows, SERIES), batch)))
-    return finished("drift alert stream", alerts.results.read())
+    points = finite_points(job.follow(points_path, "metric_points").where(F.col("metric") == "accuracy"))
+    job.run(alerts=in_batches(points, lambda rows, batch: breaches.absorb(rows.distinct(), batch)))
+    return finished("accuracy alert stream", breaches.results.read())
 
 
 def stream_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +141,15 @@ def stream_latest_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a model's data, prediction or schema drift lasted for five minutes."""
     return run_drift_alert_stream(spark, table_path(data_dir, "metric_points"), run_folder(spark, "drift-alerts")).table
+
+
+def stream_resource_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a replica's CPU, memory or GPU use stayed above 80% for five minutes, from the stream of points."""
+    output_folder = run_folder(spark, "resource-alerts")
+    return run_resource_alert_stream(spark, table_path(data_dir, "metric_points"), output_folder).table
+
+
+def stream_accuracy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a model's accuracy stayed below the floor or fell from one day to the next, from the stream of points."""
+    output_folder = run_folder(spark, "accuracy-alerts")
+    return run_accuracy_alert_stream(spark, table_path(data_dir, "metric_points"), output_folder).table

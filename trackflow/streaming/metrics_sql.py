@@ -1,5 +1,6 @@
 """The final results of :mod:`trackflow.streaming.metrics` in DuckDB SQL."""
 
+from trackflow.plans.alerting_sql import ACCURACY_ALERTS, RESOURCE_ALERTS
 from trackflow.plans.common_sql import POINTS, aligned_windows, sustained_breaches
 
 STREAM_METRIC_WINDOWS = aligned_windows("5 minutes")
@@ -13,3 +14,7 @@ STREAM_DRIFT_ALERTS = sustained_breaches(
     "model_name, metric",
     "(metric IN ('data_drift', 'prediction_drift') AND value > 0.1 OR metric = 'schema_drift' AND value >= 1)",
 )
+
+STREAM_ACCURACY_ALERTS = ACCURACY_ALERTS
+
+STREAM_RESOURCE_ALERTS = RESOURCE_ALERTS

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from trackflow.functions.numeric import finite_or_null
 from trackflow.functions.sampling import is_drawn
-from trackflow.functions.time import HOUR
+from trackflow.functions.time import HOUR, MINUTE
 from trackflow.operators.alerts import LATENCY_LIMIT_MS, latency_alerts
-from trackflow.operators.copies import drop_copies
 from trackflow.operators.gauges import latency_histogram, minute_latencies, per_window
 from trackflow.operators.requests import SCHEMA_VERSION, VIOLATIONS, violates_schema, with_findings
 from trackflow.plans import JobResult, finished
 from trackflow.plans.monitoring import read_schemas
-from trackflow.sources.datasets import WRITE_OPTIONS
 from trackflow.sources.keyed_table import KeyedTable
-from trackflow.sources.request_log import FOLDER_COLUMN, log_entries, read_requests
+from trackflow.sources.request_log import append_to_log, read_requests
 from trackflow.sources.serving_statistics import append_statistics
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import materialize, run_folder
+from trackflow.streaming.history import History
 from trackflow.streaming.revisions import RevisedTable
 from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
@@ -28,10 +27,7 @@ HOURLY_VALIDATION = f"{_HOUR}, malformed bigint, violating bigint, mean_latency_
 HOURLY_LATENCIES = f"{_HOUR}, observed bigint, sum_ms double, buckets array<bigint>"
 LATENCY_ALERTS = "model_name string, started_at timestamp, ended_at timestamp, requests bigint, peak_mean_ms double"
 
-
-def first_deliveries(requests: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each streamed request, once. The time is in the key so that a watermark can retire it."""
-    return drop_copies(requests.select("request_id", "model_name", "ts", *columns), ["request_id", "ts"])
+_TIMED = ["request_id", "model_name", "ts", "latency_ms"]
 
 
 def run_request_sampling(
@@ -45,9 +41,7 @@ def run_request_sampling(
     log_path = f"{output_folder}/requests.json"
     job = StreamJob(spark, output_folder, options)
     sampled = job.follow(requests_path, "request_logs").where(is_drawn("request_id", rate, "request log"))
-    entries = log_entries(first_deliveries(sampled, "model_version", "request", "response", "latency_ms"))
-    writer = entries.writeStream.format("json").options(path=log_path, **WRITE_OPTIONS["json"])
-    job.run(log=writer.partitionBy(FOLDER_COLUMN))
+    job.run(log=in_batches(sampled, lambda requests, batch: append_to_log(requests, log_path)))
     logged = read_requests(spark, log_path).select("request_id", "model_name", "request", "latency_ms", "ts")
     return finished("request sampling", logged)
 
@@ -62,22 +56,24 @@ def run_request_validation(
 ) -> JobResult:
     """Check arriving requests against their schemas, keep hourly figures, and append them to the serving statistics."""
     table = KeyedTable(spark, f"{output_folder}/hours", HOURLY_VALIDATION, ["model_name", "hour_start"])
-    job = StreamJob(spark, output_folder, options)
-    requests = first_deliveries(job.follow(requests_path, "request_logs"), "request", "latency_ms")
-    hours = per_window(
-        with_findings(requests, read_schemas(spark, schemas_path, schema_version)),
-        ["model_name"],
-        HOUR,
-        "hour_start",
-        requests=F.count("*"),
-        malformed=F.count_if(~F.col("valid")),
-        violating=F.when(F.bool_or("has_schema"), F.count_if(violates_schema())),
-        mean_latency_ms=F.avg(finite_or_null("latency_ms")),
-        **{name: F.count_if(F.array_size(name) > 0) for name in VIOLATIONS},
-    )
-
-    def store(changed: DataFrame, batch: int) -> None:
-        changed = materialize(changed)
+    history, schemas = History(f"{output_folder}/findings.parquet"), read_schemas(spark, schemas_path, schema_version)
+
+    def store(requests: DataFrame, batch: int) -> None:
+        kinds = ((F.array_size(name) > 0).alias(name) for name in VIOLATIONS)
+        violating = violates_schema().alias("violating")
+        checked = with_findings(requests, schemas).select(*_TIMED, "valid", "has_schema", violating, *kinds)
+        hours = per_window(
+            history.complete(checked, batch, ["model_name"], HOUR),
+            ["model_name"],
+            HOUR,
+            "hour_start",
+            requests=F.count("*"),
+            malformed=F.count_if(~F.col("valid")),
+            violating=F.when(F.bool_or("has_schema"), F.count_if("violating")),
+            mean_latency_ms=F.avg(finite_or_null("latency_ms")),
+            **{name: F.count_if(name) for name in VIOLATIONS},
+        )
+        changed = materialize(hours)
         figures = F.struct("hour_start", "requests", "malformed", "violating", "mean_latency_ms")
         documented = changed.withColumns(
             {"statistics": F.to_json(figures, {"timeZone": "UTC"}), "anomalies": F.to_json(F.struct(*VIOLATIONS))}
@@ -85,7 +81,9 @@ def run_request_validation(
         append_statistics(documented, output_folder, batch)
         table.upsert(changed, batch)
 
-    job.run(hours=in_batches(hours, store))
+    job = StreamJob(spark, output_folder, options)
+    arriving = job.follow(requests_path, "request_logs", for_parsing=True)
+    job.run(hours=in_batches(arriving.select(*_TIMED, "request"), store))
     return finished("request validation", table.read())
 
 
@@ -94,9 +92,13 @@ def run_latency_histogram(
 ) -> JobResult:
     """Keep a table of hourly request counters and cumulative latency buckets."""
     table = KeyedTable(spark, f"{output_folder}/counters", HOURLY_LATENCIES, ["model_name", "hour_start"])
+    history = History(f"{output_folder}/latencies.parquet")
+
+    def store(requests: DataFrame, batch: int) -> None:
+        table.upsert(latency_histogram(history.complete(requests, batch, ["model_name"], HOUR)), batch)
+
     job = StreamJob(spark, output_folder, options)
-    requests = first_deliveries(job.follow(requests_path, "request_logs"), "latency_ms")
-    job.run(counters=in_batches(latency_histogram(requests), table.upsert))
+    job.run(counters=in_batches(job.follow(requests_path, "request_logs").select(*_TIMED), store))
     return finished("latency histogram", table.read())
 
 
@@ -108,25 +110,18 @@ def run_latency_alert_stream(
     options: StreamOptions = CATCH_UP,
 ) -> JobResult:
     """Keep a table of the runs of minutes in which a model's mean latency was above the limit."""
-
-    def find_alerts(updates: DataFrame) -> DataFrame:
-        # A minute is in the history once for each batch that added to it; the fullest entry is the current one.
-        minutes = updates.groupBy("model_name", F.col("ts").alias("window_start")).agg(
-            F.max("requests").alias("requests"), F.max_by("mean_ms", "requests").alias("mean_ms")
-        )
-        return latency_alerts(minutes, limit_ms)
-
     alerts = RevisedTable(
         results=KeyedTable(spark, f"{output_folder}/alerts", LATENCY_ALERTS, ["model_name", "started_at"]),
-        history_path=f"{output_folder}/minutes.parquet",
+        history=History(f"{output_folder}/latencies.parquet"),
         series=["model_name"],
-        compute=find_alerts,
+        compute=lambda requests: latency_alerts(minute_latencies(requests.distinct()), limit_ms),
         begins="started_at",
         ends=F.col("ended_at"),
+        window=MINUTE,
     )
     job = StreamJob(spark, output_folder, options)
-    requests = first_deliveries(job.follow(requests_path, "request_logs"), "latency_ms")
-    job.run(alerts=in_batches(minute_latencies(requests).withColumnRenamed("window_start", "ts"), alerts.absorb))
+    requests = job.follow(requests_path, "request_logs").select(*_TIMED)
+    job.run(alerts=in_batches(requests, lambda rows, batch: alerts.absorb(rows.distinct(), batch)))
     return finished("latency alert stream", alerts.results.read())
 
 

@@ -1,18 +1,17 @@
 """Results that depend on the order of a series' rows, kept right when rows arrive late."""
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trackflow.functions.time import DAY, plus_seconds, slot_number
+from trackflow.functions.time import DAY, plus_seconds, slot_start
 from trackflow.operators.lookup import Lookup
-from trackflow.sources.datasets import write_dataset
-from trackflow.sources.filesystem import matching_paths
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.workspace import materialize, materialize_counted
+from trackflow.streaming.history import History
 
 
 @dataclass(frozen=True)
@@ -20,51 +19,58 @@ class RevisedTable:
     """A stored table of ``compute`` over all rows of a stream, of which each batch recomputes only the end.
 
     A late row can start, split or join alerts that were already stored, so no bounded state can describe a series.
-    Instead the rows are kept in a history that is filed by day. Each batch recomputes the series it touches from
-    ``reach`` seconds before its earliest ``ts``, or from where a stored result ``begins`` if that result's
-    influence only ``ends`` after that. The history that a batch reads thus depends on how late its rows are, not on
-    the age of the stream. So do the stored results it reads, if none lasts more than ``longest`` seconds.
+    Instead the rows are kept in a history. Each batch recomputes the series it touches from ``reach`` seconds before
+    the ``window`` of its earliest ``ts``, or from where a stored result ``begins`` if that result's influence only
+    ``ends`` after that. Results may also depend on the rows of the ``context`` seconds before they begin. The
+    history that a batch reads thus depends on how late its rows are, not on the age of the stream. So do the stored
+    results it reads, if none lasts more than ``longest`` seconds.
 
     A batch that is run again adds its rows to the history again, so repeated rows must not matter to ``compute``.
     """
 
     results: KeyedTable
-    history_path: str
+    history: History
     series: Sequence[str]
     compute: Callable[[DataFrame], DataFrame]
     begins: str
     ends: Column
     reach: int = 0
+    window: int | None = None
+    context: int = 0
     longest: int | None = None
 
     def absorb(self, rows: DataFrame, batch: int) -> tuple[DataFrame, DataFrame | None]:
         """Take in a batch, and return the recomputed results and the stored ones they replace."""
         rows, count = materialize_counted(rows)
-        filed = rows.withColumn("day", slot_number("ts", DAY)).hint("rebalance", "day")
-        write_dataset(filed, self.history_path, "append", partition_by=["day"])
-        replaced = None
-        if count and not self.results.is_new(before=batch):
-            restarts, replaced = self._reopen(rows, self.results.read(before=batch))
-            recent = restarts.attach(self._history(rows.schema, restarts.totals["first_day"]), "inner")
-            rows = recent.where(F.col("ts") >= F.col("restart")).select(*rows.columns)
-        recomputed = materialize(self.compute(rows))
+        self.history.append(rows)
+        if count == 0 or self.results.is_new(before=batch):
+            recomputed, replaced = materialize(self.compute(rows)), None
+        else:
+            restarts, stored = self._restarts(rows, self.results.read(before=batch))
+            days = range((restarts.totals["first_second"] - self.context) // DAY, sys.maxsize)
+            recent = self._since(restarts, self.history.read(rows, days), plus_seconds("ts", self.context))
+            recomputed = materialize(self._since(restarts, self.compute(recent), F.col(self.begins)))
+            replaced = self._since(restarts, stored, F.col(self.begins))
         self.results.upsert(recomputed, batch, replacing=replaced)
         return recomputed, replaced
 
-    def _reopen(self, arrived: DataFrame, stored: DataFrame) -> tuple[Lookup, DataFrame]:
-        """The ``restart`` from which each touched series must be recomputed, and its stored results from then on."""
-        restart = F.col("restart")
-        earliest = arrived.groupBy(*self.series).agg(plus_seconds(F.min("ts"), -self.reach).alias("restart"))
-        touched = Lookup(earliest, self.series, first_second=F.min(F.unix_seconds(restart)))
+    def _restarts(self, arrived: DataFrame, stored: DataFrame) -> tuple[Lookup, DataFrame]:
+        """The ``restart`` from which each touched series must be recomputed, and the stored results that may matter."""
+        restart, first_second = F.col("restart"), F.min(F.unix_seconds("restart"))
+        earliest = slot_start(F.min("ts"), self.window) if self.window else F.min("ts")
+        touched = self._keyed(arrived).groupBy("_series").agg(plus_seconds(earliest, -self.reach).alias("restart"))
+        touched = Lookup(touched, ["_series"], first_second=first_second)
         if self.longest is not None:
             horizon = F.timestamp_seconds(F.lit(touched.totals["first_second"] - self.longest))
             stored = stored.where(F.col(self.begins) >= horizon)
-        reopened = touched.attach(stored, "inner").where(self.ends >= restart).select(*self.series, self.begins)
-        per_series = touched.table.union(reopened).groupBy(*self.series).agg(F.min(restart).alias("restart"))
-        restarts = Lookup(per_series, self.series, first_day=F.min(slot_number(restart, DAY)))
-        return restarts, restarts.attach(stored, "inner").where(F.col(self.begins) >= restart)
+        reopened = touched.attach(self._keyed(stored), "inner").where(self.ends >= restart)
+        both = touched.table.union(reopened.select("_series", self.begins))
+        per_series = both.groupBy("_series").agg(F.min(restart).alias("restart"))
+        return Lookup(per_series, ["_series"], first_second=first_second), stored
 
-    def _history(self, schema: StructType, first_day: int) -> DataFrame:
-        spark = self.results.spark
-        days = matching_paths(spark, f"{self.history_path}/day=*")
-        return spark.read.schema(schema).parquet(*(day for day in days if int(day.rpartition("=")[2]) >= first_day))
+    def _since(self, restarts: Lookup, rows: DataFrame, time: Column) -> DataFrame:
+        return restarts.attach(self._keyed(rows), "inner").where(time >= F.col("restart")).select(*rows.columns)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        # As fields of a struct, nulls are equal to each other in a join.
+        return rows.withColumn("_series", F.struct(*self.series))

@@ -9,6 +9,7 @@ from trackflow.plans import JobResult, finished
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.tables import table_path
 from trackflow.sources.workspace import run_folder
+from trackflow.streaming.history import History
 from trackflow.streaming.revisions import RevisedTable
 from trackflow.streaming.runner import CATCH_UP, StreamJob, StreamOptions, in_batches
 
@@ -21,7 +22,7 @@ def cooldown_decisions(spark: SparkSession, folder: str, seconds: int) -> Revise
     """The stored decision on every (event_id, model_name, ts) trigger. A late trigger can overturn later ones."""
     return RevisedTable(
         results=KeyedTable(spark, f"{folder}/decisions", DECISIONS, TRIGGER_KEY),
-        history_path=f"{folder}/triggers.parquet",
+        history=History(f"{folder}/triggers.parquet"),
         series=["model_name"],
         compute=lambda triggers: apply_cooldown(triggers.distinct(), seconds),
         begins="ts",
