@@ -7,13 +7,14 @@ from trackflow.operators import traffic
 from trackflow.operators.traffic import CANARY_PERCENT
 from trackflow.plans import JobResult, finished
 from trackflow.sources.datasets import publish, read_dataset
+from trackflow.sources.filesystem import timestamped
 from trackflow.sources.keyed_table import KeyedTable
 from trackflow.sources.request_log import read_requests
 from trackflow.sources.schemas import TABLES, TRAFFIC_SPLIT
 from trackflow.sources.tables import load_table, table_path
 from trackflow.sources.workspace import materialize_with, run_folder
 
-SPLITS = f"model_name string, traffic_split {TRAFFIC_SPLIT}, previous_split {TRAFFIC_SPLIT}"
+SPLITS = f"model_name string, traffic_split {TRAFFIC_SPLIT}, previous_split {TRAFFIC_SPLIT}, split_release_id bigint"
 ROLLBACK_ALERTS = (
     "release_id bigint, model_name string, model_version string, released_at timestamp, declared_pct bigint,"
     " release_pct bigint, split_broken boolean, rolled_back boolean"
@@ -21,7 +22,7 @@ ROLLBACK_ALERTS = (
 
 
 def split_table(spark: SparkSession, output_folder: str) -> KeyedTable:
-    """The traffic split in force for each model, with the one it replaced."""
+    """The traffic split in force for each model, the one it replaced, and the newest declared split it knew of."""
     return KeyedTable(spark, f"{output_folder}/traffic_splits", SPLITS, ["model_name"])
 
 
@@ -30,14 +31,17 @@ def run_canary_rollout(
 ) -> JobResult:
     """Route ``percent`` of each model's requests to its latest version and put the matching splits in force.
 
-    The splits are written last and all at once, so the previous ones stay in force if anything fails.
+    A rollout starts from the split that an earlier one put in force, unless a newer one was declared since. Each run
+    writes its own routes. The splits are written last and all at once, so the previous ones stay if anything fails.
     """
-    versions = traffic.model_versions(read_dataset(spark, releases_path, TABLES["model_releases"]))
-    splits = versions.withColumn("traffic_split", traffic.canary_split(percent)).where(F.isnotnull("traffic_split"))
+    table = split_table(spark, output_folder)
+    declared = traffic.model_versions(read_dataset(spark, releases_path, TABLES["model_releases"]))
+    splits = traffic.next_splits(declared, table.read(), percent)
     requests = read_requests(spark, requests_path).select("request_id", "model_name").distinct()
-    routed = traffic.route_requests(requests, versions, percent)
-    routes = publish(routed.select("request_id", *routed.drop("request_id").columns), f"{output_folder}/routes.parquet")
-    split_table(spark, output_folder).upsert(splits)
+    routed = traffic.route_requests(requests, splits, percent)
+    routes_path = timestamped(f"{output_folder}/routes/rollout") + ".parquet"
+    routes = publish(routed.select("request_id", *routed.drop("request_id").columns), routes_path)
+    table.upsert(splits.where(F.isnotnull("traffic_split")))
     return finished("canary rollout", routes)
 
 
