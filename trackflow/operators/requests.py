@@ -7,6 +7,7 @@ names are not known in advance.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ MIXED = "MIXED"
 SCHEMA_CHANGES = ("missing_feature", "new_feature", "wrong_type")
 # The ways in which a single request can break its schema.
 VIOLATIONS = ("new_feature", "wrong_type", "out_of_domain", "low_presence")
+# The kind of a value that is counted with the features but is a column of the log.
+_MEASURED = "MEASURED"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -42,7 +45,12 @@ def current_day(cutoff: datetime) -> Column:
 def served_scores(requests: DataFrame, span: Column) -> DataFrame:
     """The finite scores that distinct requests were answered with, as (model_name, span, number, n) with n = 1."""
     narrow = requests.select("request_id", "model_name", span.alias("span"), "response.similar_tracks.score")
-    scores = distinct_requests(narrow).select("model_name", "span", F.explode("score").alias("number"))
+    return finite_scores(distinct_requests(narrow))
+
+
+def finite_scores(requests: DataFrame) -> DataFrame:
+    """:func:`served_scores` of requests that are distinct already, and have a ``span`` and an array ``score``."""
+    scores = requests.select("model_name", "span", F.explode("score").alias("number"))
     return scores.where(is_finite("number")).withColumn("n", F.lit(1))
 
 
@@ -62,22 +70,32 @@ class RequestProfile:
     by: Sequence[str]
 
     @classmethod
-    def of(cls, requests: DataFrame, by: Sequence[str] = ("model_name",)) -> "RequestProfile":
-        """Parse distinct requests once and count their values per group."""
-        kind, value = F.col("kind"), F.col("value")
-        number = F.when(kind == NUMBER, finite_or_null(value.try_cast("double"))).alias("number")
-        text = F.when(kind == STRING, value.try_cast("string")).alias("text")
+    def of(
+        cls, requests: DataFrame, by: Sequence[str] = ("model_name",), measures: Sequence[str] = ()
+    ) -> "RequestProfile":
+        """Parse distinct requests once and count their values per group, and with them those of numeric columns."""
+        kind, value, is_first = F.col("kind"), F.col("value"), or_zero("at") == 0
+        number = F.when(kind == NUMBER, finite_or_null(value.try_cast("double")))
+        cells = [(F.col("feature"), kind, number, F.when(kind == STRING, value.try_cast("string")), is_first)]
+        for name in measures:
+            measured = F.when(is_first, finite_or_null(name))
+            cells.append((F.lit(name), F.lit(_MEASURED), measured, F.lit(None).cast("string"), F.lit(False)))
+        names = "feature", "kind", "number", "text"
+        stacked = F.stack(F.lit(len(cells)), *chain.from_iterable(cells)).alias(*names, "begins")
         counts = (
-            _exploded_members(requests, by)
-            .groupBy(*by, "valid", "feature", "kind", number, text)
-            .agg(F.count("*").alias("n"), F.count_if(or_zero("at") == 0).alias("requests_begun"))
+            _exploded_members(requests, [*by, *measures])
+            .select(*by, "valid", stacked)
+            .where(F.isnotnull("number") | ~kind.eqNullSafe(_MEASURED))
+            .groupBy(*by, "valid", *names)
+            .agg(F.count("*").alias("n"), F.count_if("begins").alias("requests_begun"))
         )
         return cls(materialize(counts), list(by))
 
     @property
     def values(self) -> DataFrame:
         """The typed value counts of all features."""
-        return self.counts.where(F.isnotnull("feature")).select(*self.by, "feature", "kind", "number", "text", "n")
+        of_features = self.counts.where(F.isnotnull("feature") & (F.col("kind") != _MEASURED))
+        return of_features.select(*self.by, "feature", "kind", "number", "text", "n")
 
     @property
     def totals(self) -> DataFrame:
@@ -102,11 +120,10 @@ class RequestProfile:
             F.when(F.col("feature_type") == STRING, F.col("allowed_values")).alias("allowed_values"),
         )
 
-    def statistics(self, measured: DataFrame | None = None) -> DataFrame:
-        """Statistics of each feature, named 'request.<member>', and of further ``measured`` (number, n) counts."""
-        values = self.values.withColumn("feature", F.concat(F.lit("request."), "feature"))
-        if measured is not None:
-            values = values.unionByName(measured, allowMissingColumns=True)
+    def statistics(self) -> DataFrame:
+        """Statistics of each feature, named 'request.<member>', and of each measured column."""
+        prefix = F.when(F.col("kind") == _MEASURED, "").otherwise("request.")
+        values = self.counts.where(F.isnotnull("feature")).withColumn("feature", F.concat(prefix, "feature"))
         described = value_statistics(values, [*self.by, "feature"]).join(self.totals, self.by)
         return described.withColumn("missing", F.col("requests") - F.col("present")).drop("requests", "valid_requests")
 
@@ -148,7 +165,7 @@ def _outside(allowed: Column, text: Column) -> Column:
 
 
 def with_findings(requests: DataFrame, schemas: DataFrame) -> DataFrame:
-    """Check each request against its model's schema, without a shuffle. Also works on a stream.
+    """Check each request against its model's schema.
 
     Adds ``valid``, ``has_schema`` and, for each of the :data:`VIOLATIONS`, the array of features that commit it;
     ``absent_optional`` lists those that are lacking but not required. The arrays are null unless both flags hold.

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.sources.datasets import write_dataset
+from trackflow.sources.datasets import open_dataset, write_dataset
+from trackflow.sources.filesystem import exists
 
 
 def append_points(points: DataFrame, path: str, labels: Sequence[str] = ()) -> None:
     """Append (model_name, metric, value) rows as model-wide points, stamped now unless they have a ``ts``.
 
-    The columns named in ``labels`` say what a point is about, such as a feature or a step, and are kept as JSON.
+    The columns named in ``labels`` say what a point is about, such as a feature or a step, and are kept as JSON. A
+    point with a ``ts`` is not appended if the table holds it already, so that a job can be run again.
     """
     now = F.current_timestamp()
     stored = points.select(
@@ -23,4 +25,11 @@ def append_points(points: DataFrame, path: str, labels: Sequence[str] = ()) -> N
         now.alias("received_at"),
         (F.to_json(F.struct(*labels)) if labels else F.lit("{}")).alias("labels"),
     )
+    spark = points.sparkSession
+    if "ts" in points.columns and exists(spark, path):
+        first_instant = points.agg(F.min(F.unix_micros("ts"))).first()[0]
+        since = F.timestamp_micros(F.lit(first_instant or 0))
+        held = open_dataset(spark, path, stored.schema).where(F.col("ts") >= since)
+        new = stored.drop("received_at").exceptAll(held.drop("received_at"))
+        stored = new.withColumn("received_at", now).select(*stored.columns)
     write_dataset(stored, path, mode="append")

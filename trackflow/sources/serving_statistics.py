@@ -9,7 +9,7 @@ _SCHEMA = "model_name string, timestamp timestamp, statistics string, anomalies
 
 
 def _table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/serving_statistics", _SCHEMA, ["model_name", "timestamp", "statistics"])
+    return KeyedTable(spark, f"{folder}/serving_statistics", _SCHEMA, keys=[])
 
 
 def append_statistics(rows: DataFrame, folder: str, batch: int | None = None) -> None:
