@@ -52,11 +52,14 @@ def test_many_recipients_are_searched_only_as_far_as_the_recall_needs(spark):
     random = np.random.default_rng(4)
     held = random.random((3200, 14)) < np.linspace(0.03, 0.4, 14)
     rows = [(n, 1.0 if n < 900 else None, ",".join(map(str, np.flatnonzero(held[n])))) for n in range(len(held))]
-    scaled, hits = held / held.std(axis=0), []
-    for row in rows_of(nearest_donors(frame(spark, rows, NUMERIC_TRACKS), "playcount", recall=0.9)):
+    scaled, hits, nearer_listed = held / held.std(axis=0), [], []
+    tracks = frame(spark, rows, NUMERIC_TRACKS)
+    for row in rows_of(nearest_donors(tracks, "playcount", recall=cleaning.DONOR_RECALL_AIM)):
         distances = ((scaled[:900] - scaled[row["track_id"]]) ** 2).sum(axis=1)
-        hits += list(distances[row["donor_ids"]] <= np.sort(distances)[9] + 1e-6)
-    assert len(hits) == 10 * 2300 and 0.88 <= np.mean(hits) < 1
+        tenth = np.sort(distances)[9]
+        hits += list(distances[row["donor_ids"]] <= tenth + 1e-6)
+        nearer_listed += list(np.isin(np.flatnonzero(distances < tenth - 1e-6), row["donor_ids"]))
+    assert len(hits) == 10 * 2300 and 0.9 <= np.mean(hits) < 1 and 0.9 <= np.mean(nearer_listed)
 
 
 def test_without_donors_nothing_is_imputed(spark):

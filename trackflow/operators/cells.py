@@ -1,17 +1,23 @@
-"""An index that groups vectors into cells and bounds the dot product of any query with a whole cell."""
+"""An index that groups vectors into cells and bounds the dot product of any query with a whole cell.
+
+The top level has a bounded size and is broadcast. Cells that are still crowded are split again, level by level, and
+those levels are tables.
+"""
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackflow.functions.matrices import ArrowColumn, in_slices
 from trackflow.functions.sampling import is_drawn
 from trackflow.operators.folding import fold
+from trackflow.operators.messages import pack, unpack
 from trackflow.sources.workspace import materialize
 
 Decoder = Callable[[ArrowColumn], np.ndarray]
@@ -21,6 +27,7 @@ BLOCK_VALUES = 1 << 19
 _CENTRE_VALUES = 1 << 19
 
 _MAX_CLUSTERS = 4096
+_MAX_SUBCLUSTERS = 64
 _SAMPLES_PER_CLUSTER = 32
 _CLUSTERING_STEPS = 6
 _PILOTS = 1024
@@ -124,9 +131,57 @@ def index_vectors(vectors: DataFrame, count: int, width: int, decode: Decoder, k
 
     placed = materialize(vectors.mapInArrow(assign, vectors.withColumn("cell", F.lit(0)).schema))
     cells = Cells(*fold(placed, describe, lambda a, b: tuple(_merge(Cells(*a), Cells(*b), pilots_per_cell))))
+    return placed.withColumn("cell", F.col("cell").cast("long")), _without_empty_extents(cells)
+
+
+def split_cells(members: DataFrame, decode: Decoder, k: int) -> tuple[DataFrame, DataFrame]:
+    """Cluster the members of each cell again; they are (id, vector, cell) rows with their cell's number of ``shards``.
+
+    Returns the members with their new cells, and for each old cell the packed :class:`Cells` of its ``children``.
+    No task sees more than one shard of a cell.
+    """
+
+    def fit(sample: pa.Table) -> pa.Table:
+        wanted = min(_MAX_SUBCLUSTERS, 2 * sample["shards"][0].as_py())
+        clusters = _Clusters.fit(decode(sample.sort_by("id")["vector"]), wanted)
+        return sample.select(["cell", "shards"]).slice(0, 1).append_column("clusters", [[pack(clusters)]])
+
+    def assign(shard: pa.Table, fitted: pa.Table) -> pa.Table:
+        children, summaries = np.zeros(shard.num_rows, np.int64), [None] * shard.num_rows
+        if shard.num_rows:
+            clusters, vectors = _Clusters(*unpack(fitted["clusters"][0].as_py())), decode(shard["vector"])
+            children = clusters.cells_of(vectors)
+            summaries[0] = pack(_describe(clusters.axes(), vectors, shard["id"].to_numpy(), children, k))
+        assigned = shard.select(["id", "vector", "cell"]).append_column("child", [children])
+        return assigned.append_column("summary", pa.array(summaries, pa.binary()))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = []
+        for batch in batches:
+            cells += (Cells(*unpack(summary.as_py())) for summary in batch["summary"])
+            cells = [reduce(lambda left, right: _merge(left, right, k), cells)]
+        yield pa.record_batch({"cell": batch["cell"][:1], "children": [pack(_without_empty_extents(*cells))]})
+
+    dealt = members.withColumn("shard", F.pmod(F.xxhash64("id", "cell"), "shards"))
+    sample = dealt.join(dealt.groupBy("cell").agg(F.min("shard").alias("shard")), ["cell", "shard"], "left_semi")
+    fitted = materialize(sample.groupBy("cell").applyInArrow(fit, "cell long, shards long, clusters binary"))
+    copies = fitted.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).groupBy("cell", "shard")
+    schema = f"{members.select('id', 'vector').schema.toDDL()}, cell long, child long, summary binary"
+    assigned = materialize(dealt.groupBy("cell", "shard").cogroup(copies).applyInArrow(assign, schema))
+    summaries = assigned.where(F.isnotnull("summary")).select("cell", "summary")
+    described = summaries.groupBy("cell").applyInArrow(merge, "cell long, children binary")
+    return assigned.select("id", "vector", child_cell()), described
+
+
+def child_cell() -> Column:
+    """The new ``cell`` of a row that goes to one ``child`` of its cell."""
+    return F.xxhash64("cell", "child").alias("cell")
+
+
+def _without_empty_extents(cells: Cells) -> Cells:
     for extent in (cells.lows, cells.highs, cells.reaches):
         extent[cells.sizes == 0] = 0
-    return placed, cells
+    return cells
 
 
 def _beside_axis(vectors: np.ndarray, along: np.ndarray) -> np.ndarray:
