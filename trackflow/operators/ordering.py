@@ -55,30 +55,34 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
     return placed.withColumn(name, number), sum(sizes.values())
 
 
-def ordered_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
+def ordered_blocks(
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], skewed: bool = False
+) -> tuple[DataFrame, int]:
     """Store rows with a block number that rises along each group's order, and tell how many blocks there are.
 
     If no group outweighs one task's even share of the rows, there is one block and groups stay whole. Otherwise
-    the table is cut into ranges of equal size, so that a hot group is spread over many blocks.
+    the table is cut into ranges of equal size, so that a hot group is spread over many blocks. Rows that are known
+    to be ``skewed`` are cut without being measured first.
     """
     spark = rows.sparkSession
-    stored, total = materialize_counted(rows)
     tasks = task_count(spark)
-    allowed = max(size_limit(spark, GROUP_ROWS), total // tasks)
-    if total <= allowed or stored.groupBy(*by).count().agg(F.max("count")).first()[0] <= allowed:
-        return stored.withColumn(BLOCK, F.lit(0)), 1
+    if not skewed:
+        rows, total = materialize_counted(rows)
+        allowed = max(size_limit(spark, GROUP_ROWS), total // tasks)
+        if total <= allowed or rows.groupBy(*by).count().agg(F.max("count")).first()[0] <= allowed:
+            return rows.withColumn(BLOCK, F.lit(0)), 1
     blocks = tasks * _BLOCKS_PER_TASK
-    return materialize(stored.repartitionByRange(blocks, *by, *order).withColumn(BLOCK, F.spark_partition_id())), blocks
+    return materialize(rows.repartitionByRange(blocks, *by, *order).withColumn(BLOCK, F.spark_partition_id())), blocks
 
 
 def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Sequence[str], skewed: bool = False
 ) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including the row in its group, and the group's ``<amount>_total``.
 
     A hot group is summed block by block, and each block starts from the total of the blocks before it.
     """
-    blocked, blocks = ordered_blocks(rows, by, order)
+    blocked, blocks = ordered_blocks(rows, by, order, skewed)
     if blocks == 1:
         group = Window.partitionBy(*by).orderBy(*order)
         so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
