@@ -38,6 +38,8 @@ def sql_of(query: Callable) -> str | None:
 
 def sample_dir(size: str) -> str:
     """A folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{size}"
 
 
