@@ -8,6 +8,7 @@ belongs to the shard of its last word, or of its last two if that word is freque
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -27,14 +28,16 @@ from trackflow.operators.ordering import collect_leading
 from trackflow.session import SHORT_LIVED_SHUFFLES, overridden, task_count
 from trackflow.sources.datasets import open_dataset, write_dataset
 from trackflow.sources.filesystem import read_json, write_json
-from trackflow.sources.workspace import materialize_with
+from trackflow.sources.workspace import materialize, materialize_with
 
 # At most so many words are broadcast, at 16 bytes each. Scores do not depend on it.
 FREQUENT_WORDS = 1 << 20
-# Training tokens per shard; building a shard takes about 150 bytes of memory for each. Scores do not depend on it.
-SHARD_TOKENS = 2_000_000
+# Training tokens per shard; building a shard takes about 200 bytes of memory for each. Scores do not depend on it.
+SHARD_TOKENS = 1_000_000
+# All documents are scored, in so many parts one after the other that only one part's packets are on disk at a time.
+SCORING_PASSES = 2
 
-_TEXT_BYTES = 6 << 20
+_TEXT_BYTES = 4 << 20
 _PACKET_BYTES = 1 << 20
 _HASHED = 1 << 62
 # Unigram scores are rounded to this, so that their sums are exact and the same in any order.
@@ -123,7 +126,8 @@ def _count_words(texts: DataFrame, folder: str, frequent_words: int) -> tuple[in
             yield pa.record_batch({"word": hashes, "uses": np.bincount(tokens)})
 
     words = texts.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    words, totals = materialize_with(words, tokens=F.sum("uses"), distinct=F.count("*"))
+    with overridden(texts.sparkSession, SHORT_LIVED_SHUFFLES):
+        words, totals = materialize_with(words, tokens=F.sum("uses"), distinct=F.count("*"))
     spectrum = collect_leading(words.groupBy("uses").count(), [F.desc("uses")], frequent_words + 1)
     too_rare = next((uses for uses, n in zip(spectrum["uses"], np.cumsum(spectrum["count"])) if n > frequent_words), 0)
     write_dataset(words.where(F.col("uses") > too_rare), f"{folder}/frequent.parquet")
@@ -153,15 +157,20 @@ class NgramModel:
         estimator = Estimator(Smoothing(**saved["smoothing"]), saved["tokens"], saved["distinct_tokens"])
         return cls(folder, estimator, saved["shards"], _share_frequent_words(spark, folder))
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, passes: int = SCORING_PASSES) -> DataFrame:
         """One row per ``doc_id``: ``n_tokens``, ``n_known`` of them seen in training, and two log10 probabilities.
 
         ``score`` is the model's and ``base_score`` that of its unigrams alone. Tokens are the words, with A-Z lowered,
         and one end, which is all that a null or empty text has. Rows that share an id, or that have none, are parts of
         one document, and their figures add up.
         """
-        schema = "shard int, grams binary, doc_ids array<long>, lengths binary"
-        packets = ids_and_texts(documents).mapInArrow(self._ask, schema)
+        texts, part = ids_and_texts(documents), F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        with overridden(documents.sparkSession, SHORT_LIVED_SHUFFLES):
+            parts = [materialize(self._score_part(texts.where(part == number))) for number in range(passes)]
+        return reduce(DataFrame.union, parts)
+
+    def _score_part(self, texts: DataFrame) -> DataFrame:
+        packets = texts.mapInArrow(self._ask, "shard int, grams binary, doc_ids array<long>, lengths binary")
         # A shard that is asked far more than others is split between tasks, each of which maps its file.
         routed = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
         answers = routed.mapInArrow(self._answer, "doc_id long, n_tokens long, n_known long, base double, score double")
