@@ -34,13 +34,13 @@ gaps AS (
         sum(is_now) OVER so_far / nullif(sum(is_now) OVER both_days, 0)
         - sum(1 - is_now) OVER so_far / nullif(sum(1 - is_now) OVER both_days, 0)) AS gap
     FROM served JOIN sides USING (model_name, utc_day) WHERE isfinite(score)
-    WINDOW both_days AS (PARTITION BY model_name, checked_day), so_far AS (both_days ORDER BY score))
+    WINDOW both_days AS (PARTITION BY model_name, checked_day), so_far AS (both_days ORDER BY score)),
+findings AS (
+    SELECT model_name, checked_day AS utc_day, max(score) AS score, max(gap) AS gap, bool_or(one_sided) AS one_sided
+    FROM (FROM drifts UNION ALL BY NAME FROM gaps UNION ALL BY NAME FROM held) GROUP BY ALL)
 SELECT model_name, utc_day, baseline_day, logged AS requests,
-       if(baseline_day IS NULL, 0, (SELECT max(score) FROM drifts o
-          WHERE o.model_name = d.model_name AND checked_day = d.utc_day)) AS feature_drift,
-       if(baseline_day IS NULL, 0, (SELECT max(gap) FROM gaps o
-          WHERE o.model_name = d.model_name AND checked_day = d.utc_day)) AS prediction_drift,
-       coalesce(valid > 0 AND valid_before > 0, false) AND EXISTS (FROM held o
-          WHERE o.model_name = d.model_name AND checked_day = d.utc_day AND one_sided) AS schema_drift,
+       if(baseline_day IS NULL, 0, score) AS feature_drift,
+       if(baseline_day IS NULL, 0, gap) AS prediction_drift,
+       coalesce(valid > 0 AND valid_before > 0 AND one_sided, false) AS schema_drift,
        coalesce(round(greatest(feature_drift, prediction_drift), 9) > 0.1, false) AS retrain
-FROM days d"""
+FROM days LEFT JOIN findings USING (model_name, utc_day)"""
