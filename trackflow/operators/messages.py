@@ -38,6 +38,9 @@ class Message(NamedTuple):
     arrays: Sequence[np.ndarray]
 
 
+Answer = Callable[[int, int, Iterator[Message]], Iterable[Message]]
+
+
 def pack(arrays: Iterable[np.ndarray]) -> bytes:
     """Arrays in NumPy's own format, one after the other."""
     buffer = io.BytesIO()
@@ -79,8 +82,14 @@ def from_shards(
     return rows.mapInArrow(run, MESSAGES)
 
 
-def deliver(messages: DataFrame, answer: Callable[[int, int, Iterator[Message]], Iterable[Message]]) -> DataFrame:
+def deliver(messages: DataFrame, answer: Answer) -> DataFrame:
     """Call ``answer`` with each job, node and its messages, and return all that is sent in reply."""
+    tasks = task_count(messages.sparkSession)
+    return answer_in_place(messages.repartitionById(tasks, F.expr(f"int(pmod(job + node, {tasks}))")), answer)
+
+
+def answer_in_place(messages: DataFrame, answer: Answer) -> DataFrame:
+    """:func:`deliver` without a shuffle, for stored messages that nodes have sent to themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
@@ -88,6 +97,5 @@ def deliver(messages: DataFrame, answer: Callable[[int, int, Iterator[Message]],
             inbox = (Message(peer.as_py(), kind.as_py(), unpack(content.as_py())) for *_, kind, peer, content in own)
             yield from as_batches(job, node, answer(job, node, inbox))
 
-    tasks, order = task_count(messages.sparkSession), ["job", "node", "kind", "sender"]
-    placed = messages.select(*order, "content").repartitionById(tasks, F.expr(f"int(pmod(job + node, {tasks}))"))
-    return placed.sortWithinPartitions(order).mapInArrow(run, MESSAGES)
+    order = ["job", "node", "kind", "sender"]
+    return messages.select(*order, "content").sortWithinPartitions(order).mapInArrow(run, MESSAGES)
