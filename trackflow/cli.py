@@ -7,9 +7,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,19 @@ SHOWN_ROWS = 20
 
 
 def commands() -> dict[str, Callable]:
-    """All jobs and queries by their command name."""
-    found = {}
-    for package in (plans, streaming):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if function.__module__ == listed.name and (is_job(function) or is_query(function)):
-                    found[name.replace("_", "-")] = function
+    """All jobs and queries of the recommender and its monitoring, by their command name."""
+    packages = (pkgutil.iter_modules(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    return commands_in(*(importlib.import_module(module.name) for package in packages for module in package))
+
+
+def commands_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The jobs and queries that some modules define, by their command name."""
+    found = {
+        name.replace("_", "-"): function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and (is_job(function) or is_query(function))
+    }
     return dict(sorted(found.items()))
 
 
@@ -75,12 +81,12 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """The parser with one subcommand per job and query."""
     parser = argparse.ArgumentParser(prog="trackflow", description="Run a job or a query.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit, else local")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in (available or commands()).items():
         description = inspect.getdoc(function)
         summary = description.partition("\n")[0].replace("%", "%%")
         subcommand = subcommands.add_parser(name, help=summary, description=description)
@@ -90,9 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Callable] | None = None) -> None:
     """Run a command; show the first rows of its result unless that is saved, and a job's figures."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(available).parse_args(argv))
     function, master, result_path = (arguments.pop(name) for name in ("function", "master", "save_result"))
     if "options" in inspect.signature(function).parameters:
         pacing = {field.name: arguments.pop(field.name) for field in dataclasses.fields(StreamOptions)}
