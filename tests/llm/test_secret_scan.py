@@ -48,7 +48,9 @@ CASES = {
     "parts in different sections": ("login: alice\n[staging]\npwd: open-sesame", []),
     "parts just near enough": ("login: alice" + " " * 256 + "pwd: open-sesame", ["account", "passphrase"]),
     "parts just too far apart": ("login: alice" + " " * 257 + "pwd: open-sesame", []),
-    "a connection string": ("postgres://app:open-sesame@db.example.org/x", ["url", "userinfo"]),
+    "a connection string": ("postgres://app:open-sesame@db.example.org/x", ["url", "userinfo", "email"]),
+    "an address and a mailbox": ("10.0.0.7:5432 or alice@example.org", []),
+    "both with a password": ("10.0.0.7:5432 alice@example.org passwd=abcdef", ["address", "email", "assign"]),
     "a random path of a URL": (f"https://example.org/{RANDOM}", []),
     "a host near a strong secret": ("host=db.example.org PassWord='abcdef'", ["host", "assign"]),
     "a short value hides the next name": ("token:token:abcdefg", []),

@@ -1,7 +1,7 @@
 """Finding credentials whose parts stand near each other: an identifier, a secret and the endpoint they open.
 
-Strong patterns are reported wherever they match. Weak ones, such as a user name, a URL or a random-looking word, are
-common in harmless text and are reported only when an interval join finds their complement close by in the same scope.
+Strong patterns are reported wherever they match. Weak ones, such as a user name, an address or a random-looking word,
+are common in harmless text and are reported only when an interval join finds their complement nearby in their scope.
 """
 
 from collections.abc import Sequence
@@ -51,6 +51,8 @@ DETECTORS = (
     Detector("userinfo", "secret", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@", ["://"]),
     Detector("url", "endpoint", r"\b[a-z][a-z0-9+]{1,15}+://[^\s\"'<>]+", ["://"]),
     Detector("host", "endpoint", rf"{_HOST_NAME}{_ASSIGNED}[\w-]+\.[\w.:-]+", _SIGNS),
+    Detector("address", "endpoint", r"[0-9](?<![\w.][0-9])[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?"),
+    Detector("email", "identifier", r"(?<![\w.+-])[\w.+-]++@[\w-]++\.[\w.-]*\w", ["@"]),
 )
 
 # A scope ends at a blank line, and before a section heading such as "[staging]".
@@ -134,7 +136,7 @@ def find_secrets(
     """One row per document: ``doc_id`` and its ``findings``, each with kind, role, strong, start and end.
 
     Offsets count code points and ends are exclusive. Findings are ordered by start, then as the detectors are. A
-    secret complements an identifier or an endpoint and the other way round; an identifier next to an endpoint is no
+    secret complements an identifier or an endpoint and vice versa, while an identifier next to an endpoint is no
     credential. Null and empty texts have no findings. Rows are scanned on their own even if ids are null or repeated.
     Only offsets are shuffled, never texts or the secrets themselves.
     """
