@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="post">{HEADLINE}<div class="ad-slot">{prose(23, 40)}</div><div>{PARAGRAPHS}</div></div>
         <div id="sidebar">{prose(24, 100)}</div></div><div class="comment_list">{COMMENTS}</div>""",
     "nameless divisions": f"<div>{LINKS}</div>{SMALL_PRINT}<div>{HEADLINE}{PARAGRAPHS}</div>{LINKS}{SMALL_PRINT}",
+    "nameless comments": f"<div><div>{HEADLINE}{PARAGRAPHS}</div><div>{COMMENTS}</div></div>{SMALL_PRINT}",
+    "comments as articles": f"<article>{HEADLINE}{PARAGRAPHS}</article><article><p>{prose(19, 400)}</p></article>",
     "flat": f"{SMALL_PRINT}{LINKS}{HEADLINE}{PARAGRAPHS}{LINKS}{SMALL_PRINT}",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{PARAGRAPHS.replace('</p>', '')}<tr><td>{prose(25, 9)}</table>",
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{HEADLINE}{PARAGRAPHS}</div></form>",

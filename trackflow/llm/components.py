@@ -22,9 +22,9 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links between ``left`` and ``right`` with its ``root``, the smallest node it can reach.
 
-    Roots themselves are not listed. In every round a node takes its smallest neighbour as parent; its link to that
+    Roots themselves are not listed. In every pass a node takes its smallest neighbour as parent; its link to that
     parent moves on to the grandparent, and its other links move to the parents of their ends. Paths halve in each
-    round, the links never multiply, and a node with very many links is only aggregated and looked up, never grouped.
+    pass, the links never multiply, and a node with very many links is only aggregated and looked up, never grouped.
     """
     ends = F.greatest("left", "right").alias("node"), F.least("left", "right").alias("neighbour")
     edges = materialize(links.where(F.col("left") != F.col("right")).select(*ends).distinct())

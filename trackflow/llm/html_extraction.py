@@ -21,6 +21,8 @@ from trackflow.llm.corpus import whole_text
 SMOOTHING_SIGMA = 1.0
 # The content region is the innermost container with this share of the text of all content lines.
 REGION_SHARE = 0.75
+# This share is enough for an article element, or for a container of the headline and several paragraphs.
+ARTICLE_SHARE = 0.2
 
 # HTML elements by the part they play in the layout.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -199,14 +201,18 @@ def _outside_furniture(page: _Layout) -> np.ndarray:
 
 def _region(page: _Layout, weights: np.ndarray, eligible: np.ndarray) -> range:
     """The lines of the article, given how much content each line holds."""
-    before = np.cumsum([0, *weights])
-    holders = [
-        element
-        for element in page.elements
-        if element.tag not in _PROSE and before[element.stop] - before[element.first] >= REGION_SHARE * before[-1]
-    ]
-    if article := next((element for element in holders if element.tag == "article"), None):
-        return range(article.first, article.stop)
+    headlines, paragraphs = ([line.block == tag for line in page.lines] for tag in ("h1", "p"))
+    counted = np.column_stack([weights / weights.sum(), eligible & headlines, eligible & paragraphs])
+    before = np.cumsum([[0, 0, 0], *counted], axis=0)
+    articles, holders = [], []
+    for element in (element for element in page.elements if element.tag not in _PROSE):
+        share, headline, prose = before[element.stop] - before[element.first]
+        if element.tag == "article" and (share >= ARTICLE_SHARE or (headline and prose)):
+            articles.append(((headline > 0, share), range(element.first, element.stop)))
+        elif share >= REGION_SHARE or (share >= ARTICLE_SHARE and headline and prose > 1):
+            holders.append(element)
+    if articles:
+        return max(articles, key=lambda article: article[0])[1]
     if holders and holders[0].tag not in ("html", "body"):
         first, stop, before_it, after_it = holders[0].first, holders[0].stop, _HEADINGS, ()
     else:

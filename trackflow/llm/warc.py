@@ -101,14 +101,14 @@ def deduplicated_records(
     owners = large.groupBy("digest").agg(F.min(ranked).alias("owner"), F.count("*").alias("uses")).where("uses > 1")
     marked = Lookup(owners, ["digest"], uses="uses").attach(headers)
     repeats = F.coalesce(F.col("owner.record_id") != F.col("record.record_id"), F.lit(False))
-    reference = {
+    referral = {
         "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "WARC-Refers-To": F.col("owner.record_id"),
         "WARC-Refers-To-Target-URI": F.col("owner.uri"),
         "WARC-Refers-To-Date": F.lit(captured_at),
     }
     repeating = marked.where(repeats).select("record.*", "digest", "payload_bytes", "owner")
-    revisits = repeating.select(_header("revisit", captured_at, F.lit(0), reference), F.lit(b""))
+    revisits = repeating.select(_header("revisit", captured_at, F.lit(0), referral), F.lit(b""))
     return archive.restore(marked.where(~repeats)).select("header", "payload").union(revisits)
 
 
