@@ -53,7 +53,7 @@ def test_odd_rows_get_the_same_scores_after_saving(spark, classifier, tmp_path):
 def test_without_two_classes_every_text_gets_the_share_of_good_labels(spark):
     table = documents(spark, ROWS[:40])
     unlabelled = fit_quality_classifier(table, frame(spark, [], LABELS))
-    assert tuples_of(unlabelled.score(table).select("score").distinct()) == [(0.5,)]
+    assert tuples_of(unlabelled.score(table).select("score").distinct()) == [(pytest.approx(0.75),)]
     all_good = fit_quality_classifier(table, frame(spark, [(n, 1) for n in range(40)], LABELS))
     [(score,)] = tuples_of(all_good.score(table).select("score").distinct())
     assert score > 0.9

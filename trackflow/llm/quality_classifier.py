@@ -127,7 +127,7 @@ def calibrate(evidence: np.ndarray, is_good: np.ndarray) -> tuple[float, ...]:
     """Platt scaling: the intercept and slopes of a logistic curve fitted to slightly softened labels."""
     good, bad = is_good.sum(), (~is_good).sum()
     if not (good and bad):
-        return float(np.log((good + 1) / (bad + 1))), *[0.0] * evidence.shape[1]
+        return float(np.log((good + 3) / (bad + 1))), *[0.0] * evidence.shape[1]
     targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
     centre, spread = evidence.mean(axis=0), np.maximum(evidence.std(axis=0), 1e-9)
     inputs = np.column_stack([np.ones(len(evidence)), (evidence - centre) / spread])
@@ -154,7 +154,7 @@ def fit_quality_classifier(
     At most ``sample_rows`` labelled documents are used: half supply up to ``dictionary_pieces`` pieces of 2 KiB to
     each dictionary, and the others calibrate it. Labels that are null, contradict each other or have no text are
     ignored, and a repeated id counts once. If calibration sees only one class or none, every text that is not empty
-    gets the smoothed share of good labels, which is 0.5 without any.
+    gets the smoothed share of good labels, which without any is 0.75, so that nothing is rejected.
     """
     sample = _labelled_sample(documents, labels, sample_rows)
     calibrates = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(2)) == 0

@@ -32,13 +32,18 @@ QUALITY_HOLD_OUT = (2, 4)
 LANGUAGE_MODEL_HOLD_OUT = (1, 5)
 
 
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the :data:`TABLES` in a data folder."""
+    return open_dataset(spark, table_path(folder, name), TABLES[name])
+
+
 def _load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(open_dataset(spark, table_path(data_dir, name), TABLES[name]))
+    return spread(open_table(spark, data_dir, name))
 
 
-def classifier_for(documents: DataFrame, labels_dir: str) -> CompressionClassifier:
-    """The quality classifier that the labels in a data folder give, apart from those that are held out."""
-    labels = open_dataset(documents.sparkSession, table_path(labels_dir, "labels"), TABLES["labels"])
+def classifier_for(spark: SparkSession, data_dir: str) -> CompressionClassifier:
+    """The quality classifier that the labelled documents of a data folder give, apart from those that are held out."""
+    documents, labels = (open_table(spark, data_dir, name) for name in ("documents", "labels"))
     return fit_quality_classifier(documents, labels.where(~in_fold(*QUALITY_HOLD_OUT)))
 
 
@@ -73,8 +78,7 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality by compression, with a quarter of the labels held out."""
-    documents = _load(spark, data_dir, "documents")
-    scored = classifier_for(documents, data_dir).score(documents)
+    scored = classifier_for(spark, data_dir).score(_load(spark, data_dir, "documents"))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(*QUALITY_HOLD_OUT).alias("held_out"), "score", predicted, "difference")
 
