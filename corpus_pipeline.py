@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from trackflow.llm.exact_dedup import drop_exact_duplicates
 from trackflow.llm.lattice import PieceVocabulary
 from trackflow.llm.mixing import cyclic_weights, plan_mix
-from trackflow.llm.queries import SOURCE_WEIGHTS, TABLES, classifier_for
+from trackflow.llm.queries import SOURCE_WEIGHTS, classifier_for, open_table
 from trackflow.llm.segmentation import sample_segmentations
 from trackflow.llm.simhash import drop_near_duplicates
-from trackflow.sources.datasets import open_dataset, publish, spread
-from trackflow.sources.tables import table_path
+from trackflow.sources.datasets import publish, spread
 from trackflow.sources.workspace import run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the compression classifier rejects: also null and empty texts, and all if nothing is labelled."""
-    return classifier_for(docs, sf_dir).keep_good(spread(docs))
+    """Drop what a classifier of the folder's labelled documents rejects; null and empty texts always go."""
+    return classifier_for(spark, sf_dir).keep_good(spread(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     folder = run_folder(spark, "corpus")
-    docs = open_dataset(spark, table_path(sf_dir, "documents"), TABLES["documents"])
+    docs = open_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = publish(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
     return docs
