@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackflow.functions.matrices import list_column, list_lengths
 from trackflow.llm import task_files
 from trackflow.llm.corpus import binary_array, bounded_slices, bytes_and_offsets, ids_and_texts, offsets_of, run_starts
 from trackflow.llm.ngram_trie import QUANTUM, Estimator, SharedWords, Smoothing, Trie, build_trie
@@ -42,6 +43,7 @@ _PACKET_BYTES = 1 << 20
 _HASHED = 1 << 62
 # Unigram scores are rounded to this, so that their sums are exact and the same in any order.
 _BASE_QUANTUM = 2.0**-32
+_SCORES = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,6 +115,14 @@ def _add_up(rows: np.ndarray) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in grouped.aggregate([(amount, "sum")]).columns])
 
 
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up, by document, what the shards have answered to the same batches of texts."""
+    for batch in batches:
+        parts = pa.table([column.flatten() for column in batch.columns], list(_SCORES))
+        sums = parts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in list(_SCORES)[1:]])
+        yield from sums.rename_columns(list(_SCORES)).to_batches()
+
+
 def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shards/{shard:07d}.arrow"
 
@@ -170,12 +180,13 @@ class NgramModel:
         return reduce(DataFrame.union, parts)
 
     def _score_part(self, texts: DataFrame) -> DataFrame:
-        packets = texts.mapInArrow(self._ask, "shard int, grams binary, doc_ids array<long>, lengths binary")
+        asked = "shard int, grams binary, batch long, doc_id array<long>, lengths binary"
         # A shard that is asked far more than others is split between tasks, each of which maps its file.
-        routed = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
-        answers = routed.mapInArrow(self._answer, "doc_id long, n_tokens long, n_known long, base double, score double")
-        sums = {"n_tokens": "n_tokens", "n_known": "n_known", "base": "base_score", "score": "score"}
-        return answers.groupBy("doc_id").agg(*(F.sum(part).alias(name) for part, name in sums.items()))
+        packets = texts.mapInArrow(self._ask, asked).hint("rebalance", "shard").sortWithinPartitions("shard")
+        answered = ", ".join(["batch long", *(f"{name} array<{kind}>" for name, kind in _SCORES.items())])
+        answers = packets.mapInArrow(self._answer, answered).repartition("batch").sortWithinPartitions("batch")
+        sums = answers.drop("batch").mapInArrow(_add_answers, ", ".join(map(" ".join, _SCORES.items())))
+        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
     def _shared_words(self) -> SharedWords:
         return SharedWords(self.frequent.value.to_numpy(), _Grams(pa.array([""]), self.frequent.value, 1, 1).codes[0])
@@ -211,7 +222,7 @@ class NgramModel:
             yield pa.record_batch({"bytes": [levels.nbytes]})
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Packets of the n-grams of each batch, with the ids of their documents and how many n-grams each has."""
+        """Packets of the n-grams of each batch, named by its first id, with their documents and how many each has."""
         for batch, grams in self._grams(batches):
             order, shards = grams.route(*grams.words[:2])
             packets = _packets(grams.codes, np.column_stack([words[order] for words in grams.words]), shards)
@@ -220,19 +231,21 @@ class NgramModel:
             cuts = np.append(np.flatnonzero(run_starts(shards[runs])), len(runs))
             lengths, offsets = encode_varints(np.diff(runs, append=len(rows)))
             doc_ids = pa.ListArray.from_arrays(cuts.astype(np.int32), batch["doc_id"].take(rows[runs]))
-            yield pa.record_batch({**packets, "doc_ids": doc_ids, "lengths": binary_array(lengths, offsets[cuts])})
+            packets["batch"] = np.full(len(doc_ids), batch["doc_id"][0].as_py() or 0)
+            yield pa.record_batch({**packets, "doc_id": doc_ids, "lengths": binary_array(lengths, offsets[cuts])})
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's sums over the n-grams that it has in a shard."""
+        """For each packet, its documents' sums over the n-grams that they have in the shard."""
         for shard, slices in _by_shard(batches):
             trie = Trie(task_files.map_file(_shard_path(self.folder, shard)), self._shared_words(), self.estimator)
             for packets in slices:
                 counts, scores = trie.look_up(_unpack(packets, self.estimator.smoothing.order))
                 base = np.rint(np.log10(self.estimator.unigram(counts)) / _BASE_QUANTUM) * _BASE_QUANTUM
                 lengths = decode_varints(bytes_and_offsets(packets["lengths"])[0])
-                figures = {"n_known": (counts > 0).astype(np.int64), "base": base, "score": scores * QUANTUM}
-                sums = {name: np.add.reduceat(each, offsets_of(lengths)[:-1]) for name, each in figures.items()}
-                yield pa.record_batch({"doc_id": packets["doc_ids"].flatten(), "n_tokens": lengths, **sums})
+                firsts, per_packet = offsets_of(lengths)[:-1], list_lengths(packets["doc_id"])
+                sums = (np.add.reduceat(each, firsts) for each in (np.sign(counts), base, scores * QUANTUM))
+                columns = (list_column(each, per_packet) for each in (lengths, *sums))
+                yield pa.record_batch([packets["batch"], packets["doc_id"], *columns], ["batch", *_SCORES])
 
 
 def fit_ngram_model(
