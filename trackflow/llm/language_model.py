@@ -55,7 +55,8 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
     words = pieces.flatten().filter(is_word).cast(pa.binary()).dictionary_encode()
     ends = offsets_of(is_word)[offsets_of(pieces.value_lengths().to_numpy())]
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *words.dictionary.to_pylist()]), np.uint64)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [b"", *distinct.tolist()]), np.uint64)
     tokens = np.insert(words.indices.to_numpy().astype(np.intp) + 1, ends[1:], 0)
     return (hashes >> 2).view(np.int64) | _HASHED, tokens, ends + np.arange(len(ends))
 
@@ -75,14 +76,20 @@ class _Grams:
         for _ in range(1, order):
             self.words.append(np.roll(self.words[-1], 1))
             self.words[-1][self.bounds[:-1]] = 0
-        self._as_last = _scramble(self.codes)
-        self._as_previous, self._is_frequent, self._shards = _scramble(self._as_last), ranks >= 0, shards
-
-    def route(self, last: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A stable order of n-grams by shard, and their shards in that order."""
-        shards = (self._as_last[last] + self._as_previous[previous] * self._is_frequent[last]) % self._shards
-        order = np.argsort(shards.astype(np.min_scalar_type(self._shards)), kind="stable")
-        return order, shards[order].astype(np.int32)
+        self._hashes, self._is_frequent, self._shards = _scramble(self.codes), ranks >= 0, shards
+
+    def route(self, keep_order: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The positions sorted by shard, and their shards. Within one they keep their order, or equal n-grams meet."""
+        last, previous = self.words[:2]
+        as_previous = _scramble(self._hashes)[previous]
+        shards = (self._hashes[last] + as_previous * self._is_frequent[last]) % self._shards
+        shard_bits, position_bits = self._shards.bit_length(), len(last).bit_length()
+        keys = shards << (64 - shard_bits) | np.arange(len(last), dtype=np.uint64)
+        if not keep_order:
+            of_gram = sum((self._hashes[word] for word in self.words), as_previous)
+            keys |= of_gram >> (shard_bits + position_bits) << position_bits
+        keys.sort()
+        return (keys & (1 << position_bits) - 1).view(np.int64), (keys >> (64 - shard_bits)).astype(np.int32)
 
 
 def _packets(values: np.ndarray, rows: np.ndarray, shards: np.ndarray) -> dict[str, pa.Array]:
@@ -198,11 +205,12 @@ class NgramModel:
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Packets of the distinct n-grams of each batch, each followed by its count."""
         for _, grams in self._grams(batches):
-            rows = _add_up(np.column_stack([*grams.words, np.ones_like(grams.words[0])]))
-            order, shards = grams.route(rows[:, 0], rows[:, 1])
-            values = np.concatenate([grams.codes, np.arange(rows[:, -1].max() + 1)])
-            rows[:, -1] += len(grams.codes)
-            yield pa.record_batch(_packets(values, rows[order], shards))
+            order, shards = grams.route(keep_order=False)
+            words = [column[order] for column in grams.words]
+            firsts = np.flatnonzero(reduce(np.logical_or, map(run_starts, words)))
+            counts = np.diff(firsts, append=len(order))
+            rows = np.column_stack([*(column[firsts] for column in words), len(grams.codes) + counts])
+            yield pa.record_batch(_packets(np.append(grams.codes, np.arange(counts.max() + 1)), rows, shards[firsts]))
 
     def _build(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Write each shard's trie. Counts are merged as they arrive, so memory follows the distinct n-grams."""
@@ -224,7 +232,7 @@ class NgramModel:
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Packets of the n-grams of each batch, named by its first id, with their documents and how many each has."""
         for batch, grams in self._grams(batches):
-            order, shards = grams.route(*grams.words[:2])
+            order, shards = grams.route(keep_order=True)
             packets = _packets(grams.codes, np.column_stack([words[order] for words in grams.words]), shards)
             rows = np.repeat(np.arange(len(batch)), np.diff(grams.bounds))[order]
             runs = np.flatnonzero(run_starts(shards) | run_starts(rows))

@@ -72,11 +72,15 @@ class EliasFano:
     def successor(self, values: np.ndarray) -> np.ndarray:
         """The position of the first element that is not less than each value; the length if there is none."""
         buckets = np.minimum(values >> self._width, len(self._bucket_start) - 2)
-        first, stop = self._bucket_start[buckets], self._bucket_start[buckets + 1]
-        wanted, open_ = values & (1 << self._width) - 1, np.flatnonzero(first < stop)
-        while len(open_):
-            middle = (first[open_] + stop[open_]) >> 1
-            is_less = self._low(middle) < wanted[open_]
-            first[open_[is_less]], stop[open_[~is_less]] = middle[is_less] + 1, middle[~is_less]
-            open_ = open_[first[open_] < stop[open_]]
-        return first
+        firsts = self._bucket_start[buckets]
+        sizes = self._bucket_start[buckets + 1] - firsts
+        # The searches are ordered by the halvings they need, so that those still open are always the last ones.
+        halvings = np.frexp(sizes.astype(np.float32))[1].astype(np.uint8)
+        order = np.argsort(halvings, kind="stable")
+        at, sizes, wanted = firsts[order], sizes[order], values[order] & (1 << self._width) - 1
+        for done in np.cumsum(np.bincount(halvings))[:-1]:
+            half = sizes[done:] >> 1
+            at[done:] += (self._low(at[done:] + half) < wanted[done:]) * (sizes[done:] - half)
+            sizes[done:] = half
+        firsts[order] = at
+        return firsts
