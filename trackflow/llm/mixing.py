@@ -77,12 +77,12 @@ def _words_per_weight(sources: DataFrame, budget: int, epochs: int) -> float:
 def _schedule(sizes: DataFrame, budget: int, epochs: int, seed: int) -> DataFrame:
     """The uses that fit the budget. Both running sums go over sorted ranges, so no source is ever in one task."""
     waiting = sizes.where("size > 0 AND weight > 0").withColumn("shuffled", F.xxhash64(F.lit(seed), "key"))
-    queued = running_sums(waiting.drop("target"), ["source"], ["shuffled", "key", "number"], ["size"])
+    queued = running_sums(waiting.drop("target"), ["source"], ["shuffled", "key", "number"], ["size"], skewed=True)
     finish = (F.col("epoch") * F.col("source_size") + F.col("size_so_far")) / F.col("weight")
     uses = queued.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1)))).select(
         "number", "key", "size", "epoch", finish.alias("finish"), F.lit(0).alias("mix")
     )
-    merged = running_sums(uses, ["mix"], ["finish", "key", "number"], ["size"])
+    merged = running_sums(uses, ["mix"], ["finish", "key", "number"], ["size"], skewed=True)
     offset = (F.col("size_so_far") - F.col("size")).alias("offset")
     return merged.where(F.col("size_so_far") <= budget).select("number", "key", "size", "epoch", "finish", offset)
 
