@@ -4,8 +4,8 @@ from collections import defaultdict
 
 import pytest
 
-from tests.helpers import tuples_of
-from tests.llm.corpora import documents, in_order, lower_ascii, odd_rows, prose
+from tests.helpers import frame, tuples_of
+from tests.llm.corpora import DOCUMENTS, documents, in_order, lower_ascii, odd_rows, plan_of, prose
 from trackflow.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates, sha256
 
 ROWS = [
@@ -39,6 +39,11 @@ def test_exactly_one_unchanged_row_of_each_group_stays(spark, digest):
     assert tuples_of(kept) == tuples_of(documents(spark, [rows[-1] for rows in groups()]))
 
 
+def test_winners_are_fetched_with_one_shuffle_of_each_side(spark, tiny_limits):
+    kept = drop_exact_duplicates(frame(spark, ROWS, DOCUMENTS))
+    assert plan_of(kept).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     empty = documents(spark, [])
     assert find_exact_duplicates(empty).count() == drop_exact_duplicates(empty).count() == 0

@@ -13,6 +13,8 @@ from trackflow.operators.ordering import top_per_group
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# All keys have exactly this type; a join of keys that differ even in nullability would shuffle both sides again.
+ROW_KEY = "struct<doc_id:long,checksum:long>"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -42,7 +44,7 @@ def whole_row(rows: DataFrame) -> Column:
 
 def row_key(*also: str) -> Column:
     """A few bytes that stand for a document even if its id is null or used twice. Keys sort by id, null first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(), *also).alias("checksum"))
+    return F.struct("doc_id", F.xxhash64(whole_text(), *also)).cast(ROW_KEY)
 
 
 def fetch_rows(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame:

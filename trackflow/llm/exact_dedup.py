@@ -12,14 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackflow.llm.corpus import fetch_rows, row_key, whole_text
+from trackflow.llm.corpus import ROW_KEY, fetch_rows, row_key, whole_text
 from trackflow.operators.lookup import Lookup
+from trackflow.session import SHORT_LIVED_SHUFFLES, overridden
 from trackflow.sources.workspace import materialize
 
 SALTS = 64
 
 Digest = Callable[[bytes], bytes]
-_KEY = "struct<doc_id:long,checksum:long>"
 
 
 def sha256(content: bytes) -> bytes:
@@ -56,7 +56,7 @@ def _local_winners(rows: pa.Table) -> pa.Table:
 def _distinct_texts(documents: DataFrame, salts: int, digest: Digest) -> DataFrame:
     """One row per distinct text: its ``digest`` and ``content``, the ``key`` of the winner and the ``group_size``."""
     merged = F.max("key").alias("key"), F.sum("group_size").alias("group_size")
-    schema = f"digest binary, content binary, key {_KEY}, group_size long"
+    schema = f"digest binary, content binary, key {ROW_KEY}, group_size long"
     local = _map_digested(documents, digest, _local_winners, schema)
     salted = local.groupBy("digest", F.pmod(F.xxhash64("key"), F.lit(salts)).alias("salt"), "content").agg(*merged)
     return salted.groupBy("digest", "content").agg(*merged)
@@ -76,7 +76,7 @@ def find_exact_duplicates(documents: DataFrame, salts: int = SALTS, digest: Dige
     names = ["digest"]
     if not groups.groupBy("digest").count().where("count > 1").isEmpty():
         groups, names = winners, ["digest", "content"]
-    schema = ", ".join([*(f"{name} binary" for name in names), f"key {_KEY}"])
+    schema = ", ".join([*(f"{name} binary" for name in names), f"key {ROW_KEY}"])
     members = _map_digested(documents, digest, lambda rows: rows.select([*names, "key"]), schema)
     joined = Lookup(groups.where("group_size > 1"), names, uses="group_size").attach(members, costly=True)
     keep_id = F.coalesce("keep_id", "key.doc_id")
@@ -91,4 +91,6 @@ def find_exact_duplicates(documents: DataFrame, salts: int = SALTS, digest: Dige
 
 def drop_exact_duplicates(documents: DataFrame, salts: int = SALTS, digest: Digest = sha256) -> DataFrame:
     """Exactly one row, unchanged, of each group of :func:`find_exact_duplicates`, even if the winner is repeated."""
-    return fetch_rows(documents, row_key(), _distinct_texts(documents, salts, digest).select("key")).select("row.*")
+    with overridden(documents.sparkSession, SHORT_LIVED_SHUFFLES):
+        winners = materialize(_distinct_texts(documents, salts, digest).select("key"))
+    return fetch_rows(documents, row_key(), winners).select("row.*")
