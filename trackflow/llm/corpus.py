@@ -61,6 +61,7 @@ def fetch_rows(documents: DataFrame, key: Column, picks: DataFrame) -> DataFrame
 def bounded_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices whose texts, all but the last one, take fewer than ``max_bytes`` together."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // max_bytes))
         for start, stop in zip(starts, [*starts[1:], len(batch)]):

@@ -27,7 +27,7 @@ _SCHEMA = """
     doc_id long, sample int, token_ids array<int>, log_probability double, perturbed_score double,
     log_inclusion double, round_trip boolean
 """
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 class _Path(NamedTuple):
