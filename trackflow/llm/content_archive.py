@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackflow.functions import quoted
 from trackflow.operators.lookup import Lookup
+from trackflow.session import SHORT_LIVED_SHUFFLES, overridden
 from trackflow.sources.datasets import open_dataset
 from trackflow.sources.filesystem import read_json, write_json
 
@@ -45,11 +46,13 @@ class ContentArchive:
         digest = payload_digest(payload).alias("digest")
         rest = F.struct(*(quoted(name) for name in records.columns if name != "payload")).alias("record")
         distinct = records.groupBy(payload.alias("payload")).agg(F.count("*").alias("uses"))
-        distinct.select(digest, "payload", "uses").write.parquet(f"{folder}/payloads.parquet", compression="zstd")
+        with overridden(spark, SHORT_LIVED_SHUFFLES):
+            distinct.select(digest, "payload", "uses").write.parquet(f"{folder}/payloads.parquet", compression="zstd")
         headers = records.select(digest, F.length(payload).cast("long").alias("payload_bytes"), rest)
         headers.write.parquet(f"{folder}/headers.parquet", compression="zstd")
 
-        named = open_dataset(spark, f"{folder}/headers.parquet").groupBy("digest").agg(F.max("payload_bytes").alias("n"))
+        stored = open_dataset(spark, f"{folder}/headers.parquet")
+        named = stored.groupBy("digest").agg(F.max("payload_bytes").alias("n"))
         digests, size = named.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
         if digests != open_dataset(spark, f"{folder}/payloads.parquet").count():
             raise ValueError(f"The payloads in {folder} do not each have a digest of their own")
