@@ -1,7 +1,7 @@
 """Succinct sequences, and the sharded trie model against dictionaries of counts."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from tests.helpers import rows_of, sample_dir, tuples_of
-from tests.llm.corpora import documents, lower_ascii, odd_rows, prose, words_of
+from tests.llm.corpora import documents, in_order, lower_ascii, odd_rows, prose, words_of
 from trackflow.llm.language_model import NgramModel, fit_ngram_model
 from trackflow.llm.ngram_trie import QUANTUM, Smoothing
 from trackflow.llm.queries import score_with_language_model
@@ -86,13 +86,20 @@ def test_scores_equal_those_of_plain_counts(spark, tmp_path, order, frequent_wor
     smoothing = Smoothing(order, prior=5)
     fit_ngram_model(documents(spark, TRAINING), f"{tmp_path}/model", smoothing, frequent_words, shard_tokens=5000)
     scored = tuples_of(NgramModel.load(spark, f"{tmp_path}/model").score(documents(spark, SCORED)))
-    counted, expected = CountedModel([row[1] for row in TRAINING], smoothing), defaultdict(int)
-    for row in SCORED:
-        expected[row[0]] += counted.figures(row[1])
-    assert len(scored) == len(expected)
-    for doc_id, tokens, known, base, score in scored:
-        assert [tokens, known, base] == pytest.approx(expected[doc_id][:3], rel=1e-9)
-        assert score == pytest.approx(expected[doc_id][3], abs=tokens * QUANTUM)
+    counted = CountedModel([row[1] for row in TRAINING], smoothing)
+    expected = in_order((row[0], *counted.figures(row[1])) for row in SCORED)
+    for (doc_id, tokens, known, base, score), (expected_id, *figures) in zip(scored, expected, strict=True):
+        assert doc_id == expected_id
+        assert [tokens, known, base] == pytest.approx(figures[:3], rel=1e-9)
+        assert score == pytest.approx(figures[3], abs=tokens * QUANTUM)
+
+
+def test_repeated_rows_and_rows_without_an_id_score_as_they_would_alone(spark, tmp_path, either_size):
+    model = fit_ngram_model(documents(spark, [(1, "a b a")]), f"{tmp_path}/model")
+    short, long = (row[1:] for row in tuples_of(model.score(documents(spark, [(1, "a"), (2, "a b c")]))))
+    rows = [(None, "a"), (None, "a b c"), (0, "a b c"), *[(7, "a")] * 50, (7, "a b c")]
+    expected = [(doc_id, *(short if text == "a" else long)) for doc_id, text in rows]
+    assert tuples_of(model.score(documents(spark, rows))) == in_order(expected)
 
 
 def test_scores_do_not_depend_on_shards_or_on_the_broadcast(spark, tmp_path):

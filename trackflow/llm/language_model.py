@@ -25,6 +25,7 @@ from trackflow.llm import task_files
 from trackflow.llm.corpus import binary_array, bounded_slices, bytes_and_offsets, ids_and_texts, offsets_of, run_starts
 from trackflow.llm.ngram_trie import QUANTUM, Estimator, SharedWords, Smoothing, Trie, build_trie
 from trackflow.llm.succinct import decode_varints, encode_varints
+from trackflow.operators.lookup import Lookup
 from trackflow.operators.ordering import collect_leading
 from trackflow.session import SHORT_LIVED_SHUFFLES, overridden, task_count
 from trackflow.sources.datasets import open_dataset, write_dataset
@@ -175,14 +176,26 @@ class NgramModel:
         return cls(folder, estimator, saved["shards"], _share_frequent_words(spark, folder))
 
     def score(self, documents: DataFrame, passes: int = SCORING_PASSES) -> DataFrame:
-        """One row per ``doc_id``: ``n_tokens``, ``n_known`` of them seen in training, and two log10 probabilities.
+        """One row per input row: ``doc_id``, ``n_tokens``, ``n_known`` of them seen in training, and two log10 scores.
 
         ``score`` is the model's and ``base_score`` that of its unigrams alone. Tokens are the words, with A-Z lowered,
-        and one end, which is all that a null or empty text has. Rows that share an id, or that have none, are parts of
-        one document, and their figures add up.
+        and one end, which is all that a null or empty text has. Rows that share an id, or that have none, are each
+        scored on their own, under a number that stands in for the id.
         """
-        texts, part = ids_and_texts(documents), F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-        with overridden(documents.sparkSession, SHORT_LIVED_SHUFFLES):
+        texts = ids_and_texts(documents)
+        reused = Lookup(texts.groupBy("doc_id").agg(F.count("*").alias("uses")).where("uses > 1"), ["doc_id"], "uses")
+        if not reused.size:
+            return self._score_by_id(texts, passes)
+        marked, is_ambiguous = reused.attach(texts), F.isnull("doc_id") | F.isnotnull("uses")
+        stand_in, given_id = F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("given_id")
+        numbered = materialize(marked.where(is_ambiguous).select(stand_in, given_id, "text"))
+        apart = self._score_by_id(numbered.drop("given_id"), passes).join(numbered.drop("text"), "doc_id")
+        named = apart.drop("doc_id").withColumnRenamed("given_id", "doc_id")
+        return self._score_by_id(marked.where(~is_ambiguous).drop("uses"), passes).unionByName(named)
+
+    def _score_by_id(self, texts: DataFrame, passes: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
+        with overridden(texts.sparkSession, SHORT_LIVED_SHUFFLES):
             parts = [materialize(self._score_part(texts.where(part == number))) for number in range(passes)]
         return reduce(DataFrame.union, parts)
 

@@ -66,16 +66,16 @@ FROM split LEFT JOIN covered USING (doc_id)
 UNIGRAM_SCORES = f"""
 WITH {_TEXTS},
 tokens AS (
-    SELECT doc_id, doc_id IN (FROM held_out_ids) AS held_out,
+    SELECT number, doc_id, coalesce(doc_id IN (FROM held_out_ids), false) AS held_out,
            unnest(list_append(regexp_extract_all(lowered, {_WORD}), '')) AS token
-    FROM texts
+    FROM (SELECT *, row_number() OVER () AS number FROM texts)
 ),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
 totals AS (SELECT sum(c)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
        sum(log10((coalesce(c, 0) + 0.5)::DOUBLE / (n + 0.5 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals
-GROUP BY ALL
+GROUP BY number, doc_id, held_out, n
 """
 
 SOURCE_SIZES = f"""
