@@ -1,7 +1,8 @@
 """The pairs of entries that most often stand in the same list, found without counting all pairs.
 
 A pair is never more frequent than its rarer entry. So pairs are counted among the most frequent entries only, and
-that circle is widened until the first entry outside it is rarer than the last pair of the result.
+that circle is widened until the first entry outside it is rarer than the last pair of the result. Pairs that occur
+once all tie, so any places left for them go by code point, and only the first few entries of each list contend.
 """
 
 from pyspark.sql import DataFrame
@@ -15,29 +16,45 @@ from trackflow.sources.workspace import materialize, materialize_with
 
 _FIRST_CIRCLE = 128
 _WIDEST_STEP = 8
+_PAIR = ("entry_a", "entry_b")
 
 
 def top_pairs(rows: DataFrame, row_id: str, column: str, n: int) -> DataFrame:
     """The exact ``n`` most frequent pairs as (entry_a, entry_b, tracks), ties by code point."""
     lists = materialize(rows.select(row_id, entries(column).alias("items"))).where(F.size("items") > 1)
-    ranking, _ = number_rows(entry_counts(lists, F.col("items")), by_frequency(), "entry_rank")
+    repeated = entry_counts(lists, F.col("items")).where("tracks > 1")
+    ranking, _ = number_rows(repeated, by_frequency(), "entry_rank")
     circle = _FIRST_CIRCLE
     while True:
-        counted = _pair_counts(lists, row_id, ranking.where(F.col("entry_rank") < circle))
-        leading = counted.orderBy(F.desc("tracks"), "entry_a", "entry_b").limit(n)
-        best, found = materialize_with(leading, pairs=F.count("*"), fewest=F.min("tracks"))
-        contenders = ranking.where(F.col("tracks") >= (found["fewest"] if found["pairs"] == n else 1)).count()
+        counted = _pair_counts(lists, row_id, ranking.where(F.col("entry_rank") < circle)).where("tracks > 1")
+        best, found = materialize_with(_leading(counted, n), pairs=F.count("*"), fewest=F.min("tracks"))
+        is_full = found["pairs"] == n
+        contenders = (ranking.where(F.col("tracks") >= found["fewest"]) if is_full else ranking).count()
         if contenders <= circle:
-            return best
+            return best if is_full else _with_single_pairs(best, lists, n)
         circle = min(contenders, circle * _WIDEST_STEP)
 
 
+def _leading(counted: DataFrame, n: int) -> DataFrame:
+    return counted.orderBy(F.desc("tracks"), *_PAIR).limit(n)
+
+
+def _with_single_pairs(repeated: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """Fill up all the ``repeated`` pairs to ``n``. A list's first ``n`` pairs lie in its first ``n + 1`` entries."""
+    beginnings = lists.select(F.slice(F.sort_array("items"), 1, n + 1).alias("items"))
+    contenders = repeated.union(_pairs_in(beginnings).select(*_PAIR, F.lit(1)))
+    return _leading(contenders.groupBy(*_PAIR).agg(F.max("tracks").alias("tracks")), n)
+
+
+def _pairs_in(lists: DataFrame) -> DataFrame:
+    first = lists.select("*", F.posexplode("items").alias("at", "entry_a"))
+    return first.withColumn("entry_b", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))))
+
+
 def _pair_counts(lists: DataFrame, row_id: str, circle: DataFrame) -> DataFrame:
     """Count pairs of entries within ``circle``. Lists that agree on those entries are expanded only once."""
     exploded = lists.select(row_id, F.explode("items").alias("entry"))
     held = Lookup(circle, ["entry"], uses="tracks").attach(exploded, "inner")
     reduced = held.groupBy(row_id).agg(F.sort_array(F.collect_list("entry")).alias("items"))
     different = reduced.where(F.size("items") > 1).groupBy("items").count()
-    first = different.select("*", F.posexplode("items").alias("at", "entry_a"))
-    pairs = first.withColumn("entry_b", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))))
-    return pairs.groupBy("entry_a", "entry_b").agg(F.sum("count").alias("tracks"))
+    return _pairs_in(different).groupBy(*_PAIR).agg(F.sum("count").alias("tracks"))
