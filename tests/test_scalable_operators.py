@@ -19,6 +19,7 @@ from trackflow.operators.folding import fold
 from trackflow.operators.lookup import Lookup
 from trackflow.operators.ordering import BLOCK, number_rows, ordered_blocks, running_sums
 from trackflow.operators.runs import apply_cooldown
+from trackflow.operators.tfidf import TextRule, fit_vocabularies, vocabulary_table
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -101,6 +102,27 @@ def test_top_pairs_are_found_beyond_the_most_frequent_entries(spark):
     assert tuples_of(found) == sorted((*pair, count) for pair, count in expected)
 
 
+@pytest.mark.parametrize("n", [1, 4, 12])
+def test_places_left_by_repeated_pairs_go_to_the_first_single_pairs(spark, n):
+    # Expanding this one list would make 200 million pairs.
+    long_list = ", ".join(f"m{number:05d}" for number in reversed(range(20_000)))
+    lists = [long_list, "y, z", "z, y, a", "b, a", "a, b", "a, b", "c, m00007", None]
+    singles = [("a", "y"), ("a", "z"), ("c", "m00007"), *(("m00000", f"m{number:05d}") for number in range(1, 12))]
+    expected = [("a", "b", 3), ("y", "z", 2), *((*pair, 1) for pair in singles)]
+    found = top_pairs(frame(spark, enumerate(lists), "id int, tags string"), "id", "tags", n)
+    assert tuples_of(found) == sorted(expected[:n])
+
+
+def test_vocabularies_that_are_fitted_together_keep_their_own_counts(spark):
+    texts = [("aa bb aa", "aa cc", None), ("bb", "aa cc", ""), (None, "dd", None)]
+    rules = {"text": TextRule(1, False), "term": TextRule(None, True), "tokens": TextRule(5, True)}
+    fitted = fit_vocabularies(frame(spark, texts, "text string, term string, tokens string"), rules)
+    assert [(vocabulary.size, vocabulary.term_bytes) for vocabulary in fitted] == [(1, 2), (3, 6), (0, 0)]
+    counted_once = [("term", term, index, 1, 1, np.log(3 / 2) + 1) for index, term in enumerate(["aa", "cc", "dd"])]
+    expected = [*counted_once, ("text", "aa", 0, 2, 1, np.log(4 / 2) + 1)]
+    assert tuples_of(vocabulary_table(fitted)) == [pytest.approx(row) for row in expected]
+
+
 @pytest.mark.parametrize("span_seconds", [2, 900, 40_000])
 def test_the_cooldown_equals_a_walk_through_all_triggers(spark, tiny_limits, span_seconds):
     draw = random.Random(span_seconds)
