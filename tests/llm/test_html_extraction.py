@@ -40,6 +40,41 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
     assert main_blocks(f"<!DOCTYPE html><html><head><title>Title</title></head><body>{LAYOUTS[layout]}") == BLOCKS
 
 
+def paragraphs(blocks: list[str]) -> str:
+    return "".join(f"<p>{block}</p>" for block in blocks)
+
+
+@pytest.mark.parametrize("sizes", [(2, 4), (2, 7), (8, 2), (1, 9), (2, 3, 2)], ids=str)
+@pytest.mark.parametrize("page", ["<div>{}</div>", "<body>{}", "<div>{}<div>{comments}</div></div>"])
+def test_an_article_in_sibling_containers_is_whole(page, sizes):
+    parts = [[*(prose(10 * part + n, 100) for n in range(size)), "Short."] for part, size in enumerate(sizes)]
+    siblings = f"<div>{HEADLINE}{'</div><div>'.join(map(paragraphs, parts))}</div>"
+    html = LINKS + page.format(siblings, comments=COMMENTS) + SMALL_PRINT
+    assert main_blocks(html) == [BLOCKS[0], *(block for part in parts for block in part)]
+
+
+def test_a_lead_too_short_to_be_content_stays_with_its_body():
+    html = f"<div><div>{HEADLINE}<p>In brief.</p><div>By a writer</div></div>{LINKS}<div>{PARAGRAPHS}</div></div>"
+    assert main_blocks(html) == [BLOCKS[0], "In brief.", "By a writer", *BLOCKS[1:]]
+
+
+@pytest.mark.parametrize(
+    ("page", "label"),
+    [
+        ("<div>{lead}</div><div>{steps}</div>", "h2"),
+        ("<div>{lead}{steps}</div>", "b"),
+        ("<article><div>{lead}</div><div>{steps}</div></article>", "b"),
+        ("<div>{lead}</div><div>{more}{steps}</div>", "b"),
+        ("<div>{lead}</div><div>{steps}</div><div>{more}</div>", "b"),
+    ],
+)
+def test_labelled_sections_of_an_article_are_not_taken_for_comments(page, label):
+    texts = [prose(n, 100) for n in range(40, 44)]
+    steps = "".join(f"<div><{label}>Step {n}</{label}><p>{text}</p></div>" for n, text in enumerate(texts))
+    found = main_blocks(page.format(lead=HEADLINE + PARAGRAPHS, steps=steps, more=paragraphs([prose(44, 120)] * 2)))
+    assert {*BLOCKS, *texts} <= set(found)
+
+
 def test_references_inline_markup_and_white_space():
     html = "<article><p> caf&eacute; &amp;lt; &#x1F600;\n\t<b>bo</b>ld<br>next <a href=/>link</a>. <p><i>open</article>"
     assert main_blocks(html) == ["café &lt; 😀 bold next link.", "open"]

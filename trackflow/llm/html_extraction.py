@@ -1,8 +1,9 @@
 """The main text of web pages, found by the ratio of text to tags.
 
 A streaming parser lays a page out as lines, one per block of text, whatever the line breaks of its source. The
-text-to-tag ratios of the lines are smoothed with a Gaussian kernel and clustered into content and the rest. The
-content region is then widened to the element that holds it, so that its headings and short paragraphs stay.
+text-to-tag ratios of the lines are smoothed with a Gaussian kernel and clustered into content and the rest. All
+content is kept, and the elements that hold it only widen it, so that its headings and short paragraphs stay. Menus,
+readers' comments and the like are ruled out beforehand.
 """
 
 import re
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 from trackflow.llm.corpus import whole_text
 
 SMOOTHING_SIGMA = 1.0
-# The content region is the innermost container with this share of the text of all content lines.
+# The innermost container with this share of the text of all content lines is kept whole, besides the other content.
 REGION_SHARE = 0.75
-# This share is enough for an article element, or for a container of the headline and several paragraphs.
+# This share is enough for an article element.
 ARTICLE_SHARE = 0.2
 
 # HTML elements by the part they play in the layout.
@@ -37,6 +38,10 @@ _BLOCKS = _PROSE | _CONTAINERS | _FURNITURE | {"hr"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
+# The elements that can be a reader's comment, and the blocks and the length of the line that names its writer.
+_ENTRIES = frozenset("article div li".split())
+_BYLINES = _ENTRIES | {"header", "footer", "address"}
+_BYLINE_CHARACTERS = 60
 
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
@@ -62,6 +67,9 @@ class _Element:
     furniture: bool = False
     unseen: bool = False
 
+    def holds(self, line: int) -> bool:
+        return self.first <= line < self.stop
+
 
 @dataclass(slots=True)
 class _Line:
@@ -199,31 +207,90 @@ def _outside_furniture(page: _Layout) -> np.ndarray:
     return np.cumsum(depth[:-1]) == 0
 
 
+def _is_signed(page: _Layout, entry: _Element) -> bool:
+    """Whether an element opens with a few words that are neither a heading nor a sentence, and goes on after them."""
+    if entry.stop - entry.first < 2:
+        return False
+    line = page.lines[entry.first]
+    return line.block in _BYLINES and line.text[-1] not in ".?!。？！" and len(line.text) <= _BYLINE_CHARACTERS
+
+
+def _shaped_like_comments(page: _Layout, has_text: np.ndarray, headline: int) -> np.ndarray:
+    """Which lines are in a row of signed entries, or in a signed or one-block article after that of the headline."""
+    entries = [(element, _is_signed(page, element)) for element in page.elements if element.tag in _ENTRIES]
+    firsts = {(entry.tag, entry.first) for entry, signed in entries if signed and entry.first > headline}
+    stops = {(entry.tag, entry.stop) for entry, signed in entries if signed and entry.first > headline}
+    story = next((entry for entry, _ in entries if entry.tag == "article" and entry.holds(headline)), None)
+    texts_before, shaped = np.cumsum([0, *has_text]), np.zeros(len(page.lines), bool)
+    for entry, signed in entries:
+        in_a_row = signed and ((entry.tag, entry.stop) in firsts or (entry.tag, entry.first) in stops)
+        after_story = story is not None and entry.tag == "article" and entry.first >= story.stop
+        is_remark = after_story and (signed or texts_before[entry.stop] - texts_before[entry.first] == 1)
+        if entry.first > headline and (in_a_row or is_remark):
+            shaped[entry.first : entry.stop] = True
+    return shaped
+
+
+def _unnamed_comments(page: _Layout, ratios: np.ndarray, eligible: np.ndarray) -> np.ndarray:
+    """Which lines are readers' comments that no name gives away.
+
+    They have the shape of comments and follow a complete article: a headline and several paragraphs. Whatever shares
+    a container with that article's text, or has more of it after it, is part of the article.
+    """
+    none = np.zeros(len(page.lines), bool)
+    headline = next((at for at in np.flatnonzero(eligible) if page.lines[at].block == "h1"), None)
+    if headline is None or not (comments := _shaped_like_comments(page, ratios > 0, headline)).any():
+        return none
+    rest = ratios * ~comments
+    paragraphs = [at for at in np.flatnonzero(rest) if at > headline and page.lines[at].block == "p"]
+    if len(paragraphs) < 2:
+        return none
+    ending = max(paragraphs[1], np.flatnonzero(content_cluster(rest))[-1])
+    for first, last in ((headline, paragraphs[0]), (ending, ending)):
+        around = [each for each in page.elements if each.tag not in _PROSE and each.holds(first) and each.holds(last)]
+        stops = (each.stop for each in around if each is around[0] or each.tag == "article")
+        comments[: max(stops, default=len(comments))] = False
+    return comments
+
+
+def _opening(page: _Layout, first: int, stop: int, eligible: np.ndarray) -> int:
+    """Where the text in some lines begins: at the headline of a lead above them, or else at their own headings."""
+    headline = next((at for at in reversed(range(stop)) if eligible[at] and page.lines[at].block == "h1"), None)
+    around = [] if headline is None else [element for element in page.elements if element.holds(headline)]
+    if around and headline < first:
+        lead_stop = max((element.stop for element in around if element.stop <= first), default=first)
+        if all(page.lines[at].block in _PROSE for at in range(lead_stop, first) if eligible[at]):
+            first = headline
+    top = next((element.first for element in around if element.tag == "article"), 0)
+    while first > top and (not eligible[first - 1] or page.lines[first - 1].block in _HEADINGS):
+        first -= 1
+    return first
+
+
 def _region(page: _Layout, weights: np.ndarray, eligible: np.ndarray) -> range:
-    """The lines of the article, given how much content each line holds."""
-    headlines, paragraphs = ([line.block == tag for line in page.lines] for tag in ("h1", "p"))
-    counted = np.column_stack([weights / weights.sum(), eligible & headlines, eligible & paragraphs])
-    before = np.cumsum([[0, 0, 0], *counted], axis=0)
-    articles, holders = [], []
-    for element in (element for element in page.elements if element.tag not in _PROSE):
-        share, headline, prose = before[element.stop] - before[element.first]
-        if element.tag == "article" and (share >= ARTICLE_SHARE or (headline and prose)):
-            articles.append(((headline > 0, share), range(element.first, element.stop)))
-        elif share >= REGION_SHARE or (share >= ARTICLE_SHARE and headline and prose > 1):
-            holders.append(element)
+    """The lines of the article, given how much content each line holds. No line with content is left out."""
+    marked, before = np.flatnonzero(weights), np.cumsum([0, *weights]) / weights.sum()
+    containers = [each for each in page.elements if each.tag not in _PROSE and each.tag not in ("html", "body")]
+    shares = [(each, before[each.stop] - before[each.first]) for each in containers]
+    articles = []
+    for each, share in shares:
+        if each.tag == "article":
+            blocks = {page.lines[at].block for at in range(each.first, each.stop) if eligible[at]}
+            if share >= ARTICLE_SHARE or {"h1", "p"} <= blocks:
+                articles.append((("h1" in blocks, share), range(each.first, each.stop)))
     if articles:
         return max(articles, key=lambda article: article[0])[1]
-    if holders and holders[0].tag not in ("html", "body"):
-        first, stop, before_it, after_it = holders[0].first, holders[0].stop, _HEADINGS, ()
-    else:
-        marked = np.flatnonzero(weights)
-        first, stop, before_it, after_it = marked[0], marked[-1] + 1, _PROSE, _PROSE
-    # A container takes the headings above it along, and content without one runs on through the prose around it.
-    while first > 0 and (not eligible[first - 1] or page.lines[first - 1].block in before_it):
+    main = next((each for each, share in shares if share >= REGION_SHARE), None)
+    top, bottom = (next((each for each in containers if each.holds(at)), None) for at in marked[[0, -1]])
+    holders = [each for each in (main, top, bottom) if each]
+    first = min([marked[0], *(each.first for each in holders)])
+    stop = max([marked[-1] + 1, *(each.stop for each in holders)])
+    # Content without a container runs on through the prose around it.
+    while not (main and top) and first > 0 and (not eligible[first - 1] or page.lines[first - 1].block in _PROSE):
         first -= 1
-    while stop < len(page.lines) and eligible[stop] and page.lines[stop].block in after_it:
+    while not (main and bottom) and stop < len(page.lines) and eligible[stop] and page.lines[stop].block in _PROSE:
         stop += 1
-    return range(first, stop)
+    return range(_opening(page, first, stop, eligible), stop)
 
 
 def main_blocks(html: str, sigma: float = SMOOTHING_SIGMA) -> list[str]:
@@ -235,7 +302,9 @@ def main_blocks(html: str, sigma: float = SMOOTHING_SIGMA) -> list[str]:
     if not characters.any():
         return []
     ratios = characters / np.array([line.tags for line in page.lines])
-    weights = characters * content_cluster(smooth(ratios, sigma) * (characters > 0))
+    eligible &= ~_unnamed_comments(page, ratios, eligible)
+    ratios *= eligible
+    weights = characters * content_cluster(smooth(ratios, sigma) * (ratios > 0))
     return [page.lines[at].text for at in _region(page, weights, eligible) if eligible[at]]
 
 
