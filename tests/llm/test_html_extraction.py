@@ -75,6 +75,23 @@ def test_labelled_sections_of_an_article_are_not_taken_for_comments(page, label)
     assert {*BLOCKS, *texts} <= set(found)
 
 
+@pytest.mark.parametrize("standfirst", ["In brief.", prose(50, 100)], ids=["short", "long"])
+@pytest.mark.parametrize("body", ["{}", "<div>{}</div>", "<article>{}</article>"])
+def test_a_body_that_follows_the_article_element_is_kept(body, standfirst):
+    html = f"{LINKS}<article>{HEADLINE}<p>{standfirst}</p></article>{body.format(PARAGRAPHS)}{LINKS}{SMALL_PRINT}"
+    assert main_blocks(html) == [BLOCKS[0], standfirst, *BLOCKS[1:]]
+
+
+def test_a_short_article_is_not_lost_to_longer_text_above_it():
+    html = f"<div><p>{prose(51, 200)}</p></div>{LINKS}<article>{HEADLINE}<p>In brief.</p></article>"
+    assert main_blocks(html)[-2:] == [BLOCKS[0], "In brief."]
+
+
+def test_a_headline_outside_the_article_element_stays_with_it():
+    lead = f"<div>{HEADLINE}<div>By a writer</div><div>Today</div><article>{PARAGRAPHS}</article></div>"
+    assert main_blocks(f"{lead}<div>{PARAGRAPHS}</div>") == [BLOCKS[0], "By a writer", "Today", *BLOCKS[1:] * 2]
+
+
 def test_references_inline_markup_and_white_space():
     html = "<article><p> caf&eacute; &amp;lt; &#x1F600;\n\t<b>bo</b>ld<br>next <a href=/>link</a>. <p><i>open</article>"
     assert main_blocks(html) == ["café &lt; 😀 bold next link.", "open"]

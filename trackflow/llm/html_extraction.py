@@ -22,8 +22,6 @@ from trackflow.llm.corpus import whole_text
 SMOOTHING_SIGMA = 1.0
 # The innermost container with this share of the text of all content lines is kept whole, besides the other content.
 REGION_SHARE = 0.75
-# This share is enough for an article element.
-ARTICLE_SHARE = 0.2
 
 # HTML elements by the part they play in the layout.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -272,17 +270,16 @@ def _region(page: _Layout, weights: np.ndarray, eligible: np.ndarray) -> range:
     marked, before = np.flatnonzero(weights), np.cumsum([0, *weights]) / weights.sum()
     containers = [each for each in page.elements if each.tag not in _PROSE and each.tag not in ("html", "body")]
     shares = [(each, before[each.stop] - before[each.first]) for each in containers]
-    articles = []
-    for each, share in shares:
-        if each.tag == "article":
-            blocks = {page.lines[at].block for at in range(each.first, each.stop) if eligible[at]}
-            if share >= ARTICLE_SHARE or {"h1", "p"} <= blocks:
-                articles.append((("h1" in blocks, share), range(each.first, each.stop)))
-    if articles:
-        return max(articles, key=lambda article: article[0])[1]
+    headlines, paragraphs = (eligible & [line.block == tag for line in page.lines] for tag in ("h1", "p"))
+    leads = np.cumsum([(0, 0), *zip(headlines, paragraphs)], axis=0)
+    titled = [(each, share) for each, share in shares if (leads[each.stop] > leads[each.first]).all()]
+    # The page's own article joins the content even if it is too short to hold any.
+    story, _ = max((one for one in titled if one[0].tag == "article"), key=lambda one: one[1], default=(None, 0))
     main = next((each for each, share in shares if share >= REGION_SHARE), None)
     top, bottom = (next((each for each in containers if each.holds(at)), None) for at in marked[[0, -1]])
-    holders = [each for each in (main, top, bottom) if each]
+    holders = [each for each in (story, main, top, bottom) if each]
+    holders += [each for each, share in shares if share and each.tag == "article"]
+    holders += [each for each, share in titled if 0 < share < REGION_SHARE]
     first = min([marked[0], *(each.first for each in holders)])
     stop = max([marked[-1] + 1, *(each.stop for each in holders)])
     # Content without a container runs on through the prose around it.
