@@ -48,7 +48,7 @@ DETECTORS = (
     Detector("account", "identifier", rf"{_ACCOUNT_NAME}{_ASSIGNED}[\w.@-]{{2,}}", _SIGNS),
     Detector("passphrase", "secret", rf"{_PASSPHRASE_NAME}{_ASSIGNED}[^\s\"',;]{{4,}}", _SIGNS),
     Detector("random", "secret", r"[a-zA-Z0-9+/_-]{24,}={0,2}", confirm=r"^(?!//)(?=.*[0-9])(?=.*[a-z][A-Z])"),
-    Detector("userinfo", "secret", r"://[^\s:/@]{1,128}:[^\s/@]{3,128}@", ["://"]),
+    Detector("userinfo", "secret", r"://[^\s:/@]++:[^\s/@]{3,}+@", ["://"]),
     Detector("url", "endpoint", r"\b[a-z][a-z0-9+]{1,15}+://[^\s\"'<>]+", ["://"]),
     Detector("host", "endpoint", rf"{_HOST_NAME}{_ASSIGNED}[\w-]+\.[\w.:-]+", _SIGNS),
     Detector("address", "endpoint", r"[0-9](?<![\w.][0-9])[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]{1,5})?"),
