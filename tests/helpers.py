@@ -10,6 +10,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlsplit
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from trackflow.cli import commands, is_query
 from trackflow.session import BROADCAST_BYTES, GROUP_ROWS, TILE_ROWS
 from trackflow.sources.schemas import TABLES
+from trackflow.sources.workspace import shared_folder
 
 Rows = list[dict[str, Any]]
 
@@ -136,3 +138,10 @@ def entries_of(text: str | None) -> set[str]:
 def tokens_of(text: str | None) -> list[str]:
     """The words of a text."""
     return re.findall(r"\w\w+", (text or "").lower())
+
+
+def scratch_files(spark: SparkSession) -> set[str]:
+    """The names of the session's checkpoint folders and shuffle files."""
+    checkpoints = Path(urlsplit(shared_folder(spark)).path).glob("rdd-*")
+    shuffles = Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data")
+    return {path.name for path in (*checkpoints, *shuffles)}
