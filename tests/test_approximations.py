@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from tests.helpers import duckdb_rows, frame, rows_of, sample_dir, table_rows, tuples_of
+from trackflow.operators import donors as donor_search
 from trackflow.operators.donors import nearest_donors
 from trackflow.operators.splitting import exact_split
 from trackflow.plans import cleaning, cleaning_sql, features, monitoring, releases, training_data
+from trackflow.session import TILE_ROWS, size_limit
 from trackflow.streaming.requests import stream_sampled_request_log
 
 NUMERIC_TRACKS = "track_id bigint, playcount double, tags string, similar_tracks string"
@@ -48,6 +50,21 @@ def test_nearest_donors_equal_those_of_a_dense_standardized_matrix(spark):
         assert row["donor_ids"] == sorted(donors[np.argsort(distances, kind="stable")[:10]])
 
 
+def test_only_the_nearest_donors_of_a_common_tag_are_paired_with_a_recipient(spark, either_size, monkeypatch):
+    held = np.random.default_rng(6).random((700, 10)) < np.linspace(0.2, 0.6, 10)
+    rows = [(n, 1.0 if n < 660 else None, ",".join(map(str, np.flatnonzero(held[n])))) for n in range(len(held))]
+    calls, candidates = [], donor_search._candidates
+    monkeypatch.setattr(donor_search, "_candidates", lambda *given: calls.append(given) or candidates(*given))
+    found = tuples_of(nearest_donors(frame(spark, rows, NUMERIC_TRACKS), "playcount", k=2), "track_id", "donor_ids")
+    scaled = held / held.std(axis=0)
+    distances = ((scaled[660:, None] - scaled[:660]) ** 2).sum(axis=2).round(4)
+    assert found == list(enumerate(np.sort(np.argsort(distances, kind="stable")[:, :2]).tolist(), start=660))
+    recipients, index, *_ = calls[0]
+    filed = index.table.groupBy("entry_id").count().join(recipients.selectExpr("explode(entries) entry_id"), "entry_id")
+    visited_tiles = sum(math.ceil(count / size_limit(spark, TILE_ROWS)) for (count,) in tuples_of(filed, "count"))
+    assert candidates(*calls[0]).count() <= 2.2 * visited_tiles
+
+
 def test_many_recipients_are_searched_only_as_far_as_the_recall_needs(spark):
     random = np.random.default_rng(4)
     held = random.random((3200, 14)) < np.linspace(0.03, 0.4, 14)
