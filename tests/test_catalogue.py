@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import add_rows, assert_same_rows, at, duckdb_rows, frame, rows_of, table_rows, tuples_of
 from trackflow.operators.cleaning import clean_catalogue, drop_columns, drop_prefixed
 from trackflow.operators.entries import label_matrix, one_hot_columns
-from trackflow.operators.features import TagFlags, track_features
+from trackflow.operators.features import CatalogueStatistics, TagFlags, track_features
 from trackflow.operators.profiling import column_overview
 from trackflow.operators.scaling import Scaler, TabularEncoder
 from trackflow.operators.tfidf import TEXT_RULES, Vocabulary
@@ -142,6 +142,34 @@ def test_tag_popularity_can_come_from_first_tags_alone(spark):
     assert popularity == pytest.approx([5.161115, 5.303305, 5.161115])
 
 
+def test_statistics_take_one_pass_and_the_cleaned_rows_are_not_counted_again(spark, tmp_path, monkeypatch, caplog):
+    add_rows(tmp_path, "raw_tracks", [(n, name, "Ann", None, "7", "folk", "a") for n, name in enumerate([*"ab", None])])
+    rows_read, read_tracks = spark.sparkContext.accumulator(0), features.read_tracks
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(features, "read_tracks", lambda *given: read_tracks(*given).mapInArrow(count, CLEAN_CATALOGUE))
+    with caplog.at_level("INFO", "trackflow"):
+        features.engineer_features(spark, str(tmp_path))
+    assert "{'rows_read': 3, 'num_feature_rows': 2}" in caplog.text
+    # One pass each for the statistics, the two lists and the tracks' own columns.
+    assert rows_read.value <= 4 * 3
+
+
+def test_statistics_keep_artists_tags_and_titles_apart_on_odd_rows(spark):
+    schema = "track_id bigint, name string, artist string, log_playcount double, tag_list array<string>"
+    twice = (1, "same", "same", 1.0, ["same", "late"])
+    rows = [twice, twice, (2, "same", None, 4.0, None), (3, None, "same", 8.0, []), (4, "", "", 6.0, ["", None])]
+    statistics = CatalogueStatistics.fit(frame(spark, rows, schema), first_tag_only=True)
+    assert tuples_of(statistics.artists.table) == [(None, 4.0, 1, 1), ("", 6.0, 1, 1), ("same", 10.0, 3, 2)]
+    assert tuples_of(statistics.tags.table) == [("", 6.0, 1), ("late", None, 2), ("same", 1.0, 2)]
+    assert tuples_of(statistics.titles.table) == [(None, 8.0), ("", 6.0), ("same", 4.0)]
+    assert statistics.artists.totals == {"overall_mean": 4.0}
+
+
 def test_an_empty_catalogue_gives_an_empty_feature_table(spark, tmp_path):
     write_dataset(frame(spark, [], CLEAN_CATALOGUE), f"{tmp_path}/cleaned.csv")
     table, figures = features.run_feature_engineering(spark, f"{tmp_path}/cleaned.csv", f"{tmp_path}/features.parquet")
