@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import duckdb_rows, frame, rows_of, sample_dir, table_rows, tuples_of
 from trackflow.operators import donors as donor_search
@@ -79,6 +80,27 @@ def test_many_recipients_are_searched_only_as_far_as_the_recall_needs(spark):
     assert len(hits) == 10 * 2300 and 0.9 <= np.mean(hits) < 1 and 0.9 <= np.mean(nearer_listed)
 
 
+def test_donors_that_are_near_to_nobody_stay_out_of_the_joins(spark, monkeypatch):
+    rows = [(0, None, "pop"), (1, 1.0, "pop"), (2, 2.0, None), *((n, 9.0, f"rare {n}") for n in range(3, 30))]
+    calls, candidates = [], donor_search._candidates
+    monkeypatch.setattr(donor_search, "_candidates", lambda *given: calls.append(given) or candidates(*given))
+    assert tuples_of(nearest_donors(frame(spark, rows, NUMERIC_TRACKS), "playcount", k=2), "donor_ids") == [([1, 2],)]
+    _, _, details, _ = calls[0]
+    assert tuples_of(details.table, "donor_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_donors_among_repeated_ids_and_empty_lists(spark, tiny_limits, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(donor_search, "_entry_hash", lambda: F.length("entry"))
+    rows = [(1, 10.0, "a", None), (4, None, "a", None)] * 2
+    rows += [(2, 20.0, "b", ""), (2, 99.0, "far, away", "off"), (3, 30.0, None, " , "), (5,), (6, 50.0, None, "a")]
+    assert tuples_of(nearest_donors(frame(spark, rows, NUMERIC_TRACKS), "playcount", k=3)) == [
+        (4, [1, 2, 3], 20.0, pytest.approx((8.1 + 18.225 + 8.1) / 3)),
+        (5, [1, 2, 3], 20.0, pytest.approx((8.1 + 10.125 + 0) / 3)),
+    ]
+
+
 def test_without_donors_nothing_is_imputed(spark):
     tracks = frame(spark, [(1, None, "a"), (2,)], NUMERIC_TRACKS)
     assert tuples_of(nearest_donors(tracks, "playcount")) == [(1, [], None, None), (2, [], None, None)]

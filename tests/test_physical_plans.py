@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sample_dir
-from trackflow.operators import alerts
+from trackflow.operators import alerts, donors
 from trackflow.operators.lookup import Lookup
 from trackflow.plans.cleaning import artist_top_entries
 from trackflow.plans.releases import traffic_shares
@@ -24,6 +24,10 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_columns(plan):
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
 def test_metric_filters_and_column_choices_reach_the_scan(spark, plan_of):
     points = alerts.watched(load_table(spark, sample_dir("sf0.001"), "metric_points"), alerts.DRIFT_LIMITS)
     plan = plan_of(alerts.readings(points, ["model_name", "metric"]))
@@ -49,3 +53,9 @@ def test_work_on_single_rows_shuffles_nothing(spark, plan_of, query):
 def test_a_lookup_is_broadcast_whole_only_while_it_fits(spark, plan_of, tiny_limits, keys, shuffled):
     table = Lookup(spark.range(keys).withColumn("value", F.lit(1)), ["id"])
     assert ("SortMergeJoin" in plan_of(table.attach(spark.range(1000)))) == shuffled
+
+
+def test_entries_meet_a_large_vocabulary_without_their_texts(spark, plan_of, tiny_limits):
+    tracks = spark.range(50).selectExpr("id AS track_id", "nullif(id, 0) AS value", "concat('pop,', id) AS tags")
+    shuffled = shuffled_columns(plan_of(donors._profiles(tracks, ["tags"])))
+    assert "weight" in shuffled and not shuffled & {"entry", "list_name"}
