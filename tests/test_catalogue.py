@@ -13,6 +13,7 @@ from trackflow.operators.features import CatalogueStatistics, TagFlags, track_fe
 from trackflow.operators.profiling import column_overview
 from trackflow.operators.scaling import Scaler, TabularEncoder
 from trackflow.operators.tfidf import TEXT_RULES, Vocabulary
+from trackflow.operators.validation import TableProfile
 from trackflow.plans import cleaning, cleaning_sql, features, ingestion, profiling, training_data, validation
 from trackflow.plans.validation_sql import VALIDATE_SERVING_DATA
 from trackflow.sources.artifacts import schema_store, statistics_store
@@ -270,3 +271,21 @@ def test_anomalies_count_the_rows_they_affect(spark, tmp_path):
         ("serving", "name", "out_of_domain", 1),
         ("serving", "playcount", "not_numeric", 1),
     ]
+
+
+def test_a_profile_keeps_data_sets_apart_with_nulls_repeats_and_no_rows(spark):
+    data_sets = {
+        "train": frame(spark, [("a", "x"), ("a", "x"), ("", None), ("gone", None), (None, None)], "v string, w string"),
+        "serving.v2": frame(spark, [("a",), ("new",), ("new",), ("new",)], "v string"),
+        "text": frame(spark, [], "v string"),
+    }
+    profile = TableProfile.of(data_sets)
+    assert tuples_of(profile.statistics([]), "data_type", "feature", "present", "missing", "distinct_strings") == [
+        ("serving.v2", "v", 4, 0, 2),
+        ("text", "v", 0, 0, 0),
+        ("train", "v", 4, 1, 3),
+        ("train", "w", 2, 3, 1),
+    ]
+    assert tuples_of(profile.drift("train", "serving.v2", [])) == [("v", 0.75)]
+    assert tuples_of(profile.drift("serving.v2", "train", [])) == [("v", 0.75)]
+    assert profile.drift("train", "text", []).isEmpty()

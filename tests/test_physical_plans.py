@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import sample_dir
-from trackflow.operators import alerts, donors
+from trackflow.operators import alerts, donors, drift
 from trackflow.operators.lookup import Lookup
+from trackflow.operators.validation import TableProfile
 from trackflow.plans.cleaning import artist_top_entries
 from trackflow.plans.releases import traffic_shares
 from trackflow.plans.text_features import tfidf_list_weights
@@ -59,3 +60,11 @@ def test_entries_meet_a_large_vocabulary_without_their_texts(spark, plan_of, tin
     tracks = spark.range(50).selectExpr("id AS track_id", "nullif(id, 0) AS value", "concat('pop,', id) AS tags")
     shuffled = shuffled_columns(plan_of(donors._profiles(tracks, ["tags"])))
     assert "weight" in shuffled and not shuffled & {"entry", "list_name"}
+
+
+def test_drift_between_profiled_data_sets_shuffles_no_text(spark, plan_of, tiny_limits, monkeypatch):
+    rows = spark.range(50).selectExpr("concat('title ', id) AS name")
+    profile = TableProfile.of({"train": rows, "serving": rows})
+    monkeypatch.setattr(drift, "materialize", lambda step: step)
+    shuffled = shuffled_columns(plan_of(profile.drift("train", "serving", [])))
+    assert "baseline_n" in shuffled and "text" not in shuffled
